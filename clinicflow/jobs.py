@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import reports
+from clinicflow.config import encryption_key
+from clinicflow.plans import directory, feeds, records, reports
 from clinicflow.sources.tables import open_tables
 
 
@@ -55,3 +56,92 @@ def doctor_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_total_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_total_patients(open_tables(spark, data_dir))
+
+
+def user_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.user_search(open_tables(spark, data_dir))
+
+
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.user_profiles(open_tables(spark, data_dir))
+
+
+def patient_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.patient_lookup(open_tables(spark, data_dir))
+
+
+def doctor_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.doctor_lookup(open_tables(spark, data_dir))
+
+
+def identity_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.identity_resolve(open_tables(spark, data_dir))
+
+
+def identity_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.identity_exists(open_tables(spark, data_dir))
+
+
+def specialization_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.specialization_list(open_tables(spark, data_dir))
+
+
+def doctor_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.doctor_appointments(open_tables(spark, data_dir))
+
+
+def appointment_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.appointment_detail(open_tables(spark, data_dir))
+
+
+def all_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.all_appointments(open_tables(spark, data_dir))
+
+
+def todays_agenda(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.todays_agenda(open_tables(spark, data_dir))
+
+
+def doctor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.doctor_directory(open_tables(spark, data_dir))
+
+
+def patient_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.patient_details(open_tables(spark, data_dir))
+
+
+def notification_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.notification_inbox(open_tables(spark, data_dir))
+
+
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.user_activity(open_tables(spark, data_dir))
+
+
+def system_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.system_activity(open_tables(spark, data_dir))
+
+
+def records_decrypted_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.records_decrypted_view(open_tables(spark, data_dir), encryption_key(spark))
+
+
+def doctor_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.doctor_records(open_tables(spark, data_dir), encryption_key(spark))
+
+
+def record_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.record_detail(open_tables(spark, data_dir), encryption_key(spark))
+
+
+def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.patient_summary(open_tables(spark, data_dir), encryption_key(spark))
+
+
+def decrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.decrypt_columns(open_tables(spark, data_dir), encryption_key(spark))
+
+
+def encrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encrypted record text, checkpointed once so every read sees the same IVs."""
+    return records.encrypt_columns(open_tables(spark, data_dir), encryption_key(spark)).checkpoint(eager=True)
