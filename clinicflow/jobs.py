@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.config import encryption_key
-from clinicflow.plans import directory, feeds, records, reports
+from clinicflow.plans import directory, feeds, records, reports, scheduling
 from clinicflow.sources.tables import open_tables
 
 
@@ -145,3 +145,19 @@ def decrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def encrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encrypted record text, checkpointed once so every read sees the same IVs."""
     return records.encrypt_columns(open_tables(spark, data_dir), encryption_key(spark)).checkpoint(eager=True)
+
+
+def slot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scheduling.slot_conflicts(open_tables(spark, data_dir))
+
+
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scheduling.double_bookings(open_tables(spark, data_dir))
+
+
+def available_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scheduling.available_slots(open_tables(spark, data_dir))
+
+
+def next_free_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scheduling.next_free_slot(open_tables(spark, data_dir))
