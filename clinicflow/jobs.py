@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.config import encryption_key
-from clinicflow.plans import directory, feeds, records, reports, scheduling
+from clinicflow.plans import access, directory, feeds, quality, records, reports, scheduling
 from clinicflow.sources.tables import open_tables
 
 
@@ -161,3 +161,31 @@ def available_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_free_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduling.next_free_slot(open_tables(spark, data_dir))
+
+
+def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_violations(open_tables(spark, data_dir))
+
+
+def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unique_violations(open_tables(spark, data_dir))
+
+
+def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fk_violations(open_tables(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_report(open_tables(spark, data_dir))
+
+
+def visible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.visible_rows(open_tables(spark, data_dir))
+
+
+def visible_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.visible_files(open_tables(spark, data_dir))
+
+
+def authorize_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.authorize_changes(open_tables(spark, data_dir))
