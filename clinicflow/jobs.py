@@ -10,10 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.config import encryption_key
-from clinicflow.plans import access, directory, feeds, quality, records, reports, scheduling
+from clinicflow.plans import (access, bookings, changes, directory, feeds, quality, records, registration, reports,
+                              requests, scheduling)
 from clinicflow.sources.tables import open_tables
 
 
+def _report(result: changes.ChangeResult, out_dir: str | None) -> DataFrame:
+    """Write the change's snapshots when an output folder is given; return its per-request report."""
+    if out_dir is not None:
+        result.write(out_dir)
+    return result.report
+
+
 def doctor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.doctor_stats(open_tables(spark, data_dir))
 
@@ -189,3 +197,75 @@ def visible_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def authorize_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.authorize_changes(open_tables(spark, data_dir))
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.validate_requests(open_tables(spark, data_dir))
+
+
+def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.apply_defaults(open_tables(spark, data_dir))
+
+
+def booking_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.booking_notifications(open_tables(spark, data_dir))
+
+
+def append_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.append_notifications(open_tables(spark, data_dir)), out_dir)
+
+
+def mark_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.mark_read(open_tables(spark, data_dir)), out_dir)
+
+
+def mark_all_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.mark_all_read(open_tables(spark, data_dir)), out_dir)
+
+
+def toggle_active(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.toggle_active(open_tables(spark, data_dir)), out_dir)
+
+
+def soft_delete_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.soft_delete_users(open_tables(spark, data_dir)), out_dir)
+
+
+def upsert_settings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.upsert_settings(open_tables(spark, data_dir)), out_dir)
+
+
+def set_appointment_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.set_appointment_status(open_tables(spark, data_dir)), out_dir)
+
+
+def cancel_appointments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.cancel_appointments(open_tables(spark, data_dir)), out_dir)
+
+
+def soft_delete_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.soft_delete_records(open_tables(spark, data_dir)), out_dir)
+
+
+def patch_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.patch_records(open_tables(spark, data_dir), encryption_key(spark)), out_dir)
+
+
+def ingest_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.ingest_records(open_tables(spark, data_dir), encryption_key(spark)), out_dir)
+
+
+def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(changes.cascade_delete(open_tables(spark, data_dir)), out_dir)
+
+
+def book_appointments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(bookings.book_appointments(open_tables(spark, data_dir)), out_dir)
+
+
+def book_and_notify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(bookings.book_and_notify(open_tables(spark, data_dir)), out_dir)
+
+
+def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(registration.register_users(open_tables(spark, data_dir)), out_dir)
