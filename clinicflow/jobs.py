@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.config import encryption_key
-from clinicflow.plans import (access, bookings, changes, directory, feeds, quality, records, registration, reports,
-                              requests, scheduling)
+from clinicflow.plans import (access, audit, bookings, changes, directory, feeds, profiles, quality, records,
+                              registration, reports, requests, reschedule, scheduling)
+from clinicflow.sources import loading
 from clinicflow.sources.tables import open_tables
 
 
@@ -269,3 +270,19 @@ def book_and_notify(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return _report(registration.register_users(open_tables(spark, data_dir)), out_dir)
+
+
+def update_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(profiles.update_profiles(open_tables(spark, data_dir)), out_dir)
+
+
+def patch_appointments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(reschedule.patch_appointments(open_tables(spark, data_dir)), out_dir)
+
+
+def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return loading.load_tables(spark, data_dir, out_dir)
+
+
+def audit_monthly_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return audit.audit_monthly_sink(open_tables(spark, data_dir), out_dir)

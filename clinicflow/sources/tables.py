@@ -55,13 +55,20 @@ class ClinicTables:
     once); `raw(name)` returns the stored rows as they are.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides = dict(overrides or {})
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.data_dir, name)
 
+    def with_tables(self, tables: dict[str, DataFrame]) -> "ClinicTables":
+        """The same folder with some tables replaced by new snapshots."""
+        return ClinicTables(self.spark, self.data_dir, {**self.overrides, **tables})
+
     def table(self, name: str) -> DataFrame:
         return once(self.raw(name), name)
 

@@ -142,3 +142,90 @@ def model_registrations(data_dir: str) -> dict[int, str | None]:
             phones.add(f["phone"])
             emails.add(f["email"])
     return out
+
+
+def model_profiles(data_dir: str) -> dict[int, str | None]:
+    """seq -> reason for every profile update, applied one at a time."""
+    w = _read(data_dir, "write_requests").sort_values("seq")
+    users = _read(data_dir, "users")
+    current = dict(zip(users["id"], users["phone"]))
+    out = {}
+    for r in w[w["route"] == "PUT /settings/profile"].itertuples():
+        if r.actor_id not in current:
+            out[r.seq] = "not_found"
+            continue
+        b = _body(r.body) or {}
+        name, phone, dob = (_text(b.get(k)) for k in ("full_name", "phone", "date_of_birth"))
+        if _absent(name) or _absent(phone):
+            out[r.seq] = "missing_field"
+        elif any(u != r.actor_id and p == phone for u, p in current.items()):
+            out[r.seq] = "phone_taken"
+        elif not _absent(dob) and not _valid_date(dob):
+            out[r.seq] = "bad_date"
+        else:
+            out[r.seq] = None
+            current[r.actor_id] = phone
+    return out
+
+
+def _valid_date(text: str) -> bool:
+    if not re.match(r"^\d{4}-\d{2}-\d{2}$", text):
+        return False
+    try:
+        dt.date.fromisoformat(text)
+    except ValueError:
+        return False
+    return True
+
+
+def model_patches(data_dir: str) -> dict[int, tuple]:
+    """seq -> (reason, time, duration, notes, status after) for every appointment patch."""
+    w = _read(data_dir, "write_requests").sort_values("seq")
+    a = _read(data_dir, "appointments").drop_duplicates("id")
+    state = {int(r.id): dict(doctor=r.doctor_id, t=r.appointment_time.to_pydatetime(),
+                             d=None if pd.isna(r.duration_minutes) else int(r.duration_minutes),
+                             status=r.status, notes=r.notes) for r in a.itertuples()}
+    by_doctor: dict[str, list[int]] = {}
+    for i, s in state.items():
+        by_doctor.setdefault(s["doctor"], []).append(i)
+
+    def given(v):
+        t = _text(v)
+        return None if t is None or t in ("", "0") else t
+
+    def blocks(o, s, e):
+        if o["status"] is None or o["status"] == "cancelled":
+            return False
+        if o["d"] is None:
+            return o["t"] < e
+        return o["d"] > 0 and o["t"] < e and s < o["t"] + dt.timedelta(minutes=o["d"])
+
+    out = {}
+    for r in w[w["route"] == "PATCH /appointments/:id"].itertuples():
+        tid = _as_int(r.target_id) if r.target_id is not None and re.match(r"^[+-]?\d+$", r.target_id) else None
+        cur = state.get(tid)
+        if cur is None or cur["doctor"] != r.actor_id:
+            out[r.seq] = ("not_found", None, None, None, None)
+            continue
+        b = _body(r.body) or {}
+        new_t = _ts(given(b.get("appointment_time")))
+        new_d = _as_int(given(b.get("duration_minutes")))
+        reason = None
+        if new_t is not None:
+            probe = _as_int(b.get("duration_minutes")) or 30
+            end = new_t + dt.timedelta(minutes=probe)
+            if any(j != tid and blocks(state[j], new_t, end) for j in by_doctor[cur["doctor"]]):
+                reason = "slot_taken"
+        status = given(b.get("status")) or cur["status"]
+        t = new_t or cur["t"]
+        if reason is None and status not in ("scheduled", "completed", "cancelled"):
+            reason = "bad_status"
+        if reason is None and t < AS_OF:
+            reason = "past"
+        if reason is None:
+            cur.update(t=t, status=status, d=cur["d"] if new_d is None else new_d,
+                       notes=given(b.get("notes")) or cur["notes"])
+            out[r.seq] = (None, cur["t"], cur["d"], cur["notes"], cur["status"])
+        else:
+            out[r.seq] = (reason, None, None, None, None)
+    return out

@@ -69,3 +69,37 @@ def test_registration_chain_on_phone_and_email(spark):
     ids = [r["user_id"] for r in res.report.collect() if r["accepted"]]
     assert len(set(ids)) == 2
     assert res.tables["users"].count() == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_updates_equal_one_at_a_time(spark, data_root, folder):
+    from clinicflow.plans import profiles
+    d = f"{data_root}/{folder}"
+    got = _reasons(profiles.update_profiles(open_tables(spark, d)))
+    assert got == models.model_profiles(d)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_appointment_patches_equal_one_at_a_time(spark, data_root, folder):
+    from clinicflow.plans import reschedule
+    d = f"{data_root}/{folder}"
+    rep = reschedule.patch_appointments(open_tables(spark, d)).report.collect()
+    got = {r["seq"]: (r["reason"], r["appointment_time"], r["duration_minutes"], r["notes"], r["status"])
+           for r in rep}
+    assert got == models.model_patches(d)
+
+
+def test_phone_released_by_an_earlier_update_can_be_taken(spark):
+    a, b, c = (f"00000000-0000-0000-0001-00000000000{i}" for i in (1, 2, 3))
+    body = '{{"full_name": "Made Up", "phone": "{p}"}}'
+    reqs = [request(1, "PUT /settings/profile", body.format(p="+222"), a),   # taken by b
+            request(2, "PUT /settings/profile", body.format(p="+999"), b),   # b releases +222
+            request(3, "PUT /settings/profile", body.format(p="+222"), a),   # now free
+            request(4, "PUT /settings/profile", body.format(p="+111"), c),   # released by a at 3
+            request(5, "PUT /settings/profile", '{"full_name": "X", "phone": "+5", "date_of_birth": "2001-02-30"}', c)]
+    d = clinic_dir(spark, users=[user(a, phone="+111"), user(b, phone="+222"), user(c, phone="+333")],
+                   write_requests=reqs)
+    from clinicflow.plans import profiles
+    got = _reasons(profiles.update_profiles(open_tables(spark, d)))
+    assert got == {1: "phone_taken", 2: None, 3: None, 4: None, 5: "bad_date"}
+    assert got == models.model_profiles(d)
