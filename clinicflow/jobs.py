@@ -8,11 +8,14 @@ directly for other values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.config import encryption_key
 from clinicflow.plans import (access, audit, bookings, changes, directory, feeds, profiles, quality, records,
                               registration, reports, requests, reschedule, scheduling)
+from clinicflow.plans.apply_log import process_write_requests as _process_log
 from clinicflow.sources import loading
+from clinicflow.streaming import jobs as streams
 from clinicflow.sources.tables import open_tables
 
 
@@ -286,3 +289,58 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def audit_monthly_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return audit.audit_monthly_sink(open_tables(spark, data_dir), out_dir)
+
+
+def process_write_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    result = _process_log(open_tables(spark, data_dir), encryption_key(spark))
+    if out_dir is not None:
+        result.write(out_dir)
+    return result.report
+
+
+def audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.run_audit_stream(spark, data_dir)
+
+
+def notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.run_notification_stream(spark, data_dir)
+
+
+def unread_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.run_unread_counts_stream(spark, data_dir)
+
+
+def validate_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.run_validation_stream(spark, data_dir)
+
+
+def apply_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.run_apply_requests_stream(spark, data_dir)
+
+
+def audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows for every row the write-request log changes in users, records and settings."""
+    return _process_log(open_tables(spark, data_dir), encryption_key(spark)).audit
+
+
+def write_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the write log, persist every changed table and export the request report as JSON.
+
+    Returns a manifest (output, path, rows) counted from what was written.
+    """
+    from clinicflow.sources.sinks import export_json
+    from clinicflow.sources.tables import table_path
+    if out_dir is None:
+        out_dir, _ = streams.run_dirs(spark, "write_tables")
+    result = _process_log(open_tables(spark, data_dir), encryption_key(spark))
+    result.write(out_dir)
+    export_json(result.report, f"{out_dir}/report.json")
+    outputs = {name: table_path(out_dir, name) for name in result.tables}
+    parts = [spark.read.parquet(path).select(F.lit(name).alias("output"), F.lit(path).alias("path"))
+             for name, path in outputs.items()]
+    parts.append(spark.read.json(f"{out_dir}/report.json").select(
+        F.lit("report").alias("output"), F.lit(f"{out_dir}/report.json").alias("path")))
+    manifest = parts[0]
+    for p in parts[1:]:
+        manifest = manifest.unionByName(p)
+    return manifest.groupBy("output", "path").agg(F.count("*").alias("rows"))

@@ -49,9 +49,10 @@ def _requests(t: ClinicTables, route: str) -> DataFrame:
     return t.write_requests.filter(F.col("route") == route).withColumn("b", body_map())
 
 
-def _rejected(report: DataFrame, requests: DataFrame) -> DataFrame:
+def _rejected(report: DataFrame, t: ClinicTables) -> DataFrame:
+    """The rejected requests as stored, with their reason."""
     bad = report.filter(~F.col("accepted")).select("seq", "reason")
-    return requests.drop("b").join(bad, "seq")
+    return t.write_requests.join(bad, "seq")
 
 
 def _now(as_of: dt.datetime) -> Column:
@@ -100,7 +101,7 @@ def mark_read(t: ClinicTables) -> ChangeResult:
     hits = j.filter(ok).select("id").distinct().withColumn("_mark", F.lit(True))
     table = t.notifications.join(hits, "id", "left").withColumn(
         "is_read", F.when(F.col("_mark"), F.lit(True)).otherwise(F.col("is_read"))).select(*t.notifications.columns)
-    return ChangeResult(report, {"notifications": table}, _rejected(report, r), "mark_read")
+    return ChangeResult(report, {"notifications": table}, _rejected(report, t), "mark_read")
 
 
 def mark_all_read(t: ClinicTables) -> ChangeResult:
@@ -139,7 +140,7 @@ def toggle_active(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResult:
     users = t.users.join(total, "id", "left").withColumn(
         "is_active", F.when((F.coalesce("_n", F.lit(0)) % 2) == 1, ~F.col("is_active")).otherwise(F.col("is_active"))
     ).withColumn("updated_at", F.when(F.col("_n").isNotNull(), _now(as_of)).otherwise(F.col("updated_at")))
-    return ChangeResult(report, {"users": users.select(*t.users.columns)}, _rejected(report, r), "toggle_active")
+    return ChangeResult(report, {"users": users.select(*t.users.columns)}, _rejected(report, t), "toggle_active")
 
 
 def soft_delete_users(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResult:
@@ -154,7 +155,7 @@ def soft_delete_users(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResu
              .withColumn("is_deleted", F.when(F.col("_del"), F.lit(True)).otherwise(F.col("is_deleted")))
              .withColumn("is_active", F.when(F.col("_del"), F.lit(False)).otherwise(F.col("is_active")))
              .withColumn("updated_at", F.when(F.col("_del"), _now(as_of)).otherwise(F.col("updated_at"))))
-    return ChangeResult(report, {"users": users.select(*t.users.columns)}, _rejected(report, r),
+    return ChangeResult(report, {"users": users.select(*t.users.columns)}, _rejected(report, t),
                         "soft_delete_users")
 
 
@@ -202,7 +203,7 @@ def set_appointment_status(t: ClinicTables, as_of: dt.datetime = AS_OF) -> Chang
     table = (a.withColumn("status", F.coalesce("_final", "status"))
              .withColumn("updated_at", F.when(F.col("_final").isNotNull(), _now(as_of)).otherwise(F.col("updated_at")))
              .select(*t.appointments.columns))
-    return ChangeResult(report, {"appointments": table}, _rejected(report, j), "set_appointment_status")
+    return ChangeResult(report, {"appointments": table}, _rejected(report, t), "set_appointment_status")
 
 
 def cancel_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResult:
@@ -221,7 +222,7 @@ def cancel_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeRe
     table = (a.withColumn("status", F.when(F.col("_c"), F.lit("cancelled")).otherwise(F.col("status")))
              .withColumn("updated_at", F.when(F.col("_c"), _now(as_of)).otherwise(F.col("updated_at")))
              .select(*t.appointments.columns))
-    return ChangeResult(report, {"appointments": table}, _rejected(report, j), "cancel_appointments")
+    return ChangeResult(report, {"appointments": table}, _rejected(report, t), "cancel_appointments")
 
 
 # ---------------------------------------------------------------- medical records
@@ -245,7 +246,7 @@ def soft_delete_records(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeRe
     table = (m.withColumn("is_deleted", F.when(F.col("_d"), F.lit(True)).otherwise(F.col("is_deleted")))
              .withColumn("updated_at", F.when(F.col("_d"), _now(as_of)).otherwise(F.col("updated_at")))
              .select(*t.medical_records.columns))
-    return ChangeResult(report, {"medical_records": table}, _rejected(report, j), "soft_delete_records")
+    return ChangeResult(report, {"medical_records": table}, _rejected(report, t), "soft_delete_records")
 
 
 def patch_records(t: ClinicTables, key: str, as_of: dt.datetime = AS_OF) -> ChangeResult:
@@ -282,7 +283,7 @@ def patch_records(t: ClinicTables, key: str, as_of: dt.datetime = AS_OF) -> Chan
              .withColumn("notes", F.when(F.col("_nt").isNotNull(), F.lit(None)).otherwise(F.col("notes")))
              .withColumn("updated_at", F.when(F.col("_hit"), _now(as_of)).otherwise(F.col("updated_at")))
              .select(*t.medical_records.columns))
-    return ChangeResult(report, {"medical_records": table}, _rejected(report, j), "patch_records")
+    return ChangeResult(report, {"medical_records": table}, _rejected(report, t), "patch_records")
 
 
 def ingest_records(t: ClinicTables, key: str, as_of: dt.datetime = AS_OF) -> ChangeResult:
@@ -312,7 +313,7 @@ def ingest_records(t: ClinicTables, key: str, as_of: dt.datetime = AS_OF) -> Cha
         encrypt_text(field(b, "diagnosis"), key).alias("diagnosis_encrypted"),
         encrypt_text(field(b, "notes"), key).alias("notes_encrypted"))
     table = t.medical_records.unionByName(new_rows)
-    return ChangeResult(report, {"medical_records": table}, _rejected(report, r), "ingest_records")
+    return ChangeResult(report, {"medical_records": table}, _rejected(report, t), "ingest_records")
 
 
 # ---------------------------------------------------------------- hard delete
