@@ -38,8 +38,15 @@ def department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.department_stats(open_tables(spark, data_dir))
 
 
-def doctor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.doctor_dashboard(open_tables(spark, data_dir))
+def doctor_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-doctor dashboard figures; with out_dir, also writes today's agenda and recent patients for all doctors."""
+    t = open_tables(spark, data_dir)
+    if out_dir is not None:
+        from clinicflow.sources.sinks import write_snapshot
+        write_snapshot(feeds.todays_agenda(t), f"{out_dir}/todays_agenda.parquet")
+        write_snapshot(reports.recent_patients(t), f"{out_dir}/recent_patients.parquet")
+        write_snapshot(reports.doctor_dashboard(t), f"{out_dir}/doctor_dashboard.parquet")
+    return reports.doctor_dashboard(t)
 
 
 def record_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +161,20 @@ def decrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.decrypt_columns(open_tables(spark, data_dir), encryption_key(spark))
 
 
-def encrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encrypted record text, checkpointed once so every read sees the same IVs."""
-    return records.encrypt_columns(open_tables(spark, data_dir), encryption_key(spark)).checkpoint(eager=True)
+def encrypt_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Encrypted record text, materialized once so every read sees the same IVs.
+
+    With out_dir the new medical_records snapshot is written and read back;
+    otherwise the result is checkpointed.
+    """
+    t = open_tables(spark, data_dir)
+    key = encryption_key(spark)
+    if out_dir is None:
+        return records.encrypt_columns(t, key).checkpoint(eager=True)
+    from clinicflow.sources.sinks import write_snapshot
+    path = f"{out_dir}/medical_records.parquet"
+    write_snapshot(records.encrypt_records_table(t, key), path)
+    return spark.read.parquet(path).select("id", "diagnosis", "notes", "diagnosis_encrypted", "notes_encrypted")
 
 
 def slot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +205,18 @@ def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fk_violations(open_tables(spark, data_dir))
 
 
-def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.data_quality_report(open_tables(spark, data_dir))
+def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All constraint violations; with out_dir, each table is written as clean rows and quarantined rows."""
+    t = open_tables(spark, data_dir)
+    report = quality.data_quality_report(t)
+    if out_dir is not None:
+        from clinicflow.sources.sinks import write_snapshot
+        report = report.checkpoint(eager=True)
+        for name in quality.quality_tables():
+            clean, bad = quality.split_offending(t, name, report)
+            write_snapshot(clean, f"{out_dir}/clean/{name}.parquet")
+            write_snapshot(bad, f"{out_dir}/quarantine/{name}.parquet")
+    return report
 
 
 def visible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,12 +227,26 @@ def visible_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.visible_files(open_tables(spark, data_dir))
 
 
-def authorize_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access.authorize_changes(open_tables(spark, data_dir))
+def authorize_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Allowed flag per change request; with out_dir, denied requests are written apart."""
+    t = open_tables(spark, data_dir)
+    verdict = access.authorize_changes(t)
+    if out_dir is not None:
+        from clinicflow.sources.sinks import write_snapshot
+        denied = t.write_requests.join(verdict.filter(~F.col("allowed")).select("seq"), "seq", "left_semi")
+        write_snapshot(denied, f"{out_dir}/denied_requests.parquet")
+    return verdict
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.validate_requests(open_tables(spark, data_dir))
+def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validation outcome per request; with out_dir, valid requests and the quarantine are written apart."""
+    t = open_tables(spark, data_dir)
+    if out_dir is not None:
+        from clinicflow.sources.sinks import write_snapshot
+        ok, bad = requests.quarantine(t.write_requests)
+        write_snapshot(ok, f"{out_dir}/accepted_requests.parquet")
+        write_snapshot(bad, f"{out_dir}/quarantined_requests.parquet")
+    return requests.validate_requests(t)
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
