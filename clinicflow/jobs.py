@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.config import encryption_key
+from clinicflow.operators.materialize import materialize
 from clinicflow.plans import (access, audit, bookings, changes, directory, feeds, profiles, quality, records,
                               registration, reports, requests, reschedule, scheduling)
 from clinicflow.plans.apply_log import process_write_requests as _process_log
@@ -170,7 +171,7 @@ def encrypt_columns(spark: SparkSession, data_dir: str, out_dir: str | None = No
     t = open_tables(spark, data_dir)
     key = encryption_key(spark)
     if out_dir is None:
-        return records.encrypt_columns(t, key).checkpoint(eager=True)
+        return materialize(records.encrypt_columns(t, key))
     from clinicflow.sources.sinks import write_snapshot
     path = f"{out_dir}/medical_records.parquet"
     write_snapshot(records.encrypt_records_table(t, key), path)
@@ -211,7 +212,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
     report = quality.data_quality_report(t)
     if out_dir is not None:
         from clinicflow.sources.sinks import write_snapshot
-        report = report.checkpoint(eager=True)
+        report = materialize(report)
         for name in quality.quality_tables():
             clean, bad = quality.split_offending(t, name, report)
             write_snapshot(clean, f"{out_dir}/clean/{name}.parquet")

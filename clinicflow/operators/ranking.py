@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicflow.operators.materialize import materialize
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
@@ -25,7 +27,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
             .withColumn("_pid", F.spark_partition_id()))
-    laid = laid.checkpoint(eager=True)
+    laid = materialize(laid)
     counts = laid.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))

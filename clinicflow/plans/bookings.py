@@ -20,6 +20,7 @@ from clinicflow.functions.dates import add_minutes, parse_iso_local, ts_lit
 from clinicflow.functions.flags import live
 from clinicflow.functions.requests import BOOK, body_map, field
 from clinicflow.operators.fold import interval_clusters
+from clinicflow.operators.materialize import materialize
 from clinicflow.plans.changes import ChangeResult, append_notifications, booking_notifications
 from clinicflow.plans.requests import next_ids
 from clinicflow.plans.scheduling import conflict_counts, probe_minutes
@@ -71,7 +72,7 @@ def booking_outcomes(t: ClinicTables, as_of: dt.datetime = AS_OF) -> DataFrame:
               .when(F.col("_actor").isNull(), F.lit("bad_actor"))
               .when(F.col("given_minutes") < 0, F.lit("bad_duration"))
               .when(F.col("_patient").isNull(), F.lit("patient_not_found")))
-    r = r.withColumn("_static", static)
+    r = materialize(r.withColumn("_static", static))
 
     probes = r.filter(F.col("_static").isNull()).select("seq", "doctor_id", "probe_start", "probe_end")
     clash = conflict_counts(probes, t.appointments, exclude=None).select(
@@ -79,9 +80,9 @@ def booking_outcomes(t: ClinicTables, as_of: dt.datetime = AS_OF) -> DataFrame:
     r = r.join(clash, "seq", "left")
 
     stored_minutes = F.coalesce(F.col("given_minutes"), F.lit(30))
-    cand = r.filter(F.col("_static").isNull() & ~F.col("_stored_clash")).select(
+    cand = materialize(r.filter(F.col("_static").isNull() & ~F.col("_stored_clash")).select(
         "seq", "doctor_id", "patient_id", "probe_start", "probe_end",
-        add_minutes("probe_start", stored_minutes).alias("stored_end"))
+        add_minutes("probe_start", stored_minutes).alias("stored_end")))
     clustered = interval_clusters(cand, "doctor_id", "probe_start", "probe_end", "seq")
     folded = clustered.groupBy("doctor_id", "_cluster").applyInPandas(_fold_cluster(as_of), FOLD_SCHEMA)
 
@@ -95,7 +96,7 @@ def booking_outcomes(t: ClinicTables, as_of: dt.datetime = AS_OF) -> DataFrame:
 
 def book_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResult:
     """Apply booking requests in seq order and insert accepted ones as scheduled appointments."""
-    o = booking_outcomes(t, as_of).checkpoint(eager=True)
+    o = materialize(booking_outcomes(t, as_of))
     report = o.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "appointment_id")
     now = ts_lit(as_of)
     new_rows = o.filter(F.col("reason").isNull()).select(

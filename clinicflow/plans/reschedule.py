@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clinicflow.config import AS_OF
 from clinicflow.functions.dates import add_minutes, parse_iso_local, ts_lit
 from clinicflow.functions.requests import PATCH_APPOINTMENT, body_map, target_int
+from clinicflow.operators.materialize import materialize
 from clinicflow.plans.changes import ChangeResult
 from clinicflow.plans.reports import STATUSES
 from clinicflow.plans.scheduling import conflict_counts, probe_minutes
@@ -89,7 +90,7 @@ def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeRes
                  probe_minutes(b.getItem("duration_minutes")).alias("probe_minutes"))
     a = t.appointments
     owned = a.select("id", "doctor_id", F.lit(True).alias("_own"))
-    r = r.join(owned, ["id", "doctor_id"], "left").checkpoint(eager=True)
+    r = materialize(r.join(owned, ["id", "doctor_id"], "left"))
     cand = r.filter(F.col("_own").isNotNull())
 
     targeted = cand.select("id").distinct()
@@ -108,7 +109,7 @@ def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeRes
 
     out = r.select("seq", "id").join(folded.withColumn("_folded", F.lit(True)), "seq", "left")
     out = out.withColumn("reason", F.when(F.col("_folded").isNull(), F.lit("not_found")).otherwise(F.col("reason")))
-    out = out.withColumn("accepted", F.col("reason").isNull()).checkpoint(eager=True)
+    out = materialize(out.withColumn("accepted", F.col("reason").isNull()))
     report = out.select("seq", "accepted", "reason", "appointment_time", "duration_minutes", "notes", "status")
     last = out.filter("accepted").groupBy("id").agg(F.max_by(
         F.struct("appointment_time", "duration_minutes", "notes", "status"), F.col("seq")).alias("_v"))

@@ -20,6 +20,7 @@ from clinicflow.functions.labels import time_label
 from clinicflow.functions.requests import BOOK, PATCH_APPOINTMENT, body_map, target_int
 from clinicflow.functions.dates import parse_iso_local
 from clinicflow.operators.intervals import count_overlaps, overlap_pairs
+from clinicflow.operators.materialize import materialize
 from clinicflow.sources.tables import ClinicTables
 
 # Length of a bookable slot, in minutes.
@@ -100,7 +101,12 @@ def slot_probes(t: ClinicTables) -> DataFrame:
 
 def conflict_counts(probes: DataFrame, appointments: DataFrame, key: str = "seq",
                     exclude: str | None = "exclude_id") -> DataFrame:
-    """Probes with the number of holding appointments of their doctor that they overlap."""
+    """Probes with the number of holding appointments of their doctor that they overlap.
+
+    Probes feed several joins, so they are checkpointed once instead of being
+    recomputed for each.
+    """
+    probes = materialize(probes)
     finite, endless = stored_intervals(appointments)
     extra = ~F.col("_sid").eqNullSafe(F.col(exclude)) if exclude else None
     cols = [key, "doctor_id", "probe_start", "probe_end"] + ([exclude] if exclude else [])
