@@ -36,7 +36,7 @@ def matches_any(search: str | None, *cols: str) -> Column:
     """True when any of `cols` contains `search`; always true for no search."""
     if search is None or search == "":
         return F.lit(True)
-    pattern = F.lit(contains_pattern(search))
+    pattern = contains_pattern(search)
     cond = None
     for c in cols:
         m = F.coalesce(F.col(c).ilike(pattern), F.lit(False))
