@@ -129,3 +129,19 @@ def test_process_write_requests_accounts_for_every_request(spark, sf001):
     assert audit.filter(F.col("row_data").contains("password_hash")).count() == 0
     assert audit.agg(F.min("id")).first()[0] > t.audit_logs_all.agg(F.max("id")).first()[0]
     assert audit.filter(F.col("changed_at") != F.lit(dt.datetime(2024, 1, 15, 12)).cast("timestamp_ntz")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_patients_stay_within_bounds(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    exact = {r["doctor_id"]: r["total_patients"] for r in jobs.doctor_stats(spark, d).collect()}
+    approx = {r["doctor_id"]: r["approx_patients"] for r in jobs.approx_total_patients(spark, d).collect()}
+    assert set(exact) == set(approx)
+    errors = []
+    for doc, n in exact.items():
+        if n == 0:
+            assert approx[doc] == 0
+        else:
+            errors.append(abs(approx[doc] - n) / n)
+    assert all(e <= 0.10 for e in errors)
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
