@@ -29,8 +29,8 @@ from clinicflow.sources.tables import ClinicTables
 FOLD_SCHEMA = "seq long, reason string"
 
 
-def _fold_cluster(as_of: dt.datetime):
-    cutoff = pd.Timestamp(as_of)
+def _fold_cluster(as_of: dt.datetime, allow_past: bool):
+    cutoff = pd.Timestamp.min if allow_past else pd.Timestamp(as_of)
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq")
@@ -53,8 +53,11 @@ def _fold_cluster(as_of: dt.datetime):
     return fold
 
 
-def booking_outcomes(t: ClinicTables, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Every booking request with its fields, its reason (null when accepted) and the new appointment id."""
+def booking_outcomes(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> DataFrame:
+    """Every booking request with its fields, its reason (null when accepted) and the new appointment id.
+
+    allow_past accepts bookings before as_of (for backfills).
+    """
     r = t.write_requests.filter(F.col("route") == BOOK).withColumn("b", body_map())
     b = F.col("b")
     r = r.select(
@@ -84,7 +87,7 @@ def booking_outcomes(t: ClinicTables, as_of: dt.datetime = AS_OF) -> DataFrame:
         "seq", "doctor_id", "patient_id", "probe_start", "probe_end",
         add_minutes("probe_start", stored_minutes).alias("stored_end")))
     clustered = interval_clusters(cand, "doctor_id", "probe_start", "probe_end", "seq")
-    folded = clustered.groupBy("doctor_id", "_cluster").applyInPandas(_fold_cluster(as_of), FOLD_SCHEMA)
+    folded = clustered.groupBy("doctor_id", "_cluster").applyInPandas(_fold_cluster(as_of, allow_past), FOLD_SCHEMA)
 
     out = r.join(folded.withColumnRenamed("reason", "_fold"), "seq", "left")
     reason = F.coalesce(F.col("_static"), F.when(F.col("_stored_clash"), F.lit("slot_taken")), F.col("_fold"))
@@ -94,9 +97,9 @@ def booking_outcomes(t: ClinicTables, as_of: dt.datetime = AS_OF) -> DataFrame:
                       F.when(reason.isNull(), new_id).alias("appointment_id"))
 
 
-def book_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResult:
+def book_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> ChangeResult:
     """Apply booking requests in seq order and insert accepted ones as scheduled appointments."""
-    o = materialize(booking_outcomes(t, as_of))
+    o = materialize(booking_outcomes(t, as_of, allow_past))
     report = o.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "appointment_id")
     now = ts_lit(as_of)
     new_rows = o.filter(F.col("reason").isNull()).select(

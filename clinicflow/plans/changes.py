@@ -189,13 +189,16 @@ def _owned_appointment(t: ClinicTables, route: str) -> DataFrame:
     return r.join(a, ["id", "actor_id"], "left")
 
 
-def set_appointment_status(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResult:
-    """Owner-only status changes; any transition between the three statuses is allowed."""
+def set_appointment_status(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> ChangeResult:
+    """Owner-only status changes; any transition between the three statuses is allowed.
+
+    Changes to appointments before as_of are refused unless allow_past (for backfills).
+    """
     j = _owned_appointment(t, SET_STATUS)
     new = field(F.col("b"), "status")
     reason = (F.when(new.isNull() | ~new.isin(*STATUSES), F.lit("bad_status"))
               .when(F.col("_own").isNull(), F.lit("not_found"))
-              .when(F.col("_time") < _now(as_of), F.lit("past")))
+              .when(F.lit(not allow_past) & (F.col("_time") < _now(as_of)), F.lit("past")))
     j = j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).withColumn("_new", new)
     report = j.select("seq", "accepted", "reason", F.when(F.col("accepted"), F.col("_new")).alias("status_after"))
     last = j.filter("accepted").groupBy("id").agg(F.max_by("_new", "seq").alias("_final"))
@@ -206,14 +209,17 @@ def set_appointment_status(t: ClinicTables, as_of: dt.datetime = AS_OF) -> Chang
     return ChangeResult(report, {"appointments": table}, _rejected(report, t), "set_appointment_status")
 
 
-def cancel_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResult:
-    """Owner-only cancellations of scheduled appointments; a repeat is rejected."""
+def cancel_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> ChangeResult:
+    """Owner-only cancellations of scheduled appointments; a repeat is rejected.
+
+    Appointments before as_of cannot be cancelled unless allow_past (for backfills).
+    """
     j = _owned_appointment(t, CANCEL)
     w = Window.partitionBy("id").orderBy("seq")
     j = j.withColumn("_nth", F.when(F.col("_own"), F.row_number().over(w)))
     reason = (F.when(F.col("_own").isNull(), F.lit("not_found"))
               .when(~F.coalesce(F.col("_cur") == "scheduled", F.lit(False)), F.lit("not_scheduled"))
-              .when(F.col("_time") < _now(as_of), F.lit("past"))
+              .when(F.lit(not allow_past) & (F.col("_time") < _now(as_of)), F.lit("past"))
               .when(F.col("_nth") > 1, F.lit("not_scheduled")))
     j = j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     report = j.select("seq", "accepted", "reason")

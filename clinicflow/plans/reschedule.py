@@ -33,8 +33,8 @@ def _given(c):
     return F.when(~c.isin("", "0"), c)
 
 
-def _fold(as_of: dt.datetime):
-    cutoff = pd.Timestamp(as_of)
+def _fold(as_of: dt.datetime, allow_past: bool):
+    cutoff = pd.Timestamp.min if allow_past else pd.Timestamp(as_of)
 
     def blocks(t, d, status, s, e) -> bool:
         if status is None or status == "cancelled" or pd.isna(t):
@@ -79,8 +79,11 @@ def _fold(as_of: dt.datetime):
     return fold
 
 
-def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResult:
-    """Apply owner-only partial updates of time, duration, notes and status in seq order."""
+def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> ChangeResult:
+    """Apply owner-only partial updates of time, duration, notes and status in seq order.
+
+    allow_past lets appointments end up before as_of (for backfills).
+    """
     r = t.write_requests.filter(F.col("route") == PATCH_APPOINTMENT).withColumn("b", body_map())
     b = F.col("b")
     r = r.select("seq", F.col("actor_id").alias("doctor_id"), target_int().alias("id"),
@@ -105,7 +108,7 @@ def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeRes
         "static_taken")
     rows = a.join(targeted, "id", "left_semi").select("doctor_id", "id", "appointment_time", "duration_minutes",
                                                        "status", "notes")
-    folded = reqs.groupBy("doctor_id").cogroup(rows.groupBy("doctor_id")).applyInPandas(_fold(as_of), FOLD_SCHEMA)
+    folded = reqs.groupBy("doctor_id").cogroup(rows.groupBy("doctor_id")).applyInPandas(_fold(as_of, allow_past), FOLD_SCHEMA)
 
     out = r.select("seq", "id").join(folded.withColumn("_folded", F.lit(True)), "seq", "left")
     out = out.withColumn("reason", F.when(F.col("_folded").isNull(), F.lit("not_found")).otherwise(F.col("reason")))

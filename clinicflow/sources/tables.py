@@ -48,17 +48,26 @@ def once(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+COPY_FREE_CONF = "clinicflow.input.copyFree"
+
+
 class ClinicTables:
     """Lazy accessors for the clinic tables of one data folder.
 
     Attributes return copies-removed DataFrames (`appointments` holds each id
-    once); `raw(name)` returns the stored rows as they are.
+    once); `raw(name)` returns the stored rows as they are. A folder written by
+    `load_tables` holds no copies: open it with copy_free=True (or set the
+    session key clinicflow.input.copyFree=true) to skip the copy-removal shuffle.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None,
+                 copy_free: bool | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.overrides = dict(overrides or {})
+        if copy_free is None:
+            copy_free = str(spark.conf.get(COPY_FREE_CONF, "false")).lower() == "true"
+        self.copy_free = copy_free
 
     def raw(self, name: str) -> DataFrame:
         if name in self.overrides:
@@ -66,10 +75,12 @@ class ClinicTables:
         return read_table(self.spark, self.data_dir, name)
 
     def with_tables(self, tables: dict[str, DataFrame]) -> "ClinicTables":
-        """The same folder with some tables replaced by new snapshots."""
-        return ClinicTables(self.spark, self.data_dir, {**self.overrides, **tables})
+        """The same folder with some tables replaced by new, copy-free snapshots."""
+        return ClinicTables(self.spark, self.data_dir, {**self.overrides, **tables}, self.copy_free)
 
     def table(self, name: str) -> DataFrame:
+        if self.copy_free or name in self.overrides:
+            return self.raw(name)
         return once(self.raw(name), name)
 
     specializations = cached_property(lambda self: self.table("specializations"))
@@ -86,5 +97,5 @@ class ClinicTables:
     write_requests = cached_property(lambda self: self.table("write_requests"))
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> ClinicTables:
-    return ClinicTables(spark, data_dir)
+def open_tables(spark: SparkSession, data_dir: str, copy_free: bool | None = None) -> ClinicTables:
+    return ClinicTables(spark, data_dir, copy_free=copy_free)

@@ -145,3 +145,16 @@ def test_approximate_patients_stay_within_bounds(spark, data_root, folder):
             errors.append(abs(approx[doc] - n) / n)
     assert all(e <= 0.10 for e in errors)
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_copy_free_snapshots_give_the_same_reports(spark, data_root):
+    from clinicflow.plans import reports
+    from tests.oracle import rows_of
+    src = f"{data_root}/odd"
+    out = tempfile.mkdtemp(prefix="clinicflow-load-")
+    jobs.load_tables(spark, src, out)
+    raw = reports.doctor_dashboard(open_tables(spark, src))
+    clean = reports.doctor_dashboard(open_tables(spark, out, copy_free=True))
+    assert rows_of(raw) == rows_of(clean)
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert "Deduplicate" not in plan and "first(" not in plan

@@ -164,3 +164,14 @@ def test_cascade_is_blocked_by_notifications(spark):
     got = {r["user_id"]: tuple(r)[1:] for r in res.report.collect()}
     assert got == {gone: ("notifications", 0, 0, 0, 0, 0), kept: (None, 2, 1, 2, 1, 0)}
     assert res.tables["appointments"].count() == 1 and res.tables["files"].count() == 0
+
+
+def test_past_appointments_change_only_as_backfill(spark):
+    appts = [appt(1, PATIENTS[0], AS_OF - dt.timedelta(days=1))]
+    reqs = [request(1, "PATCH /appointments/:id/status", '{"status": "completed"}', DOC, "1")]
+    d = clinic_dir(spark, users=[user(DOC, "doctor"), user(PATIENTS[0])], appointments=appts, write_requests=reqs)
+    t = open_tables(spark, d)
+    assert changes.set_appointment_status(t).report.first()["reason"] == "past"
+    res = changes.set_appointment_status(t, allow_past=True)
+    assert res.report.first()["status_after"] == "completed"
+    assert res.tables["appointments"].first()["status"] == "completed"
