@@ -1,23 +1,24 @@
-"""Cutting lineage by writing an intermediate result once.
+"""Cutting lineage by computing an intermediate result once.
 
-`DataFrame.checkpoint(eager=True)` computes its plan twice (one job to count,
-one to write the checkpoint files). Writing Parquet into the session's shared
-checkpoint folder and reading it back computes the plan once, survives the
-loss of any executor, and gives later stages file statistics to plan with.
+A reliable checkpoint writes the result into the session's shared checkpoint
+folder (`spark.checkpoint.dir`), so later stages read it back instead of
+recomputing it, and the loss of an executor loses nothing. An eager
+`checkpoint()` alone computes its plan twice (one job to count, one to write
+the files); persisting first makes the second pass read the cached blocks.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from clinicflow.config import ensure_checkpoint_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write df once under the checkpoint folder and return the written table."""
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """Compute df once, checkpoint it reliably, and return the checkpointed DataFrame."""
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
