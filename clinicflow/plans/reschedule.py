@@ -3,9 +3,12 @@
 A move is checked against the doctor's other current appointments. Appointments
 that no request in the batch targets never change, so that part is a
 day-bucketed interval join against the stored table. Only the targeted
-appointments change during the batch; their states and the requests are
-cogrouped per doctor and folded in seq order, so a group holds one doctor's
-patch requests and targeted rows, never their whole calendar.
+appointments change during the batch, and a request can only be affected by
+targeted appointments whose possible intervals overlap its proposed one. Each
+targeted appointment's possible intervals (every time it may hold, with its
+longest possible duration) and each proposed interval are clustered by
+overlap per (doctor, day); clusters that share an appointment are joined into
+components; each component's requests and rows are folded in seq order.
 """
 
 from __future__ import annotations
@@ -13,11 +16,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.config import AS_OF
 from clinicflow.functions.dates import add_minutes, parse_iso_local, ts_lit
 from clinicflow.functions.requests import PATCH_APPOINTMENT, body_map, target_int
+from clinicflow.operators.fold import interval_clusters
+from clinicflow.operators.graph import components
 from clinicflow.operators.materialize import materialize
 from clinicflow.plans.changes import ChangeResult
 from clinicflow.plans.reports import STATUSES
@@ -79,6 +85,40 @@ def _fold(as_of: dt.datetime, allow_past: bool):
     return fold
 
 
+# End used for an interval that has no end (an appointment without a duration).
+OPEN_END = dt.datetime(9999, 12, 31)
+
+
+def patch_components(reqs: DataFrame, rows: DataFrame) -> DataFrame:
+    """(id, label): targeted appointments grouped so that no request can affect another group.
+
+    Items are the proposed intervals of moving requests and, for every time a
+    targeted appointment may hold (stored or requested), the interval of its
+    longest possible duration (open-ended when it may have none). Items are
+    clustered by overlap; an appointment links every cluster its items fall in.
+    """
+    longest = (rows.select("id", F.col("duration_minutes").alias("d"), F.col("duration_minutes").isNull().alias("_open"))
+               .unionByName(reqs.filter(F.col("new_minutes").isNotNull()).select(
+                   "id", F.col("new_minutes").alias("d"), F.lit(False).alias("_open")))
+               .groupBy("id").agg(F.max("d").alias("_maxd"), F.max(F.col("_open").cast("int")).alias("_open")))
+    times = (rows.select("doctor_id", "id", F.col("appointment_time").alias("s"))
+             .unionByName(reqs.filter(F.col("new_time").isNotNull()).select(
+                 "doctor_id", "id", F.col("new_time").alias("s"))).distinct())
+    cover_end = F.when(F.col("_open") == 1, ts_lit(OPEN_END)).otherwise(add_minutes("s", F.col("_maxd")))
+    covers = times.join(longest, "id").select(
+        "doctor_id", "id", "s", cover_end.alias("e"),
+        F.concat_ws(":", F.lit("c"), F.col("id").cast("string"), F.col("s").cast("string")).alias("_item"))
+    probes = reqs.filter(F.col("new_time").isNotNull()).select(
+        "doctor_id", "id", F.col("new_time").alias("s"), add_minutes("new_time", F.col("probe_minutes")).alias("e"),
+        F.concat_ws(":", F.lit("p"), F.col("seq").cast("string")).alias("_item"))
+    items = covers.unionByName(probes).filter(F.col("e") > F.col("s"))
+    clustered = interval_clusters(items, "doctor_id", "s", "e", "_item")
+    links = clustered.select("id", F.concat_ws("|", "doctor_id", F.col("_cluster.s").cast("string"),
+                                               F.col("_cluster.k")).alias("cluster"))
+    own = rows.select("id", F.concat(F.lit("own:"), F.col("id").cast("string")).alias("cluster"))
+    return components(links.unionByName(own), "id", "cluster")
+
+
 def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> ChangeResult:
     """Apply owner-only partial updates of time, duration, notes and status in seq order.
 
@@ -108,7 +148,11 @@ def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past:
         "static_taken")
     rows = a.join(targeted, "id", "left_semi").select("doctor_id", "id", "appointment_time", "duration_minutes",
                                                        "status", "notes")
-    folded = reqs.groupBy("doctor_id").cogroup(rows.groupBy("doctor_id")).applyInPandas(_fold(as_of, allow_past), FOLD_SCHEMA)
+    comp = patch_components(reqs, rows)
+    reqs = reqs.join(comp.select("id", F.col("label").alias("_req_comp")), "id")
+    rows = rows.join(comp.select("id", F.col("label").alias("_row_comp")), "id")
+    folded = reqs.groupBy("_req_comp").cogroup(rows.groupBy("_row_comp")).applyInPandas(
+        _fold(as_of, allow_past), FOLD_SCHEMA)
 
     out = r.select("seq", "id").join(folded.withColumn("_folded", F.lit(True)), "seq", "left")
     out = out.withColumn("reason", F.when(F.col("_folded").isNull(), F.lit("not_found")).otherwise(F.col("reason")))

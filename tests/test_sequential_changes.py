@@ -103,3 +103,34 @@ def test_phone_released_by_an_earlier_update_can_be_taken(spark):
     got = _reasons(profiles.update_profiles(open_tables(spark, d)))
     assert got == {1: "phone_taken", 2: None, 3: None, 4: None, 5: "bad_date"}
     assert got == models.model_profiles(d)
+
+
+def test_patches_see_earlier_moves_and_duration_changes(spark):
+    import datetime as dt
+    from clinicflow.plans import reschedule
+    from clinicflow.sources.schemas import SCHEMAS
+    day = lambda d, h: dt.datetime(2024, 1, d, h)
+
+    def appt(i, when, minutes):
+        return (i, PAT, DOC, when, minutes, "scheduled", None, day(10, 9), None)
+
+    patch = lambda seq, i, body: request(seq, "PATCH /appointments/:id", body, DOC, str(i))
+    reqs = [patch(1, 1, '{"appointment_time": "2024-01-21T10:00:00"}'),   # A2 holds it
+            patch(2, 2, '{"appointment_time": "2024-01-25T09:00:00"}'),   # A3 has no end yet
+            patch(3, 3, '{"duration_minutes": 30}'),                     # A3 now ends at 10:30
+            patch(4, 2, '{"appointment_time": "2024-01-25T09:00:00"}'),   # free now
+            patch(5, 1, '{"appointment_time": "2024-01-21T10:00:00"}'),   # A2 moved away
+            patch(6, 9, '{"appointment_time": "2024-02-01T10:00:00", "status": "done"}'),
+            patch(7, 4, '{"notes": "", "duration_minutes": 0, "status": "cancelled"}')]
+    appts = [appt(1, day(20, 10), 30), appt(2, day(21, 10), 30), appt(3, day(22, 10), None),
+             appt(9, day(28, 10), 30), appt(4, day(29, 10), 45)]
+    assert len(appts[0]) == len(SCHEMAS["appointments"].fields)
+    d = clinic_dir(spark, users=[user(DOC, "doctor"), user(PAT)], appointments=appts, write_requests=reqs)
+    res = reschedule.patch_appointments(open_tables(spark, d))
+    got = {r["seq"]: r["reason"] for r in res.report.collect()}
+    assert got == {1: "slot_taken", 2: "slot_taken", 3: None, 4: None, 5: None, 6: "bad_status", 7: None}
+    assert {k: v[0] for k, v in models.model_patches(d).items()} == got
+    final = {r["id"]: (r["appointment_time"], r["duration_minutes"], r["status"])
+             for r in res.tables["appointments"].collect()}
+    assert final[1] == (day(21, 10), 30, "scheduled") and final[3] == (day(22, 10), 30, "scheduled")
+    assert final[4] == (day(29, 10), 45, "cancelled")
