@@ -23,7 +23,6 @@ from clinicflow.config import AS_OF
 from clinicflow.functions.dates import add_minutes, parse_iso_local, ts_lit
 from clinicflow.functions.requests import PATCH_APPOINTMENT, body_map, target_int
 from clinicflow.operators.fold import interval_clusters
-from clinicflow.operators.graph import components
 from clinicflow.operators.materialize import materialize
 from clinicflow.plans.changes import ChangeResult
 from clinicflow.plans.reports import STATUSES
@@ -89,13 +88,14 @@ def _fold(as_of: dt.datetime, allow_past: bool):
 OPEN_END = dt.datetime(9999, 12, 31)
 
 
-def patch_components(reqs: DataFrame, rows: DataFrame) -> DataFrame:
+def patch_groups(reqs: DataFrame, rows: DataFrame) -> DataFrame:
     """(id, label): targeted appointments grouped so that no request can affect another group.
 
-    Items are the proposed intervals of moving requests and, for every time a
-    targeted appointment may hold (stored or requested), the interval of its
-    longest possible duration (open-ended when it may have none). Items are
-    clustered by overlap; an appointment links every cluster its items fall in.
+    Each targeted appointment gets one hull interval covering every interval it
+    may hold during the batch (each stored or requested time with its longest
+    possible duration, open-ended when it may have none) and every interval its
+    requests propose. Hulls are clustered by overlap per doctor; appointments
+    whose hulls never overlap cannot affect each other.
     """
     longest = (rows.select("id", F.col("duration_minutes").alias("d"), F.col("duration_minutes").isNull().alias("_open"))
                .unionByName(reqs.filter(F.col("new_minutes").isNotNull()).select(
@@ -103,20 +103,19 @@ def patch_components(reqs: DataFrame, rows: DataFrame) -> DataFrame:
                .groupBy("id").agg(F.max("d").alias("_maxd"), F.max(F.col("_open").cast("int")).alias("_open")))
     times = (rows.select("doctor_id", "id", F.col("appointment_time").alias("s"))
              .unionByName(reqs.filter(F.col("new_time").isNotNull()).select(
-                 "doctor_id", "id", F.col("new_time").alias("s"))).distinct())
-    cover_end = F.when(F.col("_open") == 1, ts_lit(OPEN_END)).otherwise(add_minutes("s", F.col("_maxd")))
-    covers = times.join(longest, "id").select(
-        "doctor_id", "id", "s", cover_end.alias("e"),
-        F.concat_ws(":", F.lit("c"), F.col("id").cast("string"), F.col("s").cast("string")).alias("_item"))
+                 "doctor_id", "id", F.col("new_time").alias("s"))))
+    cover_end = F.when(F.col("_open") == 1, ts_lit(OPEN_END)).otherwise(
+        add_minutes("s", F.greatest(F.col("_maxd"), F.lit(0))))
+    covers = times.join(longest, "id").select("doctor_id", "id", "s", cover_end.alias("e"))
     probes = reqs.filter(F.col("new_time").isNotNull()).select(
-        "doctor_id", "id", F.col("new_time").alias("s"), add_minutes("new_time", F.col("probe_minutes")).alias("e"),
-        F.concat_ws(":", F.lit("p"), F.col("seq").cast("string")).alias("_item"))
-    items = covers.unionByName(probes).filter(F.col("e") > F.col("s"))
-    clustered = interval_clusters(items, "doctor_id", "s", "e", "_item")
-    links = clustered.select("id", F.concat_ws("|", "doctor_id", F.col("_cluster.s").cast("string"),
-                                               F.col("_cluster.k")).alias("cluster"))
-    own = rows.select("id", F.concat(F.lit("own:"), F.col("id").cast("string")).alias("cluster"))
-    return components(links.unionByName(own), "id", "cluster")
+        "doctor_id", "id", F.col("new_time").alias("s"), add_minutes("new_time", F.col("probe_minutes")).alias("e"))
+    hulls = covers.unionByName(probes).groupBy("doctor_id", "id").agg(
+        F.min("s").alias("s"), F.greatest(F.max("e"), F.max("s")).alias("e"))
+    hulls = hulls.withColumn("e", F.when(F.col("e") > F.col("s"), F.col("e")).otherwise(
+        F.timestamp_add("MICROSECOND", F.lit(1), F.col("s"))))
+    clustered = interval_clusters(hulls, "doctor_id", "s", "e", "id", cut_lineage=False)
+    return clustered.select("id", F.concat_ws("|", "doctor_id", F.col("_cluster.s").cast("string"),
+                                              F.col("_cluster.k").cast("string")).alias("label"))
 
 
 def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> ChangeResult:
@@ -148,7 +147,9 @@ def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past:
         "static_taken")
     rows = a.join(targeted, "id", "left_semi").select("doctor_id", "id", "appointment_time", "duration_minutes",
                                                        "status", "notes")
-    comp = patch_components(reqs, rows)
+    # Both feed the grouping and the fold: compute each once.
+    reqs, rows = materialize(reqs), materialize(rows)
+    comp = patch_groups(reqs, rows)
     reqs = reqs.join(comp.select("id", F.col("label").alias("_req_comp")), "id")
     rows = rows.join(comp.select("id", F.col("label").alias("_row_comp")), "id")
     folded = reqs.groupBy("_req_comp").cogroup(rows.groupBy("_row_comp")).applyInPandas(
