@@ -115,16 +115,23 @@ def unique_violations(t: ClinicTables) -> DataFrame:
 
 
 def fk_violations(t: ClinicTables) -> DataFrame:
-    """Non-null references without a parent row, with the number of child rows holding each."""
+    """Non-null references without a parent row, with the number of child rows holding each.
+
+    Child values are counted per (child, column, value) first; all references
+    to the same parent are then checked with one anti join against that
+    parent's keys, so each parent table is scanned and shuffled once.
+    """
     parts = []
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        held = (t.raw(child).filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k"))
-                .agg(F.count("*").alias("rows")))
-        parents = t.raw(parent).select(F.col(pcol).alias("_k"))
-        orphans = held.join(parents, "_k", "left_anti")
-        parts.append(orphans.select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                                    F.col("_k").cast("string").alias("missing_key"),
-                                    F.col("rows").cast("bigint").alias("rows")))
+    for parent in dict.fromkeys(p for _, _, p, _ in FOREIGN_KEYS):
+        refs = [(child, col, pcol) for child, col, p, pcol in FOREIGN_KEYS if p == parent]
+        held = reduce(DataFrame.unionByName, [
+            t.raw(child).filter(F.col(col).isNotNull()).groupBy(F.col(col).cast("string").alias("_k")).agg(
+                F.count("*").alias("rows")).select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
+                                                   "_k", "rows")
+            for child, col, _ in refs])
+        parents = t.raw(parent).select(F.col(refs[0][2]).cast("string").alias("_k"))
+        parts.append(held.join(parents, "_k", "left_anti").select(
+            "table_name", "column_name", F.col("_k").alias("missing_key"), F.col("rows").cast("bigint").alias("rows")))
     return reduce(DataFrame.unionByName, parts)
 
 
