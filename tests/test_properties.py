@@ -54,3 +54,32 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+registration = st.tuples(
+    st.sampled_from(["+1", "+2", "+3", "+4", "", None]),          # phone
+    st.sampled_from(["a@x.test", "b@x.test", "c@x.test", "", None]),  # email
+    st.sampled_from(["patient", "doctor", "nurse"]),
+    st.sampled_from([None, 1, 7]),                               # specialization id
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(registration, min_size=1, max_size=14))
+def test_random_registration_batches_equal_one_at_a_time(spark, batch):
+    from clinicflow.plans import registration as reg
+    # Made-up registrations and stored users for the test.
+    reqs = []
+    for seq, (phone, email, role, spec) in enumerate(batch, start=1):
+        body = {"full_name": "Made Up", "role": role, "password_hash": "made-up-hash"}
+        if phone is not None:
+            body["phone"] = phone
+        if email is not None:
+            body["email"] = email
+        if spec is not None:
+            body["specialization_id"] = spec
+        reqs.append(request(seq, "POST /auth/register", json.dumps(body)))
+    stored = [user(PATS[0], phone="+4", email="c@x.test", is_deleted=True)]
+    d = clinic_dir(spark, users=stored, write_requests=reqs, specializations=[(1, "Cardiology", None)])
+    got = {r["seq"]: r["reason"] for r in reg.register_users(open_tables(spark, d)).report.collect()}
+    assert got == models.model_registrations(d)

@@ -51,6 +51,7 @@ def test_chained_bookings_accept_first_and_third(spark):
 
 
 def test_registration_chain_on_phone_and_email(spark):
+    # Made-up names, phones, emails and hashes for the test.
     body = '{{"full_name": "Made Up", "phone": "{p}", "email": "{e}", "role": "patient", "password_hash": "x"}}'
     reqs = [request(1, "POST /auth/register", body.format(p="+1", e="a@x.test")),
             request(2, "POST /auth/register", body.format(p="+1", e="b@x.test")),
@@ -90,6 +91,7 @@ def test_appointment_patches_equal_one_at_a_time(spark, data_root, folder):
 
 
 def test_phone_released_by_an_earlier_update_can_be_taken(spark):
+    # Made-up users and phones for the test.
     a, b, c = (f"00000000-0000-0000-0001-00000000000{i}" for i in (1, 2, 3))
     body = '{{"full_name": "Made Up", "phone": "{p}"}}'
     reqs = [request(1, "PUT /settings/profile", body.format(p="+222"), a),   # taken by b
