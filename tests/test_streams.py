@@ -82,3 +82,26 @@ def test_validation_stream_restarts_to_the_batch_result(spark, folder):
                      lambda o: streams.validated_from_sinks(spark, f"{o}/ok", f"{o}/bad"))
     want = validate(open_tables(spark, folder).write_requests)
     assert rows_of(got) == rows_of(want)
+
+
+def test_log_stream_restarts_without_loss_or_repeats(spark, data_root):
+    from clinicflow.streaming.log import latest_report
+    folder = f"{data_root}/odd"
+    base, files = _split(spark, folder, "write_requests", 2)
+    src = f"{base}/src"
+    os.makedirs(src)
+    out, ckpt = f"{base}/out", f"{base}/ckpt"
+    shutil.copy(files[0], src)
+    streams.start_apply_requests_stream(spark, folder, src, out, ckpt, "fixture-key", files_per_batch=1).awaitTermination()
+    shutil.copy(files[1], src)
+    streams.start_apply_requests_stream(spark, folder, src, out, ckpt, "fixture-key", files_per_batch=1).awaitTermination()
+    report = latest_report(spark, out)
+    stored = open_tables(spark, folder).write_requests
+    assert report.count() == stored.count()
+    assert report.select("seq").distinct().count() == stored.count()
+    # The second batch built on the first: its users snapshot holds the first batch's registrations.
+    versions = sorted(d for d in os.listdir(out) if d.startswith("v"))
+    assert versions == ["v0", "v1"]
+    first = spark.read.parquet(f"{out}/v0/users.parquet").count()
+    second = spark.read.parquet(f"{out}/v1/users.parquet").count()
+    assert second >= first
