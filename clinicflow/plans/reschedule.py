@@ -2,13 +2,12 @@
 
 A move is checked against the doctor's other current appointments. Appointments
 that no request in the batch targets never change, so that part is a
-day-bucketed interval join against the stored table. Only the targeted
+bucketed interval join against the stored table. Only the targeted
 appointments change during the batch, and a request can only be affected by
 targeted appointments whose possible intervals overlap its proposed one. Each
-targeted appointment's possible intervals (every time it may hold, with its
-longest possible duration) and each proposed interval are clustered by
-overlap per (doctor, day); clusters that share an appointment are joined into
-components; each component's requests and rows are folded in seq order.
+targeted appointment gets one hull over every interval it may hold or propose;
+hulls are clustered by overlap per doctor (windows per day, see
+`operators.fold`), and each cluster's requests and rows are folded in seq order.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Slot conflicts, free slots and double bookings for every doctor.
 
 All interval tests are half-open ([start, start + duration)) and keyed by
-(doctor, calendar day), so a doctor's calendar is split by day across tasks.
+(doctor, hour bucket), so a doctor's calendar is split across tasks.
 Appointments with no duration have no end: they block every later probe and
 are counted through per-day running totals instead of being expanded.
 """
