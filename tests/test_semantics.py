@@ -175,3 +175,20 @@ def test_past_appointments_change_only_as_backfill(spark):
     res = changes.set_appointment_status(t, allow_past=True)
     assert res.report.first()["status_after"] == "completed"
     assert res.tables["appointments"].first()["status"] == "completed"
+
+
+def test_log_with_one_family_applies_and_audits_it(spark):
+    from clinicflow.plans.apply_log import process_write_requests
+    reqs = [request(1, "DELETE /settings/account", "{}", PATIENTS[0]),
+            request(2, "DELETE /settings/account", "{}", "not-a-uuid")]
+    d = clinic_dir(spark, users=[user(PATIENTS[0]), user(PATIENTS[1])], write_requests=reqs)
+    res = process_write_requests(open_tables(spark, d), "fixture-key")
+    got = {r["seq"]: (r["accepted"], r["reason"]) for r in res.report.collect()}
+    assert got == {1: (True, None), 2: (False, "no_actor")}
+    assert set(res.tables) == {"users"}
+    gone = {r["id"]: (r["is_deleted"], r["is_active"]) for r in res.tables["users"].collect()}
+    assert gone == {PATIENTS[0]: (True, False), PATIENTS[1]: (False, True)}
+    audit = res.audit.collect()
+    assert [(a["table_name"], a["operation"], a["changed_by"]) for a in audit] == [
+        ("users", "UPDATE", PATIENTS[0])]
+    assert "password_hash" not in audit[0]["row_data"] and '"is_deleted":true' in audit[0]["row_data"]
