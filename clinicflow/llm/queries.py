@@ -5,10 +5,14 @@ Each function takes (spark, data_dir) and covers every row and the whole text of
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import mixing, ranks, sharding
+from clinicflow.config import ensure_checkpoint_dir
+from clinicflow.llm import mixing, packing, quality, ranks, sharding, token_files
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +36,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix worth 150% of all words takes from each document, sources weighing 5, 2, 1 in turn."""
     mixed = mixing.mix_sources(read_documents(spark, data_dir), weights=(5, 2, 1), share=1.5, most=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether it survives line-first cleaning."""
+    return quality.judge_lines(read_documents(spark, data_dir), with_text=False)
+
+
+def tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to seekable files and describe each document as read back."""
+    folder = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_token_files(read_documents(spark, data_dir), folder, tokenizer("byte_bpe_50k.json"), end_id=2)
+    return token_files.read_tokens(token_files.read_index(spark, folder), folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 4096."""
+    return packing.pack_documents(read_documents(spark, data_dir), tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096)

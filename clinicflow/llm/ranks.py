@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 
 def gapless_slots(df: DataFrame, group: str, spread: Sequence[str], slot: str = "slot",
-                  buckets: int = 1024) -> DataFrame:
+                  buckets: int | Column = 1024) -> DataFrame:
     """Number the rows of each `group` value 0, 1, 2, ... in the long column `slot`.
 
     Rows are dealt to `buckets` hash buckets per group by the `spread` columns, numbered
     inside their bucket, and shifted by the row counts of the buckets before it, so a
     group that holds most of the table is still numbered by many tasks. The number of
     distinct groups must be bounded: the table of shifts, at most `buckets` rows per
-    group, is broadcast. The order is fixed by the values in `spread`; rows equal in all
+    group, is broadcast. `buckets` may be a column that is constant in each group. The order is fixed by the values in `spread`; rows equal in all
     of them are interchangeable. Columns `slot`, `_bucket` and `_shift` are replaced.
     """
     keyed = df.withColumn("_bucket", bucket_of(spread, buckets))
