@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.config import ensure_checkpoint_dir
-from clinicflow.llm import mixing, packing, quality, ranks, sharding, token_files
+from clinicflow.llm import mixing, packing, passages, quality, ranks, sharding, suffix_arrays, token_files
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,16 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 4096."""
     return packing.pack_documents(read_documents(spark, data_dir), tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096)
+
+
+def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the 50-word passages that a document with a smaller id has."""
+    return passages.remove_repeated_passages(read_documents(spark, data_dir), width=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 400-byte string that occurs twice in the corpus from all of its places."""
+    return suffix_arrays.remove_repeated_strings(read_documents(spark, data_dir), width=400).select(
+        "doc_id", "n_bytes", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
