@@ -51,25 +51,33 @@ def deep_nodes(stretches: list[Stretch], width: int) -> list[list[tuple[int, int
 def remove_repeated_passages(docs: DataFrame, width: int = 50, **limits: int) -> DataFrame:
     """`docs` (doc_id, text) without words of any `width`-word passage that a document with a smaller id has.
 
-    Returns doc_id, n_words, n_removed, and text: the kept words joined by one space. Windows are judged on
-    the input. A null text has no words; a null doc_id counts as larger than all others, and such
-    rows do not remove each other's text. Other columns are ignored. `limits` are those of Repeats.
+    Returns the columns of `docs`, with the text cut, and n_words and n_removed (before and by the cut). What stays
+    keeps its blanks, but for those after a removed word. Windows are judged on
+    the input. A null text has no words and stays null; a null doc_id counts as larger than all others, and such
+    rows do not remove each other's text. Columns named n_words, n_removed, row or spans are replaced or
+    dropped. `limits` are those of Repeats.
     """
-    rows = with_row(docs)
+    rows = with_row(docs.drop("n_words", "n_removed", "spans"))
     search = Repeats(words, lambda s: deep_nodes(s, width), width, gram=min(8, width), only_later=True, **limits)
-    joined = rows.join(search.spans(rows), "row", "left").select("doc_id", "text", "spans")
+    joined = rows.join(search.spans(rows.select("row", "doc_id", "text")), "row", "left").drop("row")
+    names = joined.columns[:-1]
+    at = names.index("text")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for doc_id, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                all_words = (text.as_py() or "").encode().split()
-                kept, at, removed = [], 0, 0
-                for a, b in merged(spans.as_py()):
-                    kept += all_words[at:a]
-                    at, removed = b, removed + b - a
-                out.append((doc_id, len(all_words), removed, b" ".join(kept + all_words[at:]).decode()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                list(zip(*out)) or [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.string()))], ["doc_id", "n_words", "n_removed", "text"])
+            texts, counts, gone = [], [], []
+            for text, spans in zip(batch.column(at).to_pylist(), batch.column(len(names))):
+                data, spans = (text or "").encode(), merged(spans.as_py())
+                starts, _, _ = words(data)
+                place = [*starts.tolist(), len(data)]
+                edges = [0, *(place[x] for span in spans for x in span), len(data)]
+                texts.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode() if spans else text)
+                counts.append(len(starts))
+                gone.append(sum(b - a for a, b in spans))
+            columns = list(batch.columns[:-1])
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(gone, pa.int64())],
+                                             [*names, "n_words", "n_removed"])
 
-    return joined.mapInArrow(keep, "doc_id long, n_words long, n_removed long, text string")
+    schema = joined.drop("spans").schema
+    return joined.mapInArrow(cut, schema.add("n_words", "long").add("n_removed", "long"))

@@ -122,3 +122,18 @@ def judge_lines(docs: DataFrame, rules: LineRules = LineRules(), with_text: bool
                 pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:])], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(run, DDL + ", cleaned string" * with_text)
+
+
+def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+    """The documents of `docs` (text, n_chars and others) that the rules keep, without their failed lines."""
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [judge(x.as_py(), rules)[-2:] for x in batch.column(names.index("text"))]
+            texts = [text for _, text in found]
+            new = {"text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())}
+            yield pa.RecordBatch.from_arrays([new.get(n, c) for n, c in zip(names, batch.columns)], names).filter(
+                pa.array([kept for kept, _ in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

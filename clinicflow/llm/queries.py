@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.config import ensure_checkpoint_dir
-from clinicflow.llm import mixing, packing, passages, quality, ranks, sharding, suffix_arrays, token_files
+from clinicflow.llm import (
+    languages, mixing, near_copies, neighbours, packing, passages, quality, ranks, sharding, suffix_arrays, token_files)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +64,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the 50-word passages that a document with a smaller id has."""
-    return passages.remove_repeated_passages(read_documents(spark, data_dir), width=50).select(
-        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    cut = passages.remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"), width=50)
+    kept = F.array_join(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""), " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(kept, F.lit("")), 256).alias("kept_sha256"))
 
 
 def string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +74,22 @@ def string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffix_arrays.remove_repeated_strings(read_documents(spark, data_dir), width=400).select(
         "doc_id", "n_bytes", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"]).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose five-word shingles have a similarity of 0.75 or more."""
+    return near_copies.near_copy_groups(read_documents(spark, data_dir), percent=75)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every 20th vec_id among all other embeddings."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from the labels of four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = languages.train(docs.where(~F.col("held_out")))
+    return languages.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")

@@ -168,8 +168,8 @@ def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 
 def with_row(docs: DataFrame) -> DataFrame:
-    """doc_id and text with `row`, a hash that names a row; rows equal in both share it."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    """`docs` with `row`, a hash of doc_id and text that names a row; rows equal in both share it."""
+    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
 
 
 def runs_of(flags: np.ndarray, value: np.ndarray) -> list[tuple[int, int, int]]:

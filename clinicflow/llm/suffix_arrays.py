@@ -170,7 +170,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 400, **limits: int) ->
     kept (the other bytes, which may cut a character). A null text is empty. Other columns are ignored. `limits` are
     those of Repeats.
     """
-    rows = with_row(docs)
+    rows = with_row(docs.select("doc_id", "text"))
     search = Repeats(byte_symbols, lambda s: repeated_windows(s, width), width, gram=min(32, width),
                      **{"chunk_bytes": 1 << 20} | limits)
     joined = rows.join(search.spans(rows), "row", "left").select("doc_id", "text", "spans")

@@ -11,7 +11,7 @@ import pytest
 from clinicflow.llm.passages import remove_repeated_passages
 from clinicflow.llm.suffix_arrays import common_prefixes, remove_repeated_strings, suffix_array
 
-DOCS = "doc_id long, text string, row string, spans string"
+DOCS = "doc_id long, text string, row string, spans string"  # two names that the operators use themselves
 
 
 def made_up_corpus(seed: int, words: int = 40) -> list[tuple]:
@@ -55,7 +55,7 @@ def kept_words(rows, width):
 def test_passages_equal_counting_of_windows(spark, seed, width, limits):
     rows = made_up_corpus(seed)
     got = remove_repeated_passages(spark.createDataFrame(rows, DOCS).repartition(5), width, **limits).collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in got} == kept_words(rows, width)
+    assert {r.doc_id: (r.n_words, r.n_removed, " ".join((r.text or "").split())) for r in got} == kept_words(rows, width)
 
 
 def test_passages_of_repeated_rows_null_ids_and_no_rows(spark):
