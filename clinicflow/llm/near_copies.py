@@ -2,7 +2,7 @@
 
 A document is the set of its five-word shingles, written as hashes in one global order. Sets that begin alike
 share a path of a prefix tree, and a search for partners adds up the overlap on shared paths once. It leaves
-a subtree when even the rest of both sets could not lift the similarity to the threshold.
+a path when even the rest of both sets could not lift the similarity to the threshold.
 
 One tree over all documents would fit no machine, so the root's branches are dealt to many tasks. The join
 is repeated under 24 random global orders, each branching on two shingles that the order puts first; sets
@@ -12,6 +12,7 @@ probability 2e-9. Equal sets are one class from the start, and branches with the
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,23 +48,39 @@ def branches(tokens: np.ndarray) -> np.ndarray:
 
 
 class Node:
-    """A stretch of shingles in the tree, with the sizes of the sets below it and their class if they share one."""
+    """A stretch of shingles in the tree, below the stretch `parent`."""
 
-    __slots__ = ("tokens", "children", "ends", "shortest", "longest", "member")
+    __slots__ = ("tokens", "parent", "children", "depth")
 
-    def __init__(self, tokens: np.ndarray, size: int, member: int):
-        self.tokens, self.children, self.ends = tokens, {}, []
-        self.shortest = self.longest = size
-        self.member: int | None = member  # any one set below, if all of them are linked; else None
+    def __init__(self, tokens: np.ndarray, parent: Node | None, depth: int):
+        self.tokens, self.parent, self.children, self.depth = tokens, parent, {}, depth
 
 
 class PrefixTree:
-    """Finds links between sets that are added one by one, and skips those that are connected already."""
+    """Links the sets of one branch to each other, skipping sets that are connected already.
 
-    def __init__(self, percent: int):
-        self.percent, self.root, self.sets = percent, Node(np.zeros(0, np.uint64), 0, 0), []
-        self.parent: list[int] = []
-        self.root.shortest, self.root.longest = 1 << 60, 0
+    Inside a branch, shingles are ordered by how many of its sets have them, rare ones first. Similar sets share
+    one of their first few shingles in that order, so a set is compared only with those that do, and a passage
+    that stands in all of them makes no candidates. The overlap with a stretch of the tree is added up once for all sets
+    below it; a path is left when the rest of both sets is too short.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent, self.root = percent, Node(np.zeros(0, np.int64), None, 0)
+        self.parent = list(range(len(sets)))
+        _, number, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rank = np.empty(len(counts), np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        self.sets = [np.sort(x) for x in np.split(rank[number], np.cumsum([len(s) for s in sets])[:-1])]
+        self.leaves: list[Node] = []
+        # By early shingle, the sets that have it, by one set that they are connected with.
+        self.early: dict[int, dict[int, list[int]]] = defaultdict(dict)
+        for me, tokens in enumerate(self.sets):
+            early = tokens[:len(tokens) - -(-percent * len(tokens) // 100) + 1].tolist()
+            self._search(me, tokens, early)
+            self._insert(tokens)
+            for t in early:
+                self.early[t].setdefault(self.find(me), []).append(me)
 
     def find(self, x: int) -> int:
         while self.parent[x] != x:
@@ -71,67 +88,54 @@ class PrefixTree:
             x = self.parent[x]
         return x
 
-    def similar(self, overlap: int, a: int, b: int) -> bool:
-        return 100 * overlap >= self.percent * (a + b - overlap)
-
-    def add(self, tokens: np.ndarray) -> None:
-        me = len(self.sets)
-        self.sets.append(tokens)
-        self.parent.append(me)
-        if me:
-            first = self.sets[0]
-            if self.similar(len(np.intersect1d(first, tokens, assume_unique=True)), len(first), len(tokens)):
-                self.parent[me] = self.find(0)
-            self._search(me, tokens)
-        self._insert(me, tokens)
-
-    def _search(self, me: int, tokens: np.ndarray) -> None:
-        size = len(tokens)
-        stack = [(self.root, 0, 0)]
-        while stack:
-            node, depth, overlap = stack.pop()
-            if node.member is not None and self.find(node.member) == self.find(me):
-                continue
-            if 100 * node.longest < self.percent * size or 100 * size < self.percent * node.shortest:
-                continue
-            left = size
-            if len(node.tokens):
-                at = np.searchsorted(tokens, node.tokens)
-                overlap += int((tokens[np.minimum(at, size - 1)] == node.tokens).sum())
-                left = size - int(np.searchsorted(tokens, node.tokens[-1], "right"))
-                depth += len(node.tokens)
-            best = overlap + min(left, node.longest - depth)
-            if not self.similar(best, size, max(node.shortest, best)):
-                continue
-            for other in node.ends:
-                if self.similar(overlap, size, len(self.sets[other])) and self.find(other) != self.find(me):
-                    self.parent[self.find(me)] = self.find(other)
-            stack += [(child, depth, overlap) for child in node.children.values()]
-
-    def _insert(self, me: int, tokens: np.ndarray) -> None:
-        node, rest, size = self.root, tokens, len(tokens)
-        while True:
-            node.shortest, node.longest = min(node.shortest, size), max(node.longest, size)
-            if node.member is not None and self.find(node.member) != self.find(me):
-                node.member = None
-            if not len(rest):
-                node.ends.append(me)
-                return
+    def _search(self, me: int, tokens: np.ndarray, early: list[int]) -> None:
+        overlaps: dict[Node, int | None] = {self.root: 0}
+        seen = set()
+        for t in early:
+            for group, members in self.early.get(t, {}).items():
+                if self.find(group) == self.find(me):
+                    continue
+                for other in members:
+                    if other in seen:
+                        continue
+                    seen.add(other)
+                    size = len(self.sets[other])
+                    need = -(-self.percent * (len(tokens) + size) // (100 + self.percent))
+                    if min(len(tokens), size) >= need and self._overlap(self.leaves[other], tokens, size, need, overlaps) >= need:
+                        self.parent[self.find(me)] = self.find(other)
+                        break
+
+    def _overlap(self, leaf: Node, tokens: np.ndarray, size: int, need: int, overlaps: dict) -> int:
+        """Shingles shared with the set that ends in `leaf`; less than `need` if the path was left early."""
+        path, node = [], leaf
+        while node not in overlaps:
+            path.append(node)
+            node = node.parent
+        overlap = overlaps[node]
+        for node in reversed(path):
+            at = np.searchsorted(tokens, node.tokens)
+            overlap += int((tokens[np.minimum(at, len(tokens) - 1)] == node.tokens).sum())
+            overlaps[node] = overlap
+            if overlap + min(len(tokens) - int(at[-1]), size - node.depth) < need:
+                return 0
+        return overlap
+
+    def _insert(self, tokens: np.ndarray) -> None:
+        node, rest = self.root, tokens
+        while len(rest):
             child = node.children.get(int(rest[0]))
             if child is None:
-                node.children[int(rest[0])] = leaf = Node(rest, size, me)
-                leaf.ends.append(me)
-                return
+                child = node.children[int(rest[0])] = Node(rest, node, len(tokens))
             n = min(len(rest), len(child.tokens))
             differ = np.flatnonzero(rest[:n] != child.tokens[:n])
             n = int(differ[0]) if len(differ) else n
             if n < len(child.tokens):  # the paths part inside the stretch
-                upper = Node(child.tokens[:n], size, child.member)
-                upper.member, upper.shortest, upper.longest = child.member, child.shortest, child.longest
-                child.tokens = child.tokens[n:]
+                upper = Node(child.tokens[:n], node, child.depth - len(child.tokens) + n)
+                child.tokens, child.parent = child.tokens[n:], upper
                 upper.children[int(child.tokens[0])] = child
                 node.children[int(rest[0])] = child = upper
             node, rest = child, rest[n:]
+        self.leaves.append(node)
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -208,21 +212,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links of each set to one other of its connected sets, branch by branch."""
-    branch, tree, prints = None, None, []
+    branch, held = None, {}
 
     def links() -> pa.RecordBatch:
-        pairs = [(prints[i], prints[tree.find(i)]) for i in range(len(prints)) if tree.find(i) != i]
+        prints = list(held)
+        tree = PrefixTree(list(held.values()), percent)
+        pairs = [(p, prints[tree.find(i)]) for i, p in enumerate(prints) if tree.find(i) != i]
         a, b = list(zip(*pairs)) or ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     for batch in batches:
         for key, mark, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             if key != branch:
-                if len(prints) > 1:
+                if len(held) > 1:
                     yield links()
-                branch, tree, prints = key, PrefixTree(percent), []
-            if not prints or mark != prints[-1]:
-                tree.add(np.frombuffer(tokens.as_py(), np.uint64))
-                prints.append(mark)
-    if len(prints) > 1:
+                branch, held = key, {}
+            held[mark] = np.frombuffer(tokens.as_py(), np.uint64)
+    if len(held) > 1:
         yield links()

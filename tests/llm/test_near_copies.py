@@ -64,9 +64,7 @@ def test_prefix_tree_finds_every_link(seed):
         for _ in range(rng.randint(0, 5)):
             s ^= {rng.randint(1, 400)}
         sets.append(s or {1})
-    tree = PrefixTree(75)
-    for s in sets:
-        tree.add(np.array(sorted(s), np.uint64))
+    tree = PrefixTree([np.array(sorted(s), np.uint64) for s in sets], 75)
     want = grouped(range(60), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
     for a in range(60):
         for b in range(a):
