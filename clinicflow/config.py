@@ -17,6 +17,8 @@ AS_OF = dt.datetime(2024, 1, 15, 12, 0, 0)
 
 # Session key under which callers hand the AES key to the jobs.
 KEY_CONF = "clinicflow.encryption.key"
+# The key that the session drew for itself, if it did.
+DRAWN_CONF = "clinicflow.encryption.drawn"
 
 
 def clinic_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -63,14 +65,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
-def encryption_key(spark: SparkSession) -> str:
+def encryption_key(spark: SparkSession, lasting: bool = False) -> str:
     """The AES key text handed in by the caller through the session.
 
     When the caller set none, a random key is drawn once per session, so values
     encrypted in this session decrypt in it and nothing is tied to a stored key.
+    Output that outlives the session (`lasting`) needs a key from the caller,
+    as nobody could read it again without one.
     """
     key = spark.conf.get(KEY_CONF, None)
+    if lasting and (not key or spark.conf.get(DRAWN_CONF, None) == key):
+        raise ValueError(f"set {KEY_CONF} before writing encrypted tables")
     if not key:
         key = os.urandom(16).hex()
         spark.conf.set(KEY_CONF, key)
+        spark.conf.set(DRAWN_CONF, key)
     return key

@@ -36,10 +36,12 @@ INTEGER_SHAPE = r"^[+-]?[0-9]+$"
 def body_map(body: Column | str = "body") -> Column:
     """The body as map<string,string>; null when it is not a JSON object.
 
-    Numbers keep their JSON text ('30'); JSON null gives a null value.
+    Numbers keep their JSON text ('30'); JSON null gives a null value. The body is read as
+    the only element of an array, so that text after the object makes it malformed.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, "map<string,string>")
+    read = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(b.rlike(r"^\s*\{") & (F.size(read) == 1), read[0])
 
 
 def field(m: Column, name: str) -> Column:

@@ -169,7 +169,7 @@ def encrypt_columns(spark: SparkSession, data_dir: str, out_dir: str | None = No
     otherwise the result is checkpointed.
     """
     t = open_tables(spark, data_dir)
-    key = encryption_key(spark)
+    key = encryption_key(spark, lasting=out_dir is not None)
     if out_dir is None:
         return materialize(records.encrypt_columns(t, key))
     from clinicflow.sources.sinks import write_snapshot
@@ -295,11 +295,11 @@ def soft_delete_records(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def patch_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _report(changes.patch_records(open_tables(spark, data_dir), encryption_key(spark)), out_dir)
+    return _report(changes.patch_records(open_tables(spark, data_dir), encryption_key(spark, lasting=out_dir is not None)), out_dir)
 
 
 def ingest_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _report(changes.ingest_records(open_tables(spark, data_dir), encryption_key(spark)), out_dir)
+    return _report(changes.ingest_records(open_tables(spark, data_dir), encryption_key(spark, lasting=out_dir is not None)), out_dir)
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -335,7 +335,7 @@ def audit_monthly_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def process_write_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    result = _process_log(open_tables(spark, data_dir), encryption_key(spark))
+    result = _process_log(open_tables(spark, data_dir), encryption_key(spark, lasting=out_dir is not None))
     if out_dir is not None:
         result.write(out_dir)
     return result.report
@@ -375,7 +375,7 @@ def write_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     from clinicflow.sources.tables import table_path
     if out_dir is None:
         out_dir, _ = streams.run_dirs(spark, "write_tables")
-    result = _process_log(open_tables(spark, data_dir), encryption_key(spark))
+    result = _process_log(open_tables(spark, data_dir), encryption_key(spark, lasting=out_dir is not None))
     result.write(out_dir)
     export_json(result.report, f"{out_dir}/report.json")
     outputs = {name: table_path(out_dir, name) for name in result.tables}

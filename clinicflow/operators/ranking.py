@@ -18,7 +18,7 @@ from clinicflow.operators.materialize import materialize
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
-    """Add a 1-based rank over the whole DataFrame in `order`.
+    """Add a 1-based rank (bigint) over the whole DataFrame in `order`.
 
     `order` must end in a unique tie-breaker. The sorted layout is written to
     the session's checkpoint folder, so both passes see the same partitions.
@@ -33,5 +33,5 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
     local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     ranked = laid.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("int")).drop(
+    return ranked.withColumn(rank_col, F.col("_off") + F.col("_local")).drop(
         "_pid", "_off", "_local")

@@ -209,18 +209,27 @@ def set_appointment_status(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_pa
     return ChangeResult(report, {"appointments": table}, _rejected(report, t), "set_appointment_status")
 
 
+def _with_first(requests: DataFrame, eligible: Column) -> DataFrame:
+    """Add `_first`: the earliest seq among the eligible requests for the same id.
+
+    Requests that could not succeed anyway, such as a stranger's, do not count.
+    """
+    first = requests.filter(eligible).groupBy("id").agg(F.min("seq").alias("_first"))
+    return requests.join(first, "id", "left")
+
+
 def cancel_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> ChangeResult:
     """Owner-only cancellations of scheduled appointments; a repeat is rejected.
 
     Appointments before as_of cannot be cancelled unless allow_past (for backfills).
     """
     j = _owned_appointment(t, CANCEL)
-    w = Window.partitionBy("id").orderBy("seq")
-    j = j.withColumn("_nth", F.when(F.col("_own"), F.row_number().over(w)))
+    late = F.lit(not allow_past) & (F.col("_time") < _now(as_of))
+    j = _with_first(j, F.col("_own") & (F.col("_cur") == "scheduled") & ~late)
     reason = (F.when(F.col("_own").isNull(), F.lit("not_found"))
               .when(~F.coalesce(F.col("_cur") == "scheduled", F.lit(False)), F.lit("not_scheduled"))
-              .when(F.lit(not allow_past) & (F.col("_time") < _now(as_of)), F.lit("past"))
-              .when(F.col("_nth") > 1, F.lit("not_scheduled")))
+              .when(late, F.lit("past"))
+              .when(F.col("seq") > F.col("_first"), F.lit("not_scheduled")))
     j = j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     report = j.select("seq", "accepted", "reason")
     done = j.filter("accepted").select("id").withColumn("_c", F.lit(True))
@@ -243,9 +252,8 @@ def _owned_live_record(t: ClinicTables, route: str) -> DataFrame:
 def soft_delete_records(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResult:
     """Owner-only soft deletes of live records; a second delete of the same record is not found."""
     j = _owned_live_record(t, DELETE_RECORD)
-    w = Window.partitionBy("id").orderBy("seq")
-    j = j.withColumn("_nth", F.when(F.col("_own"), F.row_number().over(w)))
-    ok = F.coalesce(F.col("_nth") == 1, F.lit(False))
+    j = _with_first(j, F.col("_own"))
+    ok = F.coalesce(F.col("_own") & (F.col("seq") == F.col("_first")), F.lit(False))
     report = j.select("seq", ok.alias("accepted"), F.when(~ok, F.lit("not_found")).alias("reason"))
     gone = j.filter(ok).select("id").withColumn("_d", F.lit(True))
     m = t.medical_records.join(gone, "id", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.config import AS_OF
@@ -88,8 +88,8 @@ def todays_agenda(t: ClinicTables, as_of: dt.datetime = AS_OF) -> DataFrame:
     d0, d1 = day_bounds(as_of)
     a = t.appointments.filter(in_range("appointment_time", d0, d1))
     a = a.join(_person(t, "patient", "patient_id"), "patient_id")
-    ranked = top_k_per_key(a, ["doctor_id"], [F.col("appointment_time").asc(), F.col("id").asc()],
-                           k=1 << 30, rank_col="position")
+    by_time = Window.partitionBy("doctor_id").orderBy("appointment_time", "id")
+    ranked = a.withColumn("position", F.row_number().over(by_time))
     return ranked.select(
         "doctor_id", "id", "position", "appointment_time", time_label("appointment_time").alias("time"),
         "duration_minutes", "status", status_badge("status").alias("badge"),
@@ -116,7 +116,7 @@ def doctor_directory(t: ClinicTables, specialization_id: int | None = None, sear
     j = docs.join(spec, "_sid", "left").join(counts, "id", "left")
     ranked = global_rank(j, [F.col("full_name").asc(), F.col("id").asc()], rank_col="position")
     return ranked.select(
-        "position", "id", "full_name", "phone",
+        F.col("position").cast("int").alias("position"), "id", "full_name", "phone",
         F.when(F.col("_sname").isNull() | (F.col("_sname") == ""), F.lit("General"))
         .otherwise(F.col("_sname")).alias("specialization"),
         "specialization_id",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.sources.schemas import TABLES
 from clinicflow.sources.sinks import write_snapshot
-from clinicflow.sources.tables import once, read_table_checked, table_path
+from clinicflow.sources.tables import MAY_REPEAT, read_table_checked, table_path
 
 
 def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,7 +25,8 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     types differ from the declaration.
     """
     raw = {name: read_table_checked(spark, data_dir, name) for name in TABLES}
-    kept = {name: once(df, name) for name, df in raw.items()}
+    # Equal in every column, not only in the key: rows that differ are never dropped here.
+    kept = {name: df.distinct() if name in MAY_REPEAT else df for name, df in raw.items()}
     if out_dir is not None:
         for name, df in kept.items():
             write_snapshot(df, table_path(out_dir, name))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,10 @@ from clinicflow.sources.tables import ClinicTables, table_path
 def _latest_version(spark: SparkSession, out_dir: str) -> int | None:
     try:
         row = spark.read.parquet(f"{out_dir}/_latest").agg(F.max("version")).first()
-    except Exception:  # no version written yet
-        return None
+    except AnalysisException as e:  # no version written yet; any other fault must stop the stream
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     return None if row is None else row[0]
 
 
@@ -37,7 +40,7 @@ def apply_batch(spark: SparkSession, data_dir: str, out_dir: str, batch: DataFra
     res.write(version)
     for n in TABLES:
         if n not in res.tables and n != "write_requests":
-            write_snapshot(t.raw(n), table_path(version, n))
+            write_snapshot(t.table(n), table_path(version, n))
     write_snapshot(res.report, f"{version}/report")
     spark.range(1).select(F.lit(batch_id).cast("long").alias("version")).write.mode("append").parquet(
         f"{out_dir}/_latest")
