@@ -12,7 +12,6 @@ probability 2e-9. Equal sets are one class from the start, and branches with the
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,94 +47,94 @@ def branches(tokens: np.ndarray) -> np.ndarray:
 
 
 class Node:
-    """A stretch of shingles in the tree, below the stretch `parent`."""
+    """A stretch of shingles in the tree, below its parent's stretch."""
 
-    __slots__ = ("tokens", "parent", "children", "depth")
+    __slots__ = ("tokens", "children", "depth", "deepest", "smallest", "ends")
 
-    def __init__(self, tokens: np.ndarray, parent: Node | None, depth: int):
-        self.tokens, self.parent, self.children, self.depth = tokens, parent, {}, depth
+    def __init__(self, tokens: np.ndarray, depth: int, deepest: int, smallest: int):
+        self.tokens, self.depth = tokens, depth
+        self.deepest, self.smallest = deepest, smallest  # most shingles in the tree, and least size, of a set below
+        self.children: dict[int, Node] = {}
+        self.ends: list[int] = []
 
 
 class PrefixTree:
-    """Links the sets of one branch to each other, skipping sets that are connected already.
+    """Groups the sets of one branch by links to each other; `group` has a number for each set.
 
-    Inside a branch, shingles are ordered by how many of its sets have them, rare ones first. Similar sets share
-    one of their first few shingles in that order, so a set is compared only with those that do, and a passage
-    that stands in all of them makes no candidates. The overlap with a stretch of the tree is added up once for all sets
-    below it; a path is left when the rest of both sets is too short.
+    Inside a branch, shingles are ordered by how many of its sets have them, frequent ones first, so near copies share long
+    paths. Shingles of one set alone can be in no overlap and stay out of the tree. Many sets go down the tree
+    together: each stretch adds to their overlaps once for all sets below it, and a set leaves a path
+    when the rest of both sets is too short. Links between connected sets tell nothing new, so the largest
+    group is never searched for: its links to others are found from the others' side.
     """
 
+    CELLS = 1 << 23  # shingles times sets that go down together, which bounds the memory of a search
+
     def __init__(self, sets: list[np.ndarray], percent: int):
-        self.percent, self.root = percent, Node(np.zeros(0, np.int64), None, 0)
-        self.parent = list(range(len(sets)))
+        self.percent, self.sizes = percent, np.array([len(s) for s in sets])
         _, number, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.shared = int((counts > 1).sum())
         rank = np.empty(len(counts), np.int64)
-        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-        self.sets = [np.sort(x) for x in np.split(rank[number], np.cumsum([len(s) for s in sets])[:-1])]
-        self.leaves: list[Node] = []
-        # By early shingle, the sets that have it, by one set that they are connected with.
-        self.early: dict[int, dict[int, list[int]]] = defaultdict(dict)
-        for me, tokens in enumerate(self.sets):
-            early = tokens[:len(tokens) - -(-percent * len(tokens) // 100) + 1].tolist()
-            self._search(me, tokens, early)
-            self._insert(tokens)
-            for t in early:
-                self.early[t].setdefault(self.find(me), []).append(me)
-
-    def find(self, x: int) -> int:
-        while self.parent[x] != x:
-            self.parent[x] = self.parent[self.parent[x]]
-            x = self.parent[x]
-        return x
-
-    def _search(self, me: int, tokens: np.ndarray, early: list[int]) -> None:
-        overlaps: dict[Node, int | None] = {self.root: 0}
-        seen = set()
-        for t in early:
-            for group, members in self.early.get(t, {}).items():
-                if self.find(group) == self.find(me):
-                    continue
-                for other in members:
-                    if other in seen:
-                        continue
-                    seen.add(other)
-                    size = len(self.sets[other])
-                    need = -(-self.percent * (len(tokens) + size) // (100 + self.percent))
-                    if min(len(tokens), size) >= need and self._overlap(self.leaves[other], tokens, size, need, overlaps) >= need:
-                        self.parent[self.find(me)] = self.find(other)
-                        break
-
-    def _overlap(self, leaf: Node, tokens: np.ndarray, size: int, need: int, overlaps: dict) -> int:
-        """Shingles shared with the set that ends in `leaf`; less than `need` if the path was left early."""
-        path, node = [], leaf
-        while node not in overlaps:
-            path.append(node)
-            node = node.parent
-        overlap = overlaps[node]
-        for node in reversed(path):
-            at = np.searchsorted(tokens, node.tokens)
-            overlap += int((tokens[np.minimum(at, len(tokens) - 1)] == node.tokens).sum())
-            overlaps[node] = overlap
-            if overlap + min(len(tokens) - int(at[-1]), size - node.depth) < need:
-                return 0
-        return overlap
-
-    def _insert(self, tokens: np.ndarray) -> None:
-        node, rest = self.root, tokens
+        rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+        self.sets = [np.sort(x[x < self.shared]) for x in np.split(rank[number], np.cumsum(self.sizes)[:-1])]
+        self.root = Node(np.zeros(0, np.int64), 0, 0, 0)
+        for i, tokens in enumerate(self.sets):
+            self._insert(i, tokens)
+        self.group = np.arange(len(sets))
+        waiting, together = np.arange(len(sets)), 64
+        while True:
+            labels, count = np.unique(self.group[waiting], return_counts=True)
+            others = waiting[self.group[waiting] != labels[np.argmax(count)]]
+            if not len(others):
+                return
+            some = others[:max(1, min(together, self.CELLS // (self.shared + 1)))]
+            self._search(some)
+            waiting, together = np.setdiff1d(waiting, some, assume_unique=True), together * 8
+
+    def _insert(self, me: int, tokens: np.ndarray) -> None:
+        node, rest, size = self.root, tokens, int(self.sizes[me])
         while len(rest):
             child = node.children.get(int(rest[0]))
             if child is None:
-                child = node.children[int(rest[0])] = Node(rest, node, len(tokens))
+                child = node.children[int(rest[0])] = Node(rest, len(tokens), len(tokens), size)
             n = min(len(rest), len(child.tokens))
             differ = np.flatnonzero(rest[:n] != child.tokens[:n])
             n = int(differ[0]) if len(differ) else n
             if n < len(child.tokens):  # the paths part inside the stretch
-                upper = Node(child.tokens[:n], node, child.depth - len(child.tokens) + n)
-                child.tokens, child.parent = child.tokens[n:], upper
+                upper = Node(child.tokens[:n], child.depth - len(child.tokens) + n, child.deepest, child.smallest)
+                child.tokens = child.tokens[n:]
                 upper.children[int(child.tokens[0])] = child
                 node.children[int(rest[0])] = child = upper
+            child.deepest, child.smallest = max(child.deepest, len(tokens)), min(child.smallest, size)
             node, rest = child, rest[n:]
-        self.leaves.append(node)
+        node.ends.append(me)
+
+    def _search(self, some: np.ndarray) -> None:
+        """Connect each of `some` sets with all sets that it links with."""
+        has = np.zeros((self.shared + 1, len(some)), bool)
+        for column, i in enumerate(some):
+            has[self.sets[i] + 1, column] = True
+        before = np.cumsum(has, axis=0, dtype=np.int32)  # row t: shingles up to the t-th
+        sizes, paths = self.sizes[some], [(self.root, np.arange(len(some)), np.zeros(len(some), np.int64))]
+        while paths:
+            node, who, overlap = paths.pop()
+            if len(node.tokens):
+                overlap = overlap + has[node.tokens[:, None] + 1, who].sum(axis=0)
+            for i in node.ends:
+                enough = overlap * (100 + self.percent) >= self.percent * (sizes[who] + self.sizes[i])
+                self._connect(np.append(some[who[enough]], i))
+            if node.children:
+                rest = before[-1, who] - before[node.tokens[-1] + 1 if len(node.tokens) else 0, who]
+                for child in node.children.values():
+                    most = overlap + np.minimum(rest, child.deepest - node.depth)
+                    stay = most * (100 + self.percent) >= self.percent * (sizes[who] + child.smallest)
+                    if stay.any():
+                        paths.append((child, who[stay], overlap[stay]))
+
+    def _connect(self, linked: np.ndarray) -> None:
+        labels = np.unique(self.group[linked])
+        if len(labels) > 1:
+            self.group[np.isin(self.group, labels)] = labels[0]
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -216,8 +215,8 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 
     def links() -> pa.RecordBatch:
         prints = list(held)
-        tree = PrefixTree(list(held.values()), percent)
-        pairs = [(p, prints[tree.find(i)]) for i, p in enumerate(prints) if tree.find(i) != i]
+        group = PrefixTree(list(held.values()), percent).group.tolist()
+        pairs = [(p, prints[g]) for p, g, i in zip(prints, group, range(len(prints))) if g != i]
         a, b = list(zip(*pairs)) or ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 

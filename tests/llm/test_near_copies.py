@@ -68,7 +68,7 @@ def test_prefix_tree_finds_every_link(seed):
     want = grouped(range(60), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
     for a in range(60):
         for b in range(a):
-            assert (tree.find(a) == tree.find(b)) == (want[a] == want[b])
+            assert (tree.group[a] == tree.group[b]) == (want[a] == want[b])
 
 
 def test_long_chain_is_one_component(spark):
