@@ -158,23 +158,31 @@ def connected(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
+def near_copy_groups(docs: DataFrame, percent: int = 75, chunk: int = 4_000_000) -> DataFrame:
     """The group of near copies of each row of `docs` (doc_id, text).
 
     Documents link when their shingle sets have a Jaccard similarity of `percent` or more. Returns doc_id,
     n_shingles, and component_id, the smallest doc_id reachable by links. A document without
     words links with nothing, and neither does a row without doc_id, whose component is null. Rows with the same
     doc_id share a component only if their texts are linked. Other columns are ignored.
+
+    A branch with more than `chunk` shingles is cut into chunks, and every two chunks meet in a task of their own, so
+    no task holds a whole large branch and no link is lost.
     """
     sketches = materialize(docs.select("doc_id", "text").mapInArrow(
         _sketch, "doc_id long, n_shingles long, print long, branches array<long>"))
     linked = sketches.where("doc_id is not null and n_shingles > 0")
-    classes = linked.groupBy("print").agg(F.min(F.struct("doc_id", "branches")).alias("first")).select("print", "first.*")
-    places = classes.select("print", "doc_id", F.explode("branches").alias("branch"))
+    classes = linked.groupBy("print").agg(F.min(F.struct("doc_id", "n_shingles", "branches")).alias("first")).select("print", "first.*")
+    places = classes.select("print", "doc_id", "n_shingles", F.explode("branches").alias("branch"))
     members = [F.sum(F.xxhash64("print", F.lit(i)) % (1 << 31)).alias(f"members_{i}") for i in range(3)]
-    crowded = places.groupBy("branch").agg(F.count("*").alias("n"), *members).where("n > 1")
-    searched = crowded.groupBy("n", "members_0", "members_1", "members_2").agg(F.min("branch").alias("branch")).select("branch")
-    wanted = places.join(searched, "branch").groupBy("doc_id", "print").agg(F.collect_list("branch").alias("wanted"))
+    crowded = places.groupBy("branch").agg(
+        F.count("*").alias("n"), F.ceil(F.sum("n_shingles") / chunk).alias("chunks"), *members).where("n > 1")
+    searched = crowded.groupBy("n", "chunks", "members_0", "members_1", "members_2").agg(F.min("branch").alias("branch"))
+    own = F.pmod(F.xxhash64("print"), F.col("chunks"))
+    meetings = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1),
+                           lambda other: F.xxhash64("branch", F.least(own, other), F.greatest(own, other)))
+    wanted = places.join(searched.select("branch", "chunks"), "branch").select(
+        "doc_id", "print", F.explode(meetings).alias("branch")).groupBy("doc_id", "print").agg(F.collect_list("branch").alias("wanted"))
     sets = docs.select("doc_id", "text").join(wanted, "doc_id").select("print", "text", "wanted").mapInArrow(
         _sets, "print long, wanted array<long>, tokens binary").select(F.explode("wanted").alias("branch"), "print", "tokens")
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -188,9 +196,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         "print", "doc_id", F.coalesce("component", "print").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     ids = named.join(smallest, "component").select("print", "component_id")
-    own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
     return sketches.select("doc_id", "n_shingles", "print").join(ids, "print", "left").select(
-        "doc_id", "n_shingles", own.alias("component_id"))
+        "doc_id", "n_shingles", component.alias("component_id"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,12 +44,12 @@ def made_up_corpus(seed):
     return rows + [(10 ** 7, None, "x", "x"), (10 ** 7 + 1, "", None, None), (10 ** 7 + 2, " \n", None, None)]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_equal_comparing_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed, chunk", [(1, 4_000_000), (2, 4_000_000), (3, 300)])
+def test_groups_equal_comparing_all_pairs(spark, seed, chunk):
     rows = made_up_corpus(seed)
     sets = {r[0]: shingle_set(r[1]) for r in rows}
     want = grouped(list(sets), lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
-    got = near_copy_groups(spark.createDataFrame(rows, DOCS).repartition(5)).collect()
+    got = near_copy_groups(spark.createDataFrame(rows, DOCS).repartition(5), chunk=chunk).collect()
     assert {r.doc_id: r.component_id for r in got} == want
     assert {r.doc_id: r.n_shingles for r in got} == {d: len(s) for d, s in sets.items()}
 
