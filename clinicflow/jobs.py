@@ -2,7 +2,9 @@
 
 `data_dir` holds one `<table>.parquet` per clinic table. Parameters take their
 documented defaults (as_of 2024-01-15 12:00:00); call the plan functions
-directly for other values.
+directly for other values. Jobs that write take an `out_dir`; without one they write to a fresh folder
+`streams/<job>-<random>/out` in the session's checkpoint folder. Encrypted text written to an
+`out_dir` needs a key from the caller.
 """
 
 from __future__ import annotations
@@ -16,14 +18,19 @@ from clinicflow.plans import (access, audit, bookings, changes, directory, feeds
                               registration, reports, requests, reschedule, scheduling)
 from clinicflow.plans.apply_log import process_write_requests as _process_log
 from clinicflow.sources import loading
+from clinicflow.sources.sinks import export_json, write_snapshot
+from clinicflow.sources.tables import open_tables, table_path
 from clinicflow.streaming import jobs as streams
-from clinicflow.sources.tables import open_tables
+
+
+def _folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """The output folder given, or a fresh one named for the job in the session's shared folder."""
+    return out_dir or streams.run_dirs(spark, job)[0]
 
 
 def _report(result: changes.ChangeResult, out_dir: str | None) -> DataFrame:
-    """Write the change's snapshots when an output folder is given; return its per-request report."""
-    if out_dir is not None:
-        result.write(out_dir)
+    """Write the change's snapshots and rejected requests; return its per-request report."""
+    result.write(_folder(result.report.sparkSession, result.name, out_dir))
     return result.report
 
 
@@ -40,14 +47,13 @@ def department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doctor_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-doctor dashboard figures; with out_dir, also writes today's agenda and recent patients for all doctors."""
+    """Per-doctor dashboard figures, written with today's agenda and recent patients of all doctors."""
     t = open_tables(spark, data_dir)
-    if out_dir is not None:
-        from clinicflow.sources.sinks import write_snapshot
-        write_snapshot(feeds.todays_agenda(t), f"{out_dir}/todays_agenda.parquet")
-        write_snapshot(reports.recent_patients(t), f"{out_dir}/recent_patients.parquet")
-        write_snapshot(reports.doctor_dashboard(t), f"{out_dir}/doctor_dashboard.parquet")
-    return reports.doctor_dashboard(t)
+    out = _folder(spark, "doctor_dashboard", out_dir)
+    write_snapshot(feeds.todays_agenda(t), f"{out}/todays_agenda.parquet")
+    write_snapshot(reports.recent_patients(t), f"{out}/recent_patients.parquet")
+    write_snapshot(reports.doctor_dashboard(t), f"{out}/doctor_dashboard.parquet")
+    return spark.read.parquet(f"{out}/doctor_dashboard.parquet")
 
 
 def record_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +80,14 @@ def doctor_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.doctor_monthly_volume(open_tables(spark, data_dir))
 
 
+def doctor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.doctor_utilization(open_tables(spark, data_dir))
+
+
+def active_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.active_medications(open_tables(spark, data_dir))
+
+
 def approx_total_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_total_patients(open_tables(spark, data_dir))
 
@@ -163,21 +177,30 @@ def decrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encrypt_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Encrypted record text, materialized once so every read sees the same IVs.
-
-    With out_dir the new medical_records snapshot is written and read back;
-    otherwise the result is checkpointed.
-    """
-    t = open_tables(spark, data_dir)
+    """Encrypted record text, written as a new medical_records snapshot and read back, so every read sees the same IVs."""
     key = encryption_key(spark, lasting=out_dir is not None)
-    if out_dir is None:
-        return materialize(records.encrypt_columns(t, key))
-    from clinicflow.sources.sinks import write_snapshot
-    path = f"{out_dir}/medical_records.parquet"
-    write_snapshot(records.encrypt_records_table(t, key), path)
+    path = f"{_folder(spark, 'encrypt_columns', out_dir)}/medical_records.parquet"
+    write_snapshot(records.encrypt_records_table(open_tables(spark, data_dir), key), path)
     return spark.read.parquet(path).select("id", "diagnosis", "notes", "diagnosis_encrypted", "notes_encrypted")
 
 
+def rotate_encryption_key(spark: SparkSession, stored: DataFrame, old_key: str, new_key: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Move the encrypted text of `stored` medical records to a new key.
+
+    Writes the new snapshot and a list of the values that the old key does not open; the old snapshot stays.
+    """
+    out = _folder(spark, "rotate_encryption_key", out_dir)
+    states = [f"{c}_state" for c in records.ENCRYPTED]
+    write_snapshot(records.rotate_key(stored, old_key, new_key), f"{out}/rotated.parquet")
+    rotated = spark.read.parquet(f"{out}/rotated.parquet")
+    write_snapshot(rotated.drop(*states), f"{out}/medical_records.parquet")
+    failed = [F.when(F.col(f"{c}_state") == "failed", F.lit(c)) for c in records.ENCRYPTED]
+    write_snapshot(rotated.select("id", F.explode(F.array_compact(F.array(*failed))).alias("column_name")),
+                   f"{out}/failed_values.parquet")
+    return rotated.select("id", *states, *[f"{c}_encrypted" for c in records.ENCRYPTED])
+
+
 def slot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduling.slot_conflicts(open_tables(spark, data_dir))
 
@@ -207,16 +230,14 @@ def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All constraint violations; with out_dir, each table is written as clean rows and quarantined rows."""
+    """All constraint violations; each table is written as clean rows and quarantined rows."""
     t = open_tables(spark, data_dir)
-    report = quality.data_quality_report(t)
-    if out_dir is not None:
-        from clinicflow.sources.sinks import write_snapshot
-        report = materialize(report)
-        for name in quality.quality_tables():
-            clean, bad = quality.split_offending(t, name, report)
-            write_snapshot(clean, f"{out_dir}/clean/{name}.parquet")
-            write_snapshot(bad, f"{out_dir}/quarantine/{name}.parquet")
+    out = _folder(spark, "data_quality_report", out_dir)
+    report = materialize(quality.data_quality_report(t))
+    for name in quality.quality_tables():
+        clean, bad = quality.split_offending(t, name, report)
+        write_snapshot(clean, f"{out}/clean/{name}.parquet")
+        write_snapshot(bad, f"{out}/quarantine/{name}.parquet")
     return report
 
 
@@ -229,24 +250,21 @@ def visible_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def authorize_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Allowed flag per change request; with out_dir, denied requests are written apart."""
+    """Allowed flag per change request; denied requests are written apart."""
     t = open_tables(spark, data_dir)
     verdict = access.authorize_changes(t)
-    if out_dir is not None:
-        from clinicflow.sources.sinks import write_snapshot
-        denied = t.write_requests.join(verdict.filter(~F.col("allowed")).select("seq"), "seq", "left_semi")
-        write_snapshot(denied, f"{out_dir}/denied_requests.parquet")
+    denied = t.write_requests.join(verdict.filter(~F.col("allowed")).select("seq"), "seq", "left_semi")
+    write_snapshot(denied, f"{_folder(spark, 'authorize_changes', out_dir)}/denied_requests.parquet")
     return verdict
 
 
 def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validation outcome per request; with out_dir, valid requests and the quarantine are written apart."""
+    """Validation outcome per request; valid requests and the quarantine are written apart."""
     t = open_tables(spark, data_dir)
-    if out_dir is not None:
-        from clinicflow.sources.sinks import write_snapshot
-        ok, bad = requests.quarantine(t.write_requests)
-        write_snapshot(ok, f"{out_dir}/accepted_requests.parquet")
-        write_snapshot(bad, f"{out_dir}/quarantined_requests.parquet")
+    out = _folder(spark, "validate_requests", out_dir)
+    ok, bad = requests.quarantine(t.write_requests)
+    write_snapshot(ok, f"{out}/accepted_requests.parquet")
+    write_snapshot(bad, f"{out}/quarantined_requests.parquet")
     return requests.validate_requests(t)
 
 
@@ -327,11 +345,18 @@ def patch_appointments(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return loading.load_tables(spark, data_dir, out_dir)
+    return loading.load_tables(spark, data_dir, _folder(spark, "load_tables", out_dir))
 
 
 def audit_monthly_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return audit.audit_monthly_sink(open_tables(spark, data_dir), out_dir)
+    return audit.audit_monthly_sink(open_tables(spark, data_dir), _folder(spark, "audit_monthly_sink", out_dir))
+
+
+def restore_audited_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audited rows as they stood at the reference moment; entries that name no row are written apart."""
+    restored, nameless = audit.restore_audited_rows(open_tables(spark, data_dir))
+    write_snapshot(nameless, f"{_folder(spark, 'restore_audited_rows', out_dir)}/nameless_entries.parquet")
+    return restored
 
 
 def process_write_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -371,11 +396,8 @@ def write_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Returns a manifest (output, path, rows) counted from what was written.
     """
-    from clinicflow.sources.sinks import export_json
-    from clinicflow.sources.tables import table_path
-    if out_dir is None:
-        out_dir, _ = streams.run_dirs(spark, "write_tables")
     result = _process_log(open_tables(spark, data_dir), encryption_key(spark, lasting=out_dir is not None))
+    out_dir = _folder(spark, "write_tables", out_dir)
     result.write(out_dir)
     export_json(result.report, f"{out_dir}/report.json")
     outputs = {name: table_path(out_dir, name) for name in result.tables}

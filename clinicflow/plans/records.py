@@ -20,6 +20,8 @@ from clinicflow.functions.requests import DELETE_RECORD, UPDATE_RECORD, target_i
 from clinicflow.operators.topk import top_k_per_key
 from clinicflow.sources.tables import ClinicTables
 
+# Text columns of medical records that have an encrypted twin, <column>_encrypted.
+ENCRYPTED = ("diagnosis", "notes")
 
 
 def records_decrypted_view(t: ClinicTables, key: str) -> DataFrame:
@@ -99,29 +101,31 @@ def patient_summary(t: ClinicTables, key: str, as_of: dt.datetime = AS_OF, k: in
         F.coalesce("medical_records", empty_r).alias("medical_records"))
 
 
-def encrypt_columns(t: ClinicTables, key: str) -> DataFrame:
-    """Encrypt clear diagnosis and notes into stored form and blank the clear text.
+def encrypt_records_table(t: ClinicTables, key: str) -> DataFrame:
+    """The whole medical_records table with clear diagnosis and notes moved into the encrypted columns.
 
     Null clear text keeps the stored encrypted value; '' gives null in both.
     The IVs are random: materialize the result once (write it, or checkpoint)
     before using it twice.
     """
     r = t.medical_records
-    enc = {}
-    for c in ("diagnosis", "notes"):
-        clear = F.col(c)
-        enc[c] = F.when(clear.isNull(), F.col(f"{c}_encrypted")).otherwise(encrypt_text(clear, key))
-    blank = F.lit(None).cast("string")
-    return r.select("id", blank.alias("diagnosis"), blank.alias("notes"),
-                    enc["diagnosis"].alias("diagnosis_encrypted"), enc["notes"].alias("notes_encrypted"))
+    new = {c: F.lit(None).cast("string") for c in ENCRYPTED} | {
+        f"{c}_encrypted": F.when(F.col(c).isNull(), F.col(f"{c}_encrypted")).otherwise(encrypt_text(c, key)) for c in ENCRYPTED}
+    return r.select(*[new.get(c, F.col(c)).alias(c) for c in r.columns])
 
 
-def encrypt_records_table(t: ClinicTables, key: str) -> DataFrame:
-    """The whole medical_records table with clear text moved into the encrypted columns."""
-    r = t.medical_records
-    enc = encrypt_columns(t, key)
-    return r.drop("diagnosis", "notes", "diagnosis_encrypted", "notes_encrypted").join(enc, "id").select(
-        *r.columns)
+def rotate_key(stored: DataFrame, old_key: str, new_key: str) -> DataFrame:
+    """The records with their encrypted columns under a new key, and a <column>_state for each.
+
+    The state is 'none' for null, 'rotated', or 'failed' where the old key gives no text; such values stay as they are.
+    The IVs are random: write the result before using it twice.
+    """
+    new = {}
+    for c in ENCRYPTED:
+        value, clear = F.col(f"{c}_encrypted"), decrypt_text(f"{c}_encrypted", old_key)
+        new[f"{c}_state"] = F.when(value.isNull(), "none").when(clear.isNull(), "failed").otherwise("rotated")
+        new[f"{c}_encrypted"] = F.when(clear.isNull(), value).otherwise(encrypt_text(clear, new_key, keep_empty=True))
+    return stored.select("*", *[new.pop(f"{c}_state").alias(f"{c}_state") for c in ENCRYPTED]).withColumns(new)
 
 
 def decrypt_columns(t: ClinicTables, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.config import AS_OF
@@ -266,3 +266,44 @@ def approx_total_patients(t: ClinicTables, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
     return doctors(t).join(est, "doctor_id", "left").select(
         "doctor_id", F.coalesce(F.col("approx_patients"), F.lit(0)).cast("bigint").alias("approx_patients"))
+
+
+def doctor_utilization(t: ClinicTables) -> DataFrame:
+    """Booked over available minutes of each doctor and week (from Monday), from the first booked week to the last.
+
+    Weekly hours count the row with the smallest id of each weekday. The ratio is null without available minutes.
+    """
+    booked = t.appointments.where(_active_status(F.col("status")) & (F.col("duration_minutes") > 0)).groupBy(
+        "doctor_id", F.trunc(F.col("appointment_time").cast("date"), "week").alias("_week")).agg(
+        F.sum("duration_minutes").alias("_booked"))
+    following = F.lead("_week").over(Window.partitionBy("doctor_id").orderBy("_week"))
+    # Each booked week also stands for the idle weeks between it and the next booked one.
+    weeks = booked.withColumn("_last", F.coalesce(F.date_sub(following, 7), "_week")).withColumn(
+        "week_start", F.explode(F.expr("sequence(_week, _last, interval 7 days)")))
+    days = t.doctor_availability.where(F.col("day_of_week").between(0, 6)).groupBy("doctor_id", "day_of_week").agg(
+        F.min_by(F.col("end_time").cast("long") - F.col("start_time"), "id").alias("_seconds"))
+    hours = days.groupBy("doctor_id").agg(F.sum(F.greatest("_seconds", F.lit(0))).alias("_seconds"))
+    available = F.coalesce(F.col("_seconds") / 60, F.lit(0.0))
+    minutes = F.when(F.col("week_start") == F.col("_week"), F.col("_booked")).otherwise(0).cast("bigint")
+    return weeks.join(hours, "doctor_id", "left").select(
+        "doctor_id", "week_start", minutes.alias("booked_minutes"), available.alias("available_minutes"),
+        (minutes / F.nullif(available, F.lit(0.0))).alias("utilization"))
+
+
+def active_medications(t: ClinicTables, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Medicines that each patient takes at `as_of`; `courses` above 1 shows one that is prescribed more than once.
+
+    A course starts with its record and lasts duration_days days; without a duration it has no end.
+    """
+    r = t.medical_records.where((~F.col("is_deleted")) & F.col("patient_id").isNotNull()
+                                & (F.col("created_at") <= ts_lit(as_of)))
+    end = F.timestamp_add("DAY", F.col("duration_days"), F.col("created_at"))
+    courses = t.record_medications.select("record_id", "medication_id", "duration_days").join(
+        r.select(F.col("id").alias("record_id"), "patient_id", "doctor_id", "created_at"), "record_id").withColumn("_end", end)
+    running = courses.where(F.col("_end").isNull() | (F.col("_end") > ts_lit(as_of)))
+    taken = running.groupBy("patient_id", "medication_id").agg(
+        F.count("*").alias("courses"), F.count_distinct("doctor_id").alias("doctors"), F.min("created_at").alias("started_at"),
+        F.when(F.count("_end") == F.count("*"), F.max("_end")).alias("ends_at"))
+    names = t.medications.select(F.col("id").alias("medication_id"), F.col("name").alias("medication"))
+    return taken.join(names, "medication_id", "left").select(
+        "patient_id", "medication_id", "medication", "courses", "doctors", "started_at", "ends_at")

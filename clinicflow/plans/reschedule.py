@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.config import AS_OF
@@ -32,9 +32,11 @@ FOLD_SCHEMA = ("seq long, reason string, appointment_time timestamp_ntz, duratio
                "notes string, status string")
 
 
-def _given(c):
-    """A patch field that counts as given: not absent, null, '' or 0."""
-    return F.when(~c.isin("", "0"), c)
+def _given(name: str) -> Column:
+    """The text of a patch field that counts as given: not absent, null, '' or the number 0."""
+    text = F.col("b").getItem(name)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("body"), f"$.{name}", "variant"))
+    return F.when((text != "") & ((text != "0") | (F.coalesce(kind, F.lit("STRING")) == "STRING")), text)
 
 
 def _fold(as_of: dt.datetime, allow_past: bool):
@@ -123,16 +125,19 @@ def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past:
     allow_past lets appointments end up before as_of (for backfills).
     """
     r = t.write_requests.filter(F.col("route") == PATCH_APPOINTMENT).withColumn("b", body_map())
-    b = F.col("b")
     r = r.select("seq", F.col("actor_id").alias("doctor_id"), target_int().alias("id"),
-                 parse_iso_local(_given(b.getItem("appointment_time"))).alias("new_time"),
-                 _given(b.getItem("duration_minutes")).try_cast("int").alias("new_minutes"),
-                 _given(b.getItem("notes")).alias("new_notes"), _given(b.getItem("status")).alias("new_status"),
-                 probe_minutes(b.getItem("duration_minutes")).alias("probe_minutes"))
+                 _given("appointment_time").alias("_time"), parse_iso_local(_given("appointment_time")).alias("new_time"),
+                 _given("duration_minutes").try_cast("int").alias("new_minutes"),
+                 _given("notes").alias("new_notes"), _given("status").alias("new_status"),
+                 probe_minutes(F.col("b").getItem("duration_minutes")).alias("probe_minutes"))
     a = t.appointments
     owned = a.select("id", "doctor_id", F.lit(True).alias("_own"))
-    r = materialize(r.join(owned, ["id", "doctor_id"], "left"))
-    cand = r.filter(F.col("_own").isNotNull())
+    # Reasons that no other request can change; such requests change nothing either and stay out of the fold.
+    early = (F.when(F.col("_own").isNull(), F.lit("not_found"))
+             .when(F.col("_time").isNotNull() & F.col("new_time").isNull(), F.lit("bad_time"))
+             .when(F.col("new_time").isNotNull() & (F.col("probe_minutes") < 0), F.lit("bad_duration")))
+    r = materialize(r.join(owned, ["id", "doctor_id"], "left").withColumn("_early", early))
+    cand = r.filter(F.col("_early").isNull())
 
     targeted = cand.select("id").distinct()
     static = a.join(targeted, "id", "left_anti")
@@ -154,8 +159,8 @@ def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past:
     folded = reqs.groupBy("_req_comp").cogroup(rows.groupBy("_row_comp")).applyInPandas(
         _fold(as_of, allow_past), FOLD_SCHEMA)
 
-    out = r.select("seq", "id").join(folded.withColumn("_folded", F.lit(True)), "seq", "left")
-    out = out.withColumn("reason", F.when(F.col("_folded").isNull(), F.lit("not_found")).otherwise(F.col("reason")))
+    out = r.select("seq", "id", "_early").join(folded, "seq", "left")
+    out = out.withColumn("reason", F.coalesce("_early", "reason"))
     out = materialize(out.withColumn("accepted", F.col("reason").isNull()))
     report = out.select("seq", "accepted", "reason", "appointment_time", "duration_minutes", "notes", "status")
     last = out.filter("accepted").groupBy("id").agg(F.max_by(

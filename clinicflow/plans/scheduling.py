@@ -1,16 +1,15 @@
 """Slot conflicts, free slots and double bookings for every doctor.
 
-All interval tests are half-open ([start, start + duration)) and keyed by
-(doctor, hour bucket), so a doctor's calendar is split across tasks.
-Appointments with no duration have no end: they block every later probe and
-are counted through per-day running totals instead of being expanded.
+All interval tests are half-open ([start, start + duration)). Conflicts are counted by
+running totals per doctor and day; pairs are found per doctor and hour. Both split
+a doctor's calendar across tasks. Appointments with no duration have no end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.config import AS_OF
@@ -41,50 +40,14 @@ def probe_minutes(raw: Column) -> Column:
     return F.when(m.isNull() | (m == 0), F.lit(DEFAULT_MINUTES)).otherwise(m)
 
 
-def stored_intervals(appointments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Holding appointments split into finite intervals and endless (null duration) ones.
+def stored_intervals(appointments: DataFrame) -> DataFrame:
+    """Holding appointments as intervals; one without a duration has no end (null).
 
     Zero or negative durations overlap nothing and are left out.
     """
-    a = appointments.filter(holding())
-    finite = a.filter(F.col("duration_minutes") > 0).select(
-        "doctor_id", F.col("id").alias("_sid"), F.col("appointment_time").alias("_ss"),
-        add_minutes("appointment_time", F.col("duration_minutes")).alias("_se"))
-    endless = a.filter(F.col("duration_minutes").isNull()).select(
-        "doctor_id", F.col("id").alias("_sid"), F.col("appointment_time").alias("_ss"))
-    return finite, endless
-
-
-def count_endless_blocking(probes: DataFrame, endless: DataFrame, key: str, p_end: str,
-                           exclude: str | None) -> DataFrame:
-    """For each probe, how many endless appointments of its doctor start before the probe ends.
-
-    Counts per (doctor, day) become running totals per doctor (one row per
-    doctor and day, so bounded by the calendar, not by the data); a probe reads
-    the total through the day before its end day and adds the starts on that
-    day itself.
-    """
-    e = endless.withColumn("_eday", F.col("_ss").cast("date"))
-    p = probes.select(key, "doctor_id", p_end, *( [exclude] if exclude else [])).withColumn(
-        "_pday", F.col(p_end).cast("date"))
-    horizon = p.agg(F.max("_pday")).scalar()
-    daily = e.groupBy("doctor_id", "_eday").agg(F.count("*").alias("_n"))
-    w = Window.partitionBy("doctor_id").orderBy("_eday")
-    cum = daily.select("doctor_id", "_eday", F.sum("_n").over(w).alias("_cum"),
-                       F.lead("_eday").over(w).alias("_next"))
-    dense = cum.select("doctor_id", "_cum", F.explode(F.sequence(
-        F.date_add("_eday", 1), F.greatest(F.coalesce("_next", horizon), F.date_add("_eday", 1)))).alias("_pday"))
-    before = p.join(dense, ["doctor_id", "_pday"], "left").select(key, F.coalesce("_cum", F.lit(0)).alias("_b"))
-    same = (p.join(e.withColumnRenamed("_eday", "_pday"), ["doctor_id", "_pday"])
-            .filter(F.col("_ss") < F.col(p_end)).groupBy(key).agg(F.count("*").alias("_d")))
-    out = before.join(same, key, "left")
-    total = F.col("_b") + F.coalesce("_d", F.lit(0))
-    if exclude:
-        ex = (p.join(e.select("doctor_id", F.col("_sid").alias(exclude), "_ss"), ["doctor_id", exclude])
-              .filter(F.col("_ss") < F.col(p_end)).select(key, F.lit(1).alias("_x")))
-        out = out.join(ex, key, "left")
-        total = total - F.coalesce("_x", F.lit(0))
-    return out.select(key, total.cast("bigint").alias("endless_conflicts"))
+    a = appointments.filter(holding() & (F.col("duration_minutes").isNull() | (F.col("duration_minutes") > 0)))
+    return a.select("doctor_id", F.col("id").alias("_sid"), F.col("appointment_time").alias("_ss"),
+                    add_minutes("appointment_time", F.col("duration_minutes")).alias("_se"))
 
 
 def slot_probes(t: ClinicTables) -> DataFrame:
@@ -103,21 +66,19 @@ def conflict_counts(probes: DataFrame, appointments: DataFrame, key: str = "seq"
                     exclude: str | None = "exclude_id") -> DataFrame:
     """Probes with the number of holding appointments of their doctor that they overlap.
 
-    Probes feed several joins, so they are checkpointed once instead of being
-    recomputed for each.
+    `exclude` names the probes' column with the id of an appointment that does not count. Probes feed
+    several joins, so they are checkpointed once instead of being recomputed for each.
     """
     probes = materialize(probes)
-    finite, endless = stored_intervals(appointments)
-    extra = ~F.col("_sid").eqNullSafe(F.col(exclude)) if exclude else None
-    cols = [key, "doctor_id", "probe_start", "probe_end"] + ([exclude] if exclude else [])
-    fin = count_overlaps(probes.select(*cols), finite, "doctor_id", key, "probe_start", "probe_end",
-                         "_ss", "_se", extra=extra, count_col="finite_conflicts",
-                         keep=[exclude] if exclude else [])
-    end = count_endless_blocking(probes, endless, key, "probe_end", exclude)
-    return (probes.join(fin.select(key, "finite_conflicts"), key, "left").join(end, key, "left")
-            .withColumn("conflicts", (F.col("finite_conflicts") + F.coalesce("endless_conflicts", F.lit(0)))
-                        .cast("bigint"))
-            .drop("finite_conflicts", "endless_conflicts"))
+    stored = stored_intervals(appointments)
+    out = probes.join(count_overlaps(probes, stored, "doctor_id", key, "probe_start", "probe_end", "_ss", "_se"), key, "left")
+    conflicts = F.coalesce("overlaps", F.lit(0))
+    if exclude:
+        own = probes.join(stored.withColumnRenamed("_sid", exclude), ["doctor_id", exclude]).where(
+            (F.col("_ss") < F.col("probe_end")) & (F.col("_se").isNull() | (F.col("_se") > F.col("probe_start"))))
+        out = out.join(own.select(key, F.lit(1).alias("_own")), key, "left")
+        conflicts = conflicts - F.coalesce("_own", F.lit(0))
+    return out.select(*probes.columns, conflicts.cast("bigint").alias("conflicts"))
 
 
 def slot_conflicts(t: ClinicTables) -> DataFrame:
@@ -129,7 +90,7 @@ def slot_conflicts(t: ClinicTables) -> DataFrame:
 
 def double_bookings(t: ClinicTables) -> DataFrame:
     """Every pair of one doctor's holding appointments whose intervals overlap."""
-    finite, _ = stored_intervals(t.appointments)
+    finite = stored_intervals(t.appointments).where("_se is not null")
     left = finite.select("doctor_id", F.col("_sid").alias("first_id"), F.col("_ss").alias("_s1"),
                          F.col("_se").alias("_e1"))
     right = finite.select("doctor_id", F.col("_sid").alias("second_id"), F.col("_ss").alias("_s2"),

@@ -190,8 +190,7 @@ def model_patches(data_dir: str) -> dict[int, tuple]:
         by_doctor.setdefault(s["doctor"], []).append(i)
 
     def given(v):
-        t = _text(v)
-        return None if t is None or t in ("", "0") else t
+        return None if v is None or v == "" or (v == 0 and not isinstance(v, str)) else _text(v)
 
     def blocks(o, s, e):
         if o["status"] is None or o["status"] == "cancelled":
@@ -211,8 +210,12 @@ def model_patches(data_dir: str) -> dict[int, tuple]:
         new_t = _ts(given(b.get("appointment_time")))
         new_d = _as_int(given(b.get("duration_minutes")))
         reason = None
-        if new_t is not None:
-            probe = _as_int(b.get("duration_minutes")) or 30
+        probe = _as_int(b.get("duration_minutes")) or 30
+        if given(b.get("appointment_time")) is not None and new_t is None:
+            reason = "bad_time"
+        elif new_t is not None and probe < 0:
+            reason = "bad_duration"
+        elif new_t is not None:
             end = new_t + dt.timedelta(minutes=probe)
             if any(j != tid and blocks(state[j], new_t, end) for j in by_doctor[cur["doctor"]]):
                 reason = "slot_taken"
