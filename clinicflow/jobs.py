@@ -18,6 +18,7 @@ from clinicflow.plans import (access, audit, bookings, changes, directory, feeds
                               registration, reports, requests, reschedule, scheduling)
 from clinicflow.plans.apply_log import process_write_requests as _process_log
 from clinicflow.sources import loading
+from clinicflow.sources.schemas import SCHEMAS
 from clinicflow.sources.sinks import export_json, write_snapshot
 from clinicflow.sources.tables import open_tables, table_path
 from clinicflow.streaming import jobs as streams
@@ -361,8 +362,16 @@ def restore_audited_rows(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def process_write_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     result = _process_log(open_tables(spark, data_dir), encryption_key(spark, lasting=out_dir is not None))
-    if out_dir is not None:
-        result.write(out_dir)
+    result.write(_folder(spark, "process_write_requests", out_dir))
+    return result.report.select("seq", "route", "accepted", "reason")
+
+
+def request_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What became of every request of the front desk's log, with the audit entry of each change."""
+    desk = spark.read.schema(SCHEMAS["write_requests"]).parquet(table_path(data_dir, "desk_requests"))
+    result = _process_log(open_tables(spark, data_dir).with_tables({"write_requests": desk}),
+                          encryption_key(spark, lasting=out_dir is not None))
+    result.write(_folder(spark, "request_outcomes", out_dir))
     return result.report
 
 
@@ -386,8 +395,12 @@ def apply_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_apply_requests_stream(spark, data_dir)
 
 
+def patch_appointments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.run_patch_stream(spark, data_dir)
+
+
 def audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit rows for every row the write-request log changes in users, records and settings."""
+    """One audit row for every change that the write-request log makes to users, records and settings."""
     return _process_log(open_tables(spark, data_dir), encryption_key(spark)).audit
 
 

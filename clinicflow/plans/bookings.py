@@ -1,124 +1,43 @@
-"""Booking requests applied in seq order, and the notifications of accepted bookings.
-
-Checks in precedence order: missing_field, bad_actor, bad_duration,
-patient_not_found, slot_taken, past, same_person. Everything but the in-batch
-part of slot_taken is a per-request test or a join against stored rows. The
-in-batch part is an ordered fold, run per cluster of mutually overlapping
-requests of one doctor (see `operators.fold`).
-"""
+"""Booking requests applied in seq order, and the notifications of accepted bookings."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.config import AS_OF
-from clinicflow.functions.dates import add_minutes, parse_iso_local, ts_lit
-from clinicflow.functions.flags import live
-from clinicflow.functions.requests import BOOK, body_map, field
-from clinicflow.operators.fold import interval_clusters
+from clinicflow.functions.requests import BOOK, body_map
 from clinicflow.operators.materialize import materialize
+from clinicflow.operators.versions import accepted_only
+from clinicflow.plans.calendar import judge_calendar
 from clinicflow.plans.changes import ChangeResult, append_notifications, booking_notifications
-from clinicflow.plans.requests import next_ids
-from clinicflow.plans.scheduling import conflict_counts, probe_minutes
+from clinicflow.plans.visits import changed_appointments, visit_requests
 from clinicflow.sources.tables import ClinicTables
 
-FOLD_SCHEMA = "seq long, reason string"
-
-
-def _fold_cluster(as_of: dt.datetime, allow_past: bool):
-    cutoff = pd.Timestamp.min if allow_past else pd.Timestamp(as_of)
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        held: list[tuple[pd.Timestamp, pd.Timestamp]] = []
-        reasons = []
-        for s, e, stored_end, patient, doctor in zip(pdf["probe_start"], pdf["probe_end"], pdf["stored_end"],
-                                                     pdf["patient_id"], pdf["doctor_id"]):
-            if any(hs < e and s < he for hs, he in held):
-                reasons.append("slot_taken")
-            elif s < cutoff:
-                reasons.append("past")
-            elif patient == doctor:
-                reasons.append("same_person")
-            else:
-                reasons.append(None)
-                if stored_end > s:
-                    held.append((s, stored_end))
-        return pd.DataFrame({"seq": pdf["seq"].astype("int64"), "reason": reasons})
 
-    return fold
-
-
-def booking_outcomes(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> DataFrame:
-    """Every booking request with its fields, its reason (null when accepted) and the new appointment id.
+def book_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> ChangeResult:
+    """Apply booking requests in seq order and insert accepted ones as scheduled appointments.
 
     allow_past accepts bookings before as_of (for backfills).
     """
-    r = t.write_requests.filter(F.col("route") == BOOK).withColumn("b", body_map())
-    b = F.col("b")
-    r = r.select(
-        "seq", F.col("actor_id").alias("doctor_id"), field(b, "patient_id").alias("patient_id"),
-        parse_iso_local(field(b, "appointment_time")).alias("probe_start"),
-        b.getItem("duration_minutes").try_cast("int").alias("given_minutes"),
-        b.getItem("notes").alias("notes"))
-    users = t.users.select("id", "role", "is_deleted")
-    r = (r.join(users.select(F.col("id").alias("doctor_id"), F.lit(True).alias("_actor")), "doctor_id", "left")
-         .join(users.filter((F.col("role") == "patient") & live()).select(
-             F.col("id").alias("patient_id"), F.lit(True).alias("_patient")), "patient_id", "left"))
-    r = r.withColumn("probe_minutes", probe_minutes(F.col("given_minutes"))).withColumn(
-        "probe_end", add_minutes("probe_start", F.col("probe_minutes")))
-    static = (F.when(F.col("patient_id").isNull() | F.col("probe_start").isNull(), F.lit("missing_field"))
-              .when(F.col("_actor").isNull(), F.lit("bad_actor"))
-              .when(F.col("given_minutes") < 0, F.lit("bad_duration"))
-              .when(F.col("_patient").isNull(), F.lit("patient_not_found")))
-    r = materialize(r.withColumn("_static", static))
-
-    probes = r.filter(F.col("_static").isNull()).select("seq", "doctor_id", "probe_start", "probe_end")
-    clash = conflict_counts(probes, t.appointments, exclude=None).select(
-        "seq", (F.col("conflicts") > 0).alias("_stored_clash"))
-    r = r.join(clash, "seq", "left")
-
-    stored_minutes = F.coalesce(F.col("given_minutes"), F.lit(30))
-    cand = materialize(r.filter(F.col("_static").isNull() & ~F.col("_stored_clash")).select(
-        "seq", "doctor_id", "patient_id", "probe_start", "probe_end",
-        add_minutes("probe_start", stored_minutes).alias("stored_end")))
-    clustered = interval_clusters(cand, "doctor_id", "probe_start", "probe_end", "seq")
-    folded = clustered.groupBy("doctor_id", "_cluster").applyInPandas(_fold_cluster(as_of, allow_past), FOLD_SCHEMA)
-
-    out = r.join(folded.withColumnRenamed("reason", "_fold"), "seq", "left")
-    reason = F.coalesce(F.col("_static"), F.when(F.col("_stored_clash"), F.lit("slot_taken")), F.col("_fold"))
-    new_id = next_ids(t.raw("appointments").select("id"), F.col("seq"))
-    return out.select("seq", "doctor_id", "patient_id", F.col("probe_start").alias("appointment_time"),
-                      "given_minutes", "notes", reason.alias("reason"),
-                      F.when(reason.isNull(), new_id).alias("appointment_id"))
-
-
-def book_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> ChangeResult:
-    """Apply booking requests in seq order and insert accepted ones as scheduled appointments."""
-    o = materialize(booking_outcomes(t, as_of, allow_past))
-    report = o.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "appointment_id")
-    now = ts_lit(as_of)
-    new_rows = o.filter(F.col("reason").isNull()).select(
-        F.col("appointment_id").alias("id"), "patient_id", "doctor_id", "appointment_time",
-        F.coalesce(F.col("given_minutes"), F.lit(30)).cast("int").alias("duration_minutes"),
-        F.lit("scheduled").alias("status"), "notes", now.alias("created_at"), now.alias("updated_at"))
-    table = t.appointments.unionByName(new_rows)
-    rejected = t.write_requests.join(o.filter(F.col("reason").isNotNull()).select("seq", "reason"), "seq")
-    return ChangeResult(report, {"appointments": table}, rejected, "book_appointments")
+    requests = t.write_requests.where(F.col("route") == BOOK).withColumn("b", body_map())
+    visits = materialize(visit_requests(t, requests))
+    judged = judge_calendar(visits.where("reason is null"), t.appointments, as_of, allow_past)
+    outcome = materialize(visits.where("reason is not null").select("seq", "reason").unionByName(judged))
+    new = materialize(changed_appointments(t, accepted_only(visits, outcome), as_of))
+    report = outcome.join(new.select("seq", F.col("id").alias("appointment_id")), "seq", "left").select(
+        "seq", F.col("reason").isNull().alias("accepted"), "reason", "appointment_id")
+    table = t.appointments.unionByName(new.drop("seq"))
+    rejected = t.write_requests.join(outcome.where("reason is not null"), "seq")
+    return ChangeResult(report, {"appointments": table}, rejected, "book_appointments", new)
 
 
 def book_and_notify(t: ClinicTables, as_of: dt.datetime = AS_OF) -> ChangeResult:
     """The booking job: accepted bookings stored, and two notifications appended per booking."""
     booked = book_appointments(t, as_of)
-    o = booked.report.filter("accepted").select("seq", "appointment_id")
-    new_rows = booked.tables["appointments"].join(o.withColumnRenamed("appointment_id", "id"), "id")
-    msgs = booking_notifications(t, new_rows.drop("seq")).join(
-        o.withColumnRenamed("appointment_id", "_aid"), F.col("appointment_id") == F.col("_aid"))
-    report = msgs.select("seq", "recipient", "user_id", "message", "is_read")
-    notif = append_notifications(t, as_of, new_rows.drop("seq"))
-    tables = {"appointments": booked.tables["appointments"], "notifications": notif.tables["notifications"]}
+    new = booked.changed
+    messages = booking_notifications(t, new).join(new.select("seq", F.col("id").alias("appointment_id")), "appointment_id")
+    report = messages.select("seq", "recipient", "user_id", "message", "is_read")
+    tables = {**booked.tables, "notifications": append_notifications(t, as_of, new).tables["notifications"]}
     return ChangeResult(report, tables, booked.rejected, "book_and_notify")

@@ -37,6 +37,7 @@ class ChangeResult:
     tables: dict[str, DataFrame] = dc_field(default_factory=dict)
     rejected: DataFrame | None = None
     name: str = "change"
+    changed: DataFrame | None = None  # changed rows with the seq of their request, where another job needs them
 
     def write(self, out_dir: str) -> None:
         """Write the new snapshots and the rejected requests under out_dir."""

@@ -1,122 +1,21 @@
-"""Owner-only appointment patches applied in seq order, re-checking the slot on a move.
-
-A move is checked against the doctor's other current appointments. Appointments
-that no request in the batch targets never change, so that part is a
-bucketed interval join against the stored table. Only the targeted
-appointments change during the batch, and a request can only be affected by
-targeted appointments whose possible intervals overlap its proposed one. Each
-targeted appointment gets one hull over every interval it may hold or propose;
-hulls are clustered by overlap per doctor (windows per day, see
-`operators.fold`), and each cluster's requests and rows are folded in seq order.
-"""
+"""Owner-only appointment patches applied in seq order, re-checking the slot on a move."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.config import AS_OF
-from clinicflow.functions.dates import add_minutes, parse_iso_local, ts_lit
-from clinicflow.functions.requests import PATCH_APPOINTMENT, body_map, target_int
-from clinicflow.operators.fold import interval_clusters
+from clinicflow.functions.requests import PATCH_APPOINTMENT, body_map
 from clinicflow.operators.materialize import materialize
+from clinicflow.operators.versions import accepted_only, snapshot
+from clinicflow.plans.calendar import judge_calendar
 from clinicflow.plans.changes import ChangeResult
-from clinicflow.plans.reports import STATUSES
-from clinicflow.plans.scheduling import conflict_counts, probe_minutes
+from clinicflow.plans.visits import changed_appointments, visit_requests
 from clinicflow.sources.tables import ClinicTables
 
-FOLD_SCHEMA = ("seq long, reason string, appointment_time timestamp_ntz, duration_minutes int, "
-               "notes string, status string")
-
-
-def _given(name: str) -> Column:
-    """The text of a patch field that counts as given: not absent, null, '' or the number 0."""
-    text = F.col("b").getItem(name)
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("body"), f"$.{name}", "variant"))
-    return F.when((text != "") & ((text != "0") | (F.coalesce(kind, F.lit("STRING")) == "STRING")), text)
-
-
-def _fold(as_of: dt.datetime, allow_past: bool):
-    cutoff = pd.Timestamp.min if allow_past else pd.Timestamp(as_of)
-
-    def blocks(t, d, status, s, e) -> bool:
-        if status is None or status == "cancelled" or pd.isna(t):
-            return False
-        if pd.isna(d):
-            return t < e
-        if d <= 0:
-            return False
-        return t < e and s < t + pd.Timedelta(minutes=int(d))
-
-    def fold(keys, reqs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        state = {int(i): dict(t=t, d=d, status=st, notes=n) for i, t, d, st, n in
-                 zip(rows["id"], rows["appointment_time"], rows["duration_minutes"], rows["status"], rows["notes"])}
-        out = []
-        for r in reqs.sort_values("seq").itertuples():
-            cur = state[int(r.id)]
-            reason = None
-            new_t = cur["t"] if pd.isna(r.new_time) else r.new_time
-            if not pd.isna(r.new_time):
-                probe_end = r.new_time + pd.Timedelta(minutes=int(r.probe_minutes))
-                if r.static_taken or any(
-                        j != int(r.id) and blocks(o["t"], o["d"], o["status"], r.new_time, probe_end)
-                        for j, o in state.items()):
-                    reason = "slot_taken"
-            status = cur["status"] if r.new_status is None else r.new_status
-            if reason is None and status not in STATUSES:
-                reason = "bad_status"
-            if reason is None and new_t < cutoff:
-                reason = "past"
-            if reason is None:
-                cur.update(t=new_t, status=status,
-                           d=cur["d"] if pd.isna(r.new_minutes) else int(r.new_minutes),
-                           notes=cur["notes"] if r.new_notes is None else r.new_notes)
-                out.append((r.seq, None, cur["t"], cur["d"], cur["notes"], cur["status"]))
-            else:
-                out.append((r.seq, reason, None, None, None, None))
-        df = pd.DataFrame(out, columns=["seq", "reason", "appointment_time", "duration_minutes", "notes", "status"])
-        df["duration_minutes"] = df["duration_minutes"].astype("Int32")
-        df["appointment_time"] = pd.to_datetime(df["appointment_time"])
-        return df
-
-    return fold
-
-
-# End used for an interval that has no end (an appointment without a duration).
-OPEN_END = dt.datetime(9999, 12, 31)
-
-
-def patch_groups(reqs: DataFrame, rows: DataFrame) -> DataFrame:
-    """(id, label): targeted appointments grouped so that no request can affect another group.
-
-    Each targeted appointment gets one hull interval covering every interval it
-    may hold during the batch (each stored or requested time with its longest
-    possible duration, open-ended when it may have none) and every interval its
-    requests propose. Hulls are clustered by overlap per doctor; appointments
-    whose hulls never overlap cannot affect each other.
-    """
-    longest = (rows.select("id", F.col("duration_minutes").alias("d"), F.col("duration_minutes").isNull().alias("_open"))
-               .unionByName(reqs.filter(F.col("new_minutes").isNotNull()).select(
-                   "id", F.col("new_minutes").alias("d"), F.lit(False).alias("_open")))
-               .groupBy("id").agg(F.max("d").alias("_maxd"), F.max(F.col("_open").cast("int")).alias("_open")))
-    times = (rows.select("doctor_id", "id", F.col("appointment_time").alias("s"))
-             .unionByName(reqs.filter(F.col("new_time").isNotNull()).select(
-                 "doctor_id", "id", F.col("new_time").alias("s"))))
-    cover_end = F.when(F.col("_open") == 1, ts_lit(OPEN_END)).otherwise(
-        add_minutes("s", F.greatest(F.col("_maxd"), F.lit(0))))
-    covers = times.join(longest, "id").select("doctor_id", "id", "s", cover_end.alias("e"))
-    probes = reqs.filter(F.col("new_time").isNotNull()).select(
-        "doctor_id", "id", F.col("new_time").alias("s"), add_minutes("new_time", F.col("probe_minutes")).alias("e"))
-    hulls = covers.unionByName(probes).groupBy("doctor_id", "id").agg(
-        F.min("s").alias("s"), F.greatest(F.max("e"), F.max("s")).alias("e"))
-    hulls = hulls.withColumn("e", F.when(F.col("e") > F.col("s"), F.col("e")).otherwise(
-        F.timestamp_add("MICROSECOND", F.lit(1), F.col("s"))))
-    clustered = interval_clusters(hulls, "doctor_id", "s", "e", "id", cut_lineage=False)
-    return clustered.select("id", F.concat_ws("|", "doctor_id", F.col("_cluster.s").cast("string"),
-                                              F.col("_cluster.k").cast("string")).alias("label"))
+PATCHED = ("appointment_time", "duration_minutes", "notes", "status")
 
 
 def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: bool = False) -> ChangeResult:
@@ -124,52 +23,12 @@ def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past:
 
     allow_past lets appointments end up before as_of (for backfills).
     """
-    r = t.write_requests.filter(F.col("route") == PATCH_APPOINTMENT).withColumn("b", body_map())
-    r = r.select("seq", F.col("actor_id").alias("doctor_id"), target_int().alias("id"),
-                 _given("appointment_time").alias("_time"), parse_iso_local(_given("appointment_time")).alias("new_time"),
-                 _given("duration_minutes").try_cast("int").alias("new_minutes"),
-                 _given("notes").alias("new_notes"), _given("status").alias("new_status"),
-                 probe_minutes(F.col("b").getItem("duration_minutes")).alias("probe_minutes"))
-    a = t.appointments
-    owned = a.select("id", "doctor_id", F.lit(True).alias("_own"))
-    # Reasons that no other request can change; such requests change nothing either and stay out of the fold.
-    early = (F.when(F.col("_own").isNull(), F.lit("not_found"))
-             .when(F.col("_time").isNotNull() & F.col("new_time").isNull(), F.lit("bad_time"))
-             .when(F.col("new_time").isNotNull() & (F.col("probe_minutes") < 0), F.lit("bad_duration")))
-    r = materialize(r.join(owned, ["id", "doctor_id"], "left").withColumn("_early", early))
-    cand = r.filter(F.col("_early").isNull())
-
-    targeted = cand.select("id").distinct()
-    static = a.join(targeted, "id", "left_anti")
-    moves = cand.filter(F.col("new_time").isNotNull()).select(
-        "seq", "doctor_id", F.col("new_time").alias("probe_start"),
-        add_minutes("new_time", F.col("probe_minutes")).alias("probe_end"))
-    clash = conflict_counts(moves, static, exclude=None).select(
-        "seq", (F.col("conflicts") > 0).alias("static_taken"))
-    reqs = cand.join(clash, "seq", "left").fillna(False, ["static_taken"]).select(
-        "seq", "doctor_id", "id", "new_time", "new_minutes", "new_notes", "new_status", "probe_minutes",
-        "static_taken")
-    rows = a.join(targeted, "id", "left_semi").select("doctor_id", "id", "appointment_time", "duration_minutes",
-                                                       "status", "notes")
-    # Both feed the grouping and the fold: compute each once.
-    reqs, rows = materialize(reqs), materialize(rows)
-    comp = patch_groups(reqs, rows)
-    reqs = reqs.join(comp.select("id", F.col("label").alias("_req_comp")), "id")
-    rows = rows.join(comp.select("id", F.col("label").alias("_row_comp")), "id")
-    folded = reqs.groupBy("_req_comp").cogroup(rows.groupBy("_row_comp")).applyInPandas(
-        _fold(as_of, allow_past), FOLD_SCHEMA)
-
-    out = r.select("seq", "id", "_early").join(folded, "seq", "left")
-    out = out.withColumn("reason", F.coalesce("_early", "reason"))
-    out = materialize(out.withColumn("accepted", F.col("reason").isNull()))
-    report = out.select("seq", "accepted", "reason", "appointment_time", "duration_minutes", "notes", "status")
-    last = out.filter("accepted").groupBy("id").agg(F.max_by(
-        F.struct("appointment_time", "duration_minutes", "notes", "status"), F.col("seq")).alias("_v"))
-    j = a.join(last, "id", "left")
-    hit = F.col("_v").isNotNull()
-    table = j.select(*[F.when(hit, F.col(f"_v.{c}")).otherwise(F.col(c)).alias(c)
-                       if c in ("appointment_time", "duration_minutes", "notes", "status") else
-                       (F.when(hit, ts_lit(as_of)).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c))
-                       for c in a.columns])
-    rejected = t.write_requests.join(out.filter(~F.col("accepted")).select("seq", "reason"), "seq")
-    return ChangeResult(report, {"appointments": table}, rejected, "patch_appointments")
+    patches = t.write_requests.where(F.col("route") == PATCH_APPOINTMENT).withColumn("b", body_map())
+    visits = materialize(visit_requests(t, patches))
+    judged = judge_calendar(visits.where("reason is null"), t.appointments, as_of, allow_past)
+    outcome = materialize(visits.where("reason is not null").select("seq", "reason").unionByName(judged))
+    changed = materialize(changed_appointments(t, accepted_only(visits, outcome), as_of))
+    report = outcome.join(changed, "seq", "left").select("seq", F.col("reason").isNull().alias("accepted"), "reason", *PATCHED)
+    rejected = t.write_requests.join(outcome.where("reason is not null"), "seq")
+    table = snapshot(t.appointments, changed, "id")
+    return ChangeResult(report, {"appointments": table}, rejected, "patch_appointments", changed)

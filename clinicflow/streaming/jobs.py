@@ -23,6 +23,7 @@ from clinicflow.plans.audit import monthly_audit
 from clinicflow.plans.changes import booking_notifications
 from clinicflow.plans.requests import validation_reason
 from clinicflow.sources.schemas import SCHEMAS
+from clinicflow.sources.sinks import write_snapshot
 from clinicflow.streaming.common import run_dirs, source_path, stream_table
 
 
@@ -149,10 +150,8 @@ def start_apply_requests_stream(spark: SparkSession, data_dir: str, source: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Apply the write-request log micro-batch by micro-batch to the clinic tables.
 
-    Batch k reads the snapshots written by batch k-1 (or the stored tables for
-    the first batch), applies its requests in seq order, and writes version k;
-    a `_latest` marker table names the newest complete version. A batch
-    replayed after a restart rewrites its own version folder.
+    Each batch reads every table in its newest version, applies its requests in seq order, and
+    writes new versions of the tables that they change.
     """
     from clinicflow.streaming.log import apply_batch
     r = stream_table(spark, source, "write_requests", files_per_batch)
@@ -170,3 +169,30 @@ def run_apply_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                     encryption_key(spark))
     q.awaitTermination()
     return latest_report(spark, sink)
+
+
+# ---------------------------------------------------------------- appointment patches
+
+def start_patch_stream(spark: SparkSession, data_dir: str, source: str, out_dir: str, checkpoint: str,
+                       as_of: dt.datetime = AS_OF, files_per_batch: int | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Apply appointment patches as they arrive, each on the calendar that all earlier ones left.
+
+    `source` holds requests in files that arrive in seq order. Where they are cut into
+    micro-batches changes no outcome.
+    """
+    from clinicflow.streaming.log import patch_batch
+    r = stream_table(spark, source, "write_requests", files_per_batch)
+    w = r.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: patch_batch(spark, data_dir, out_dir, batch, batch_id, as_of))
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
+
+
+def run_patch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all patches of the desk log; writes the new calendar and returns one row per patch."""
+    from clinicflow.streaming.log import latest_report, patched_calendar
+    sink, ckpt = run_dirs(spark, "patch")
+    start_patch_stream(spark, data_dir, source_path(data_dir, "desk_requests"), sink, ckpt).awaitTermination()
+    write_snapshot(patched_calendar(spark, data_dir, sink), f"{sink}/appointments.parquet")
+    return latest_report(spark, sink)

@@ -1,4 +1,8 @@
-"""Micro-batch application of the write-request log to versioned snapshots."""
+"""Micro-batch application of request logs, each batch on the tables that earlier batches left.
+
+Batch k writes what it changed under `v<k>` and then adds its line to the list of finished
+versions. A batch that is repeated after a restart ignores its own earlier output and replaces it.
+"""
 
 from __future__ import annotations
 
@@ -8,42 +12,68 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.operators.versions import snapshot
 from clinicflow.plans.apply_log import process_write_requests
-from clinicflow.sources.schemas import TABLES
+from clinicflow.plans.reschedule import patch_appointments
 from clinicflow.sources.sinks import write_snapshot
 from clinicflow.sources.tables import ClinicTables, table_path
 
 
-def _latest_version(spark: SparkSession, out_dir: str) -> int | None:
+def _finished(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """(version, output) for everything that finished batches wrote; None before the first."""
     try:
-        row = spark.read.parquet(f"{out_dir}/_latest").agg(F.max("version")).first()
-    except AnalysisException as e:  # no version written yet; any other fault must stop the stream
+        return spark.read.parquet(f"{out_dir}/_finished")
+    except AnalysisException as e:  # any other fault must stop the stream
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return None if row is None else row[0]
+
+
+def _finish(spark: SparkSession, out_dir: str, batch_id: int, outputs: list[str]) -> None:
+    spark.createDataFrame([(batch_id, x) for x in outputs], "version long, output string").coalesce(1).write.mode(
+        "append").parquet(f"{out_dir}/_finished")
+
+
+def tables_before(spark: SparkSession, data_dir: str, out_dir: str, batch_id: int) -> ClinicTables:
+    """The stored tables, each in the newest version that a batch before `batch_id` wrote."""
+    done = _finished(spark, out_dir)
+    newest = [] if done is None else done.where(F.col("version") < batch_id).groupBy("output").agg(
+        F.max("version").alias("version")).collect()  # one row per table
+    return ClinicTables(spark, data_dir).with_tables({
+        x["output"]: spark.read.parquet(table_path(f"{out_dir}/v{x['version']}", x["output"])) for x in newest})
 
 
 def apply_batch(spark: SparkSession, data_dir: str, out_dir: str, batch: DataFrame, batch_id: int,
                 key: str, as_of: dt.datetime) -> None:
-    """Apply one micro-batch of requests on top of the newest complete version."""
-    prev = _latest_version(spark, out_dir)
-    if prev is not None and prev >= batch_id:
-        prev = batch_id - 1 if batch_id > 0 else None
-    base = ClinicTables(spark, data_dir)
-    if prev is not None:
-        base = base.with_tables({n: spark.read.parquet(table_path(f"{out_dir}/v{prev}", n))
-                                 for n in TABLES if n != "write_requests"})
-    t = base.with_tables({"write_requests": batch})
+    """Apply one micro-batch of requests; only tables that it changes are written."""
+    t = tables_before(spark, data_dir, out_dir, batch_id).with_tables({"write_requests": batch})
     res = process_write_requests(t, key, as_of)
     version = f"{out_dir}/v{batch_id}"
     res.write(version)
-    for n in TABLES:
-        if n not in res.tables and n != "write_requests":
-            write_snapshot(t.table(n), table_path(version, n))
     write_snapshot(res.report, f"{version}/report")
-    spark.range(1).select(F.lit(batch_id).cast("long").alias("version")).write.mode("append").parquet(
-        f"{out_dir}/_latest")
+    write_snapshot(res.audit, table_path(version, "audit_logs_all"))
+    _finish(spark, out_dir, batch_id, list(res.tables))
+
+
+def patch_batch(spark: SparkSession, data_dir: str, out_dir: str, batch: DataFrame, batch_id: int,
+                as_of: dt.datetime) -> None:
+    """Apply one micro-batch of appointment patches; only the rows that it changes are written."""
+    t = ClinicTables(spark, data_dir)
+    t = t.with_tables({"write_requests": batch, "appointments": patched_calendar(spark, data_dir, out_dir, batch_id)})
+    res = patch_appointments(t, as_of)
+    version = f"{out_dir}/v{batch_id}"
+    write_snapshot(res.changed, f"{version}/changed")
+    write_snapshot(res.rejected, f"{version}/rejected")
+    write_snapshot(res.report, f"{version}/report")
+    _finish(spark, out_dir, batch_id, ["changed"])
+
+
+def patched_calendar(spark: SparkSession, data_dir: str, out_dir: str, before: int | None = None) -> DataFrame:
+    """All appointments as the patches of finished batches (those before `before`, if given) left them."""
+    stored, done = ClinicTables(spark, data_dir).appointments, _finished(spark, out_dir)
+    versions = [] if done is None else [x["version"] for x in done.select("version").distinct().collect()]
+    paths = [f"{out_dir}/v{v}/changed" for v in versions if before is None or v < before]
+    return snapshot(stored, spark.read.parquet(*paths), "id") if paths else stored
 
 
 def latest_report(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -232,3 +232,161 @@ def model_patches(data_dir: str) -> dict[int, tuple]:
         else:
             out[r.seq] = (reason, None, None, None, None)
     return out
+
+
+def _malformed(r, b) -> str | None:
+    """The reason that makes a request malformed whatever the tables hold."""
+    if b is None:
+        return "bad_body"
+    if r.route != "POST /auth/register" and not re.fullmatch(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r.actor_id or ""):
+        return "no_actor"
+    numbered = re.search(r"/(appointments|records|notifications)/:id", r.route) and r.route != "PUT /appointments/:id"
+    if numbered and not re.fullmatch(r"[+-]?\d+", r.target_id or ""):
+        return "bad_target"
+    needed = {"POST /appointments": ("patient_id", "appointment_time"), "POST /records": ("patient_id",),
+              "PATCH /appointments/:id/status": ("status",), "POST /auth/register": ("full_name", "phone", "role")}
+    if any(_absent(b.get(k)) for k in needed.get(r.route, ())):
+        return "missing_field"
+    status, kind, role = b.get("status"), b.get("record_type"), b.get("role")
+    statuses, kinds = ("scheduled", "completed", "cancelled"), ("diagnosis", "prescription", "test")
+    if ((r.route.startswith("PATCH /appointments") and not _absent(status) and status not in statuses)
+            or (r.route == "POST /records" and kind not in kinds)
+            or (r.route == "PUT /records/:id" and not _absent(kind) and kind not in kinds)
+            or (r.route == "POST /auth/register" and (role not in ("patient", "doctor") or (
+                role == "doctor" and _absent(b.get("specialization_id")))))):
+        return "bad_value"
+    return None
+
+
+def model_log(data_dir: str, log: str) -> tuple[dict[int, tuple], dict[str, dict]]:
+    """All routes applied one at a time: seq -> (accepted, reason, audited, operation, changed_by), and the final state."""
+    users = {u.id: dict(phone=u.phone, role=u.role, active=None if pd.isna(u.is_active) else bool(u.is_active),
+                        deleted=None if pd.isna(u.is_deleted) else bool(u.is_deleted))
+             for u in _read(data_dir, "users").itertuples()}
+    emails = set(_read(data_dir, "users")["email"])
+    specs = set(_read(data_dir, "specializations")["id"])
+    visits = {a.id: dict(doctor=a.doctor_id, t=a.appointment_time.to_pydatetime(), status=a.status, notes=a.notes,
+                         d=None if pd.isna(a.duration_minutes) else int(a.duration_minutes))
+              for a in _read(data_dir, "appointments").drop_duplicates("id").itertuples()}
+    stored_users, stored_visits = list(users), list(visits)
+    records = {m.id: [m.doctor_id, not pd.isna(m.is_deleted) and not m.is_deleted]
+               for m in _read(data_dir, "medical_records").itertuples()}
+    messages = {n.id: n.user_id for n in _read(data_dir, "notifications").itertuples()}
+    settings = set(_read(data_dir, "system_settings")["key"])
+
+    def taken(doctor, start, minutes, own=None):
+        end = start + dt.timedelta(minutes=minutes)
+        return any(i != own and v["doctor"] == doctor and v["status"] not in (None, "cancelled") and v["t"] < end and (
+            v["d"] is None or (v["d"] > 0 and v["t"] + dt.timedelta(minutes=v["d"]) > start)) for i, v in visits.items())
+
+    def judge(r, b):
+        route, me, target = r.route, r.actor_id, r.target_id
+        number = int(target) if re.fullmatch(r"[+-]?\d+", target or "") else None
+        given = {k: None if v is None or v == "" or (v == 0 and not isinstance(v, str)) else _text(v) for k, v in b.items()}
+        if "/admin/" in route and r.actor_role != "admin":
+            return "forbidden"
+        if route == "POST /auth/register":
+            phone, email, spec = (b.get(k) or None for k in ("phone", "email", "specialization_id"))
+            if any(u["phone"] == phone for u in users.values()) or email in emails:
+                return "taken"
+            if email is None:
+                return "missing_email"
+            if spec is not None and _as_int(spec) not in specs:
+                return "bad_specialty"
+            users[("new", r.seq)] = dict(phone=phone, role=None, active=True, deleted=False)
+            emails.add(email)
+        elif route == "PUT /settings/profile":
+            if me not in users:
+                return "not_found"
+            if _absent(b.get("full_name")) or _absent(b.get("phone")):
+                return "missing_field"
+            if any(u["phone"] == b["phone"] for i, u in users.items() if i != me):
+                return "phone_taken"
+            if not _absent(b.get("date_of_birth")) and not _valid_date(b["date_of_birth"]):
+                return "bad_date"
+            users[me]["phone"] = b["phone"]
+        elif route == "PATCH /admin/users/:id/toggle":
+            if target not in users or users[target]["role"] == "admin":
+                return "not_found"
+            was = users[target]["active"]
+            users[target]["active"] = None if was is None else not was
+        elif route == "DELETE /settings/account":
+            if me not in users:
+                return "not_found"
+            users[me].update(active=False, deleted=True)
+        elif route == "POST /appointments":
+            start, minutes, patient = _ts(b["appointment_time"]), _as_int(b.get("duration_minutes")), b["patient_id"]
+            if start is None:
+                return "missing_field"
+            if me not in users:
+                return "bad_actor"
+            if minutes is not None and minutes < 0:
+                return "bad_duration"
+            if patient not in users or users[patient]["role"] != "patient" or users[patient]["deleted"] is not False:
+                return "patient_not_found"
+            if taken(me, start, minutes or 30):
+                return "slot_taken"
+            if start < AS_OF:
+                return "past"
+            if patient == me:
+                return "same_person"
+            visits[("new", r.seq)] = dict(doctor=me, t=start, d=30 if minutes is None else minutes, status="scheduled",
+                                          notes=b.get("notes"))
+        elif route in ("PATCH /appointments/:id", "PATCH /appointments/:id/status", "DELETE /appointments/:id"):
+            v = visits.get(number)
+            if v is None or v["doctor"] != me:
+                return "not_found"
+            new = dict(v)
+            if route == "DELETE /appointments/:id":
+                if v["status"] != "scheduled":
+                    return "not_scheduled"
+                new["status"] = "cancelled"
+            elif route.endswith("/status"):
+                new["status"] = b["status"]
+            else:
+                if given.get("appointment_time") is not None:
+                    new["t"], minutes = _ts(given["appointment_time"]), _as_int(b.get("duration_minutes")) or 30
+                    if new["t"] is None:
+                        return "bad_time"
+                    if minutes < 0:
+                        return "bad_duration"
+                    if taken(me, new["t"], minutes, number):
+                        return "slot_taken"
+                new["d"] = v["d"] if _as_int(given.get("duration_minutes")) is None else _as_int(given["duration_minutes"])
+                new["notes"], new["status"] = given.get("notes") or v["notes"], given.get("status") or v["status"]
+                if new["status"] not in ("scheduled", "completed", "cancelled"):
+                    return "bad_status"
+            if new["t"] < AS_OF:
+                return "past"
+            visits[number] = new
+        elif route == "POST /records":
+            if me not in users:
+                return "bad_actor"
+            if b["patient_id"] not in users:
+                return "patient_not_found"
+        elif route in ("PUT /records/:id", "DELETE /records/:id"):
+            if number not in records or records[number] != [me, True]:
+                return "not_found"
+            records[number][1] = route == "PUT /records/:id"
+        elif route == "PATCH /notifications/:id/read":
+            return None if number in messages and messages[number] == me else "not_found"
+        elif route == "PUT /admin/settings/:key":
+            return "no_value" if not target or "value" not in b else None
+        elif route != "PATCH /notifications/read-all":
+            return "unknown_route"
+        return None
+
+    out = {}
+    for r in _read(data_dir, log).sort_values("seq").astype(object).itertuples():
+        b = _body(r.body)
+        reason = _malformed(r, b) or judge(r, b)
+        area = re.search(r"auth|admin/users|settings/(?:profile|account)|records|admin/settings", r.route)
+        if reason or not area:
+            out[r.seq] = (reason is None, reason, None, None, None)
+            continue
+        table = {"records": "medical_records", "admin/settings": "system_settings"}.get(area[0], "users")
+        new = r.route.startswith("POST") or (table == "system_settings" and r.target_id not in settings)
+        settings.update([r.target_id] if table == "system_settings" else [])
+        out[r.seq] = (True, None, table, "INSERT" if new else "UPDATE", None if area[0] == "auth" else r.actor_id)
+    return out, {"users": {i: (users[i]["phone"], users[i]["active"], users[i]["deleted"]) for i in stored_users},
+                 "visits": {i: tuple(visits[i][k] for k in ("t", "d", "status", "notes")) for i in stored_visits}}

@@ -11,7 +11,7 @@ from clinicflow import jobs
 from clinicflow.config import DRAWN_CONF, KEY_CONF, encryption_key
 from clinicflow.functions.requests import body_map
 from clinicflow.sources.tables import table_path
-from clinicflow.streaming.log import _latest_version
+from clinicflow.streaming.log import _finished
 from tests.fixtures import clinic_dir, request
 
 SOON = dt.datetime(2024, 2, 1, 9)
@@ -64,7 +64,7 @@ def test_lasting_output_needs_a_key_from_the_caller(spark):
 
 
 def test_only_a_missing_path_means_no_version(spark, scratch):
-    assert _latest_version(spark, f"{scratch}/new") is None
-    spark.range(1).select(F.lit("x").alias("other")).write.parquet(f"{scratch}/odd/_latest")
+    assert _finished(spark, f"{scratch}/new") is None
+    spark.range(1).select(F.lit("x").alias("other")).write.parquet(f"{scratch}/odd/_finished")
     with pytest.raises(Exception):
-        _latest_version(spark, f"{scratch}/odd")
+        _finished(spark, f"{scratch}/odd")
