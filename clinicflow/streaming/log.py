@@ -22,7 +22,7 @@ from clinicflow.sources.tables import ClinicTables, table_path
 def _finished(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """(version, output) for everything that finished batches wrote; None before the first."""
     try:
-        return spark.read.parquet(f"{out_dir}/_finished")
+        return spark.read.parquet(f"{out_dir}/_finished").select("version", "output")
     except AnalysisException as e:  # any other fault must stop the stream
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
