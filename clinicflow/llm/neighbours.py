@@ -3,7 +3,9 @@
 Every tree cuts space by hyperplanes between two random points, down to small leaves. The planes are
 fitted on a bounded sample, then every vector is filed in one leaf of each tree. A query walks all trees
 from one shared priority queue: it always opens the branch, of whichever tree, that lies least on the wrong side of
-a plane, until the leaves it reached hold enough vectors. Their vectors are scored exactly.
+a plane, until the leaves it reached hold enough vectors. Their vectors are scored exactly. How many are enough
+depends on the number of vectors, their width and their clusters, so it is measured: a few hundred queries are compared
+with every vector, and the leaves that hold their true neighbours show how far a search has to go.
 
 Nearness is the inner product. Vectors get one more coordinate that brings all of them to the length of the longest,
 which turns the largest inner product into the smallest angle.
@@ -14,9 +16,11 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,32 +71,66 @@ def grow_tree(sample: np.ndarray, leaf_size: int, rng: np.random.Generator) -> T
     return Tree(np.array(planes).reshape(-1, width), np.array(offsets), np.array(children, np.int64).reshape(-1, 2), np.array(sizes))
 
 
-def search_leaves(forest: list[Tree], query: np.ndarray, share: float) -> list[tuple[int, int]]:
-    """(tree, leaf) in the order in which the shared queue opens them, until they hold `share` of the vectors per search."""
+def open_leaves(forest: list[Tree], query: np.ndarray) -> Iterator[tuple[float, int, int]]:
+    """(held, tree, leaf) in the order in which the shared queue opens all leaves; the leaves before hold the share `held`."""
     queue = [(0.0, t, 0 if len(tree.planes) else -1) for t, tree in enumerate(forest)]
     margins = [tree.planes @ query - tree.offsets for tree in forest]
-    found, held = [], 0.0
-    while queue and held < share:
+    held = 0.0
+    while queue:
         wrong, t, node = heapq.heappop(queue)
         while node >= 0:
             margin = margins[t][node]
             near, far = (1, 0) if margin > 0 else (0, 1)
             heapq.heappush(queue, (max(wrong, abs(margin)), t, forest[t].children[node, far]))
             node = forest[t].children[node, near]
-        found.append((t, int(-1 - node)))
+        yield held, t, int(-1 - node)
         held += forest[t].sizes[-1 - node]
-    return found
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, trees: int = 16, leaf_size: int = 200, effort: float = 12.0,
-            most_sampled: int = 20_000) -> DataFrame:
+def share_to_search(points: DataFrame, probes: np.ndarray, forest: Broadcast, longest: float, k: int, recall: float) -> float:
+    """The share of the vectors after which searches for `probes` have met `recall` of their `k` true neighbours.
+
+    Every vector of `points` (v) is scored for every probe; a vector equal to the probe does not count.
+    """
+    reach = [np.zeros((len(probes), len(tree.sizes))) for tree in forest.value]
+    for i, v in enumerate(probes):
+        for held, t, leaf in open_leaves(forest.value, np.append(v, 0.0)):
+            reach[t][i, leaf] = held
+    asked = points.sparkSession.sparkContext.broadcast((probes, reach))
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        probes, reach = asked.value
+        scores, found = np.empty((len(probes), 0)), np.empty((len(probes), 0, probes.shape[1]))
+        for batch in batches:
+            if len(batch):
+                matrix = np.stack(batch["v"])
+                new = probes @ matrix.T
+                top = np.argpartition(-new, min(k, len(matrix) - 1), axis=1)[:, :k + 1]
+                scores = np.hstack([scores, np.take_along_axis(new, top, 1)])
+                found = np.hstack([found, matrix[top]])
+                top = np.argsort(-scores, axis=1)[:, :k + 1]
+                scores, found = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top[:, :, None], 1)
+        probe = np.repeat(np.arange(len(probes)), scores.shape[1])
+        at = _even(found.reshape(-1, probes.shape[1]), longest)
+        held = np.min([reach[t][probe, tree.leaves(at)] for t, tree in enumerate(forest.value)], axis=0)
+        other = (found != probes[:, None]).any(axis=2).ravel()
+        yield pd.DataFrame({"probe": probe, "score": scores.ravel(), "held": held})[other]
+
+    rank = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score"), "held"))
+    true = points.select("v").mapInPandas(best, "probe long, score double, held double").withColumn("rank", rank)
+    held = [r["held"] for r in true.where(F.col("rank") <= k).select("held").collect()]
+    return float(np.quantile(held, recall, method="higher")) if held else 0.0
+
+
+def nearest(vectors: DataFrame, is_query, k: int = 20, trees: int = 16, leaf_size: int = 200, recall: float = 0.97,
+            most_sampled: int = 20_000, most_probes: int = 300) -> DataFrame:
     """The `k` largest inner products found for each row of `vectors` (vec_id, embedding) where `is_query` holds.
 
     Returns query_id, rank (from 1), vec_id, score (double precision); ties go to the smaller vec_id and a
     query is no neighbour of itself. Vectors that are null, zero or of another length than most, or hold null or non-finite numbers,
     take no part. Equal vectors are filed once, with their k + 1 smallest ids, as no query can want more of
-    them. A query looks at about `effort` * n ** 0.73 of n vectors, summed over all trees: in 64 dimensions without
-    clusters, as many as it takes to find over nine in ten neighbours. Planes are fitted on at most
+    them. A query looks at the share of the vectors that finds `recall` of all true neighbours of `most_probes` of the
+    queries, however large the table is; without clusters that share hardly falls as tables grow. Planes are fitted on at most
     `most_sampled` vectors. Other columns are ignored.
     """
     usable = vectors.where(F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(
@@ -105,12 +143,14 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, trees: int = 16, leaf_siz
     points = materialize(usable.withColumn("turn", turn).where(F.col("turn") <= k + 1).groupBy("v").agg(
         F.sort_array(F.collect_list("vec_id")).alias("ids")))
     square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    longest, n = points.agg(F.max(square), F.count("*")).first()
-    share = effort * n ** -0.27
+    longest = points.agg(F.max(square)).first()[0]
     sample = np.array([r["v"] for r in points.orderBy(F.xxhash64("v")).limit(most_sampled).select("v").collect()])
     forest_rng = np.random.default_rng(11)
     forest = [grow_tree(_even(sample, longest), leaf_size, forest_rng) for _ in range(trees)]
     shared = vectors.sparkSession.sparkContext.broadcast(forest)  # at most trees x most_sampled planes
+    queries = usable.where(is_query).select("v", F.col("vec_id").alias("query_id"))
+    probes = queries.select("v").distinct().orderBy(F.xxhash64("v", F.lit("probe"))).limit(most_probes).collect()
+    share = share_to_search(points, np.array([r["v"] for r in probes]), shared, longest, k, recall) if probes else 0.0
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -120,7 +160,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, trees: int = 16, leaf_siz
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = [[(t << 32) + leaf for t, leaf in search_leaves(shared.value, np.append(v, 0.0), share)] for v in batch["v"]]
+            leaves = [[(t << 32) + leaf for _, t, leaf in takewhile(lambda x: x[0] <= share, open_leaves(shared.value, np.append(v, 0.0)))]
+                      for v in batch["v"]]
             yield batch.assign(leaf=leaves, ids=None).explode("leaf")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,7 +176,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, trees: int = 16, leaf_siz
 
     schema = "v array<double>, ids array<long>, leaf long, query_id long"
     filed = points.mapInPandas(file, schema)
-    asked = usable.where(is_query).select("v", F.col("vec_id").alias("query_id")).mapInPandas(
+    asked = queries.mapInPandas(
         ask, "v array<double>, query_id long, leaf long, ids array<long>").select("v", "ids", "leaf", "query_id")
     parts = 2 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = filed.union(asked).repartition(parts, "leaf").sortWithinPartitions("leaf").mapInPandas(

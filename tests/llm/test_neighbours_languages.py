@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clinicflow.llm.languages import predict, train
@@ -39,6 +41,17 @@ def test_recall_on_embeddings(spark, data_root):
         assert all(abs(s - float((vectors[i] * vectors[q]).sum())) < 1e-12 for i, s in found)
 
 
+def test_recall_holds_on_larger_tables(spark, scratch):
+    points = np.random.default_rng(5).normal(size=(50_000, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    pq.write_table(pa.table({"vec_id": range(len(points)), "embedding": list(points)}), f"{scratch}/points.parquet")
+    got = {}
+    for r in nearest(spark.read.parquet(f"{scratch}/points.parquet"), F.col("vec_id") % 200 == 0, k=20).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    want = brute_force(dict(enumerate(points)), range(0, len(points), 200), 20)
+    assert np.mean([len(got[q] & {i for i, _ in want[q]}) / 20 for q in want]) >= 0.95
+
+
 def test_odd_vectors_and_many_copies(spark):
     rows = [(i, [1.0, 0.0], "x") for i in range(100)] + [(200, [0.5, 2.0], "x"), (201, None, None), (202, [0.0, 0.0], "x"),
             (203, [1.0, None], "x"), (204, [float("nan"), 1.0], "x"), (205, [1.0], "x"), (None, [1.0, 1.0], "x"), (206, [float("inf"), 1.0], "x")]
