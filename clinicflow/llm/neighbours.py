@@ -87,6 +87,18 @@ def open_leaves(forest: list[Tree], query: np.ndarray) -> Iterator[tuple[float,
         held += forest[t].sizes[-1 - node]
 
 
+def parts_of_leaves(forest: list[Tree], n: int, most: int) -> list[np.ndarray]:
+    """Into how many parts each leaf of each tree is cut, so that a part holds about `most` of n vectors or fewer."""
+    return [np.ceil(tree.sizes * n / most).astype(np.int64) for tree in forest]
+
+
+def part_keys(forest: list[Tree], parts: list[np.ndarray], points: np.ndarray, salt: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree, the key of the part in which each point is filed; `salt` decides between the parts of a leaf."""
+    for t, tree in enumerate(forest):
+        leaf = tree.leaves(points)
+        yield (t << 48) + (leaf << 24) + salt % parts[t][leaf]
+
+
 def share_to_search(points: DataFrame, probes: np.ndarray, forest: Broadcast, longest: float, k: int, recall: float) -> float:
     """The share of the vectors after which searches for `probes` have met `recall` of their `k` true neighbours.
 
@@ -123,7 +135,7 @@ def share_to_search(points: DataFrame, probes: np.ndarray, forest: Broadcast, lo
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 20, trees: int = 16, leaf_size: int = 200, recall: float = 0.97,
-            most_sampled: int = 20_000, most_probes: int = 300) -> DataFrame:
+            most_sampled: int = 20_000, most_probes: int = 300, most_in_part: int = 10_000) -> DataFrame:
     """The `k` largest inner products found for each row of `vectors` (vec_id, embedding) where `is_query` holds.
 
     Returns query_id, rank (from 1), vec_id, score (double precision); ties go to the smaller vec_id and a
@@ -131,7 +143,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, trees: int = 16, leaf_siz
     take no part. Equal vectors are filed once, with their k + 1 smallest ids, as no query can want more of
     them. A query looks at the share of the vectors that finds `recall` of all true neighbours of `most_probes` of the
     queries, however large the table is; without clusters that share hardly falls as tables grow. Planes are fitted on at most
-    `most_sampled` vectors. Other columns are ignored.
+    `most_sampled` vectors. So leaves grow with the table; one with over `most_in_part` vectors is cut into parts, and
+    its queries go to every part. A task holds one part at a time. Other columns are ignored.
     """
     usable = vectors.where(F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(
         F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("v", lambda x: x != 0))
@@ -143,7 +156,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, trees: int = 16, leaf_siz
     points = materialize(usable.withColumn("turn", turn).where(F.col("turn") <= k + 1).groupBy("v").agg(
         F.sort_array(F.collect_list("vec_id")).alias("ids")))
     square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    longest = points.agg(F.max(square)).first()[0]
+    longest, n = points.agg(F.max(square), F.count("*")).first()
     sample = np.array([r["v"] for r in points.orderBy(F.xxhash64("v")).limit(most_sampled).select("v").collect()])
     forest_rng = np.random.default_rng(11)
     forest = [grow_tree(_even(sample, longest), leaf_size, forest_rng) for _ in range(trees)]
@@ -152,34 +165,41 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, trees: int = 16, leaf_siz
     probes = queries.select("v").distinct().orderBy(F.xxhash64("v", F.lit("probe"))).limit(most_probes).collect()
     share = share_to_search(points, np.array([r["v"] for r in probes]), shared, longest, k, recall) if probes else 0.0
 
+    parts = parts_of_leaves(forest, n, most_in_part)
+
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 at = _even(np.stack(batch["v"]), longest)
-                yield pd.concat([batch.assign(leaf=(t << 32) + tree.leaves(at), query_id=None) for t, tree in enumerate(shared.value)])
+                keys = part_keys(shared.value, parts, at, batch.pop("salt").to_numpy())
+                yield pd.concat([batch.assign(part=key, query_id=None) for key in keys])
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = [[(t << 32) + leaf for _, t, leaf in takewhile(lambda x: x[0] <= share, open_leaves(shared.value, np.append(v, 0.0)))]
-                      for v in batch["v"]]
-            yield batch.assign(leaf=leaves, ids=None).explode("leaf")
+            keys = [[(t << 48) + (leaf << 24) + part
+                     for _, t, leaf in takewhile(lambda x: x[0] <= share, open_leaves(shared.value, np.append(v, 0.0)))
+                     for part in range(parts[t][leaf])] for v in batch["v"]]
+            yield batch.assign(part=keys, ids=None).explode("part")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in batches:  # sorted by leaf; the last leaf of a batch may go on in the next
-            held = batch if held is None else pd.concat([held, batch])
-            last = held["leaf"].iloc[-1] if len(held) else None
-            yield from _scores(held[held["leaf"] != last], k)
-            held = held[held["leaf"] == last]
-        if held is not None:
-            yield from _scores(held, k)
-
-    schema = "v array<double>, ids array<long>, leaf long, query_id long"
-    filed = points.mapInPandas(file, schema)
+        held, matrix, ids = None, None, None
+        for batch in batches:  # sorted: the vectors of a part come before its queries
+            for part, rows in batch.groupby("part"):
+                filed = rows["query_id"].isna()
+                if filed.any():
+                    new, new_ids = np.stack(rows.loc[filed, "v"]), rows.loc[filed, "ids"].to_numpy()
+                    matrix, ids = (np.concatenate([matrix, new]), np.concatenate([ids, new_ids])) if part == held else (new, new_ids)
+                    held = part
+                queries = rows[~filed] if part == held else rows[:0]
+                for start in range(0, len(queries), 256):
+                    yield _scores(matrix, ids, queries[start:start + 256], k, longest)
+
+    schema = "v array<double>, ids array<long>, part long, query_id long"
+    filed = points.withColumn("salt", F.xxhash64("v")).mapInPandas(file, schema)
     asked = queries.mapInPandas(
-        ask, "v array<double>, query_id long, leaf long, ids array<long>").select("v", "ids", "leaf", "query_id")
-    parts = 2 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = filed.union(asked).repartition(parts, "leaf").sortWithinPartitions("leaf").mapInPandas(
+        ask, "v array<double>, query_id long, part long, ids array<long>").select("v", "ids", "part", "query_id")
+    tasks = 2 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = filed.union(asked).repartition(tasks, "part").sortWithinPartitions("part", "query_id").mapInPandas(
         score, "query_id long, vec_id long, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -191,17 +211,18 @@ def _even(points: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([points, np.sqrt(rest)])
 
 
-def _scores(rows: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
-    """The best candidates of each leaf for the queries that reached it."""
-    for _, leaf in rows.groupby("leaf"):
-        points, queries = leaf[leaf["query_id"].isna()], leaf[leaf["query_id"].notna()]
-        if not len(points) or not len(queries):
-            continue
-        matrix = np.stack(points["v"])
-        ids = points["ids"].to_numpy()
-        out = []
-        for query_id, v in zip(queries["query_id"].astype("int64"), queries["v"]):
-            scores = (matrix * v).sum(axis=1)
-            least = np.partition(scores, -(k + 1))[-(k + 1)] if len(scores) > k + 1 else -np.inf
-            out += [(query_id, i, s) for at in np.flatnonzero(scores >= least) for s in (scores[at],) for i in ids[at] if i != query_id]
-        yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+def _scores(matrix: np.ndarray, ids: np.ndarray, queries: pd.DataFrame, k: int, longest: float) -> pd.DataFrame:
+    """The best candidates for each query among the vectors of `matrix`, which stand for the rows `ids`."""
+    asked = np.stack(queries["v"])
+    rough = asked @ matrix.T
+    if len(matrix) > k + 1:
+        # The product's last digits depend on its shape: it only chooses, with a margin, whom to score exactly.
+        margin = 4 * matrix.shape[1] * np.finfo(float).eps * longest
+        query, at = np.nonzero(rough >= np.partition(rough, -(k + 1), axis=1)[:, [-(k + 1)]] - margin)
+    else:
+        query, at = (x.ravel() for x in np.indices(rough.shape))
+    times = [len(x) for x in ids[at]]
+    out = pd.DataFrame({
+        "query_id": np.repeat(queries["query_id"].to_numpy("int64")[query], times), "vec_id": np.concatenate(ids[at]),
+        "score": np.repeat((matrix[at] * asked[query]).sum(axis=1), times)})
+    return out[out["query_id"] != out["vec_id"]]

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clinicflow.llm.languages import predict, train
-from clinicflow.llm.neighbours import nearest
+from clinicflow.llm.neighbours import grow_tree, nearest, part_keys, parts_of_leaves
 
 
 def brute_force(vectors: dict, queries: list, k: int) -> dict:
@@ -52,6 +52,16 @@ def test_recall_holds_on_larger_tables(spark, scratch):
     assert np.mean([len(got[q] & {i for i, _ in want[q]}) / 20 for q in want]) >= 0.95
 
 
+def test_large_leaves_are_cut_without_losing_neighbours(spark, data_root):
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
+    whole, cut = (nearest(rows, F.col("vec_id") % 20 == 0, most_in_part=most).orderBy("query_id", "rank").collect() for most in (10_000, 5))
+    assert cut == whole
+    points = np.random.default_rng(5).normal(size=(50_000, 8))
+    forest = [grow_tree(points[:1000], 200, np.random.default_rng(t)) for t in range(2)]
+    keys = part_keys(forest, parts_of_leaves(forest, len(points), 500), points, np.arange(len(points)))
+    assert all(np.unique(key, return_counts=True)[1].max() < 1000 for key in keys)
+
+
 def test_odd_vectors_and_many_copies(spark):
     rows = [(i, [1.0, 0.0], "x") for i in range(100)] + [(200, [0.5, 2.0], "x"), (201, None, None), (202, [0.0, 0.0], "x"),
             (203, [1.0, None], "x"), (204, [float("nan"), 1.0], "x"), (205, [1.0], "x"), (None, [1.0, 1.0], "x"), (206, [float("inf"), 1.0], "x")]
