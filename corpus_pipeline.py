@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.config import ensure_checkpoint_dir
 from clinicflow.llm import mixing, near_copies, packing, passages, quality
 from clinicflow.llm.queries import read_documents, tokenizer
+from clinicflow.operators.materialize import materialize
 
 
 def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,11 +23,22 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality.clean_documents(docs)
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """`docs` with `row`, a hash that names a row, as ids may be null or repeat; only rows equal in all columns share it."""
+    return docs.withColumn("row", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_copies.near_copy_groups(docs, percent=75)
-    copies = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies; a null id counts as the largest."""
+    rows = named(docs)
+    groups = near_copies.near_copy_groups(rows.select(F.col("row").alias("doc_id"), "text"), percent=75)
+    members = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("row"), "component_id").agg(F.count("*").alias("n")).join(
+        rows.select("row", "doc_id").distinct(), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    marked = members.join(first.select("first.row", F.lit(True).alias("stays")), "row", "left")  # by row: a group may be large
+    copies = materialize(marked.where("stays is null or n > 1").select("row", F.col("stays").isNotNull().alias("stays")))
+    once = rows.join(copies.where("stays"), "row").dropDuplicates(["row"])  # first documents that equal rows repeat
+    return rows.join(copies, "row", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +50,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the mix."""
-    copies = mixing.mix_sources(docs, weights=(5, 2, 1), share=1.5, most=2.0).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    rows = named(docs)
+    mixed = mixing.mix_sources(rows.select(F.col("row").alias("doc_id"), "text", "source"), weights=(5, 2, 1), share=1.5, most=2.0)
+    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("row")).agg(F.sum("copies").alias("copies"))
+    turn = F.row_number().over(Window.partitionBy("row").orderBy("row"))  # the first of equal rows stands for all of them
+    return rows.join(copies, "row").withColumn("turn", turn).where("turn = 1").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import corpus_pipeline
 
@@ -24,3 +25,19 @@ def test_stages_keep_columns_and_take_effect(spark, sf0001):
 
 def test_pipeline_runs_from_start_to_end(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+
+
+def test_null_and_repeated_ids(spark):
+    def text(word):  # made-up words for the test
+        return " ".join(f"{word}{i}" for i in range(60))
+
+    rows = [(1, text("a")), (2, text("a")), (2, text("b")), (3, text("c")), (3, text("c")), (None, text("d")), (None, text("e")),
+            (None, text("a")), (4, ""), (4, "")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = Counter((r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect())
+    assert kept == Counter([(1, text("a")), (2, text("b")), (3, text("c")), (None, text("d")), (None, text("e")), (4, ""), (4, "")])
+    # One source gives one and a half times its words: 12 copies of 8 documents of equal length, each once or twice.
+    mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mix(spark, docs, "").collect())
+    times = Counter(x for x in rows if x[1])
+    assert set(mixed) == set(times) and sum(mixed.values()) == 12
+    assert all(times[x] <= n <= 2 * times[x] for x, n in mixed.items())
