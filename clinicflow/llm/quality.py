@@ -17,6 +17,19 @@ from pyspark.sql import DataFrame
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
 SENTENCE_MARK = re.compile(r"[.!?;:…。！？؟।]")
+# What else ends a sentence in any script (the Unicode property Sentence_Terminal); slower to search for.
+OTHER_SENTENCE_MARK = re.compile(
+    r"[\u0589\u061d-\u061f\u06d4\u0700-\u0702\u07f9\u0837\u0839\u083d\u083e\u0964\u0965\u104a\u104b\u1362"
+    r"\u1367\u1368\u166e\u1735\u1736\u17d4\u17d5\u1803\u1809\u1944\u1945\u1aa8-\u1aab\u1b4e\u1b4f\u1b5a\u1b5b"
+    r"\u1b5e\u1b5f\u1b7d-\u1b7f\u1c3b\u1c3c\u1c7e\u1c7f\u2024\u203c\u203d\u2047-\u2049\u2cf9-\u2cfb\u2e2e\u2e3c"
+    r"\u2e53\u2e54\u2e60\u2e61\u3002\ua4ff\ua60e\ua60f\ua6f3\ua6f7\ua876\ua877\ua8ce\ua8cf\ua92f\ua9c8\ua9c9"
+    r"\uaa5d-\uaa5f\uaaf0\uaaf1\uabeb\ufe12\ufe15\ufe16\ufe52\ufe56\ufe57\uff01\uff0e\uff1f\uff61"
+    r"\U00010a56\U00010a57\U00010f55-\U00010f59\U00010f86-\U00010f89\U00011047\U00011048\U000110be-\U000110c1"
+    r"\U00011141-\U00011143\U000111c5\U000111c6\U000111cd\U000111de\U000111df\U00011238\U00011239"
+    r"\U0001123b\U0001123c\U000112a9\U000113d4\U000113d5\U0001144b\U0001144c\U000115c2\U000115c3"
+    r"\U000115c9-\U000115d7\U00011641\U00011642\U0001173c-\U0001173e\U00011944\U00011946\U00011a42\U00011a43"
+    r"\U00011a9b\U00011a9c\U00011c41\U00011c42\U00011ef7\U00011ef8\U00011f43\U00011f44\U00016a6e\U00016a6f"
+    r"\U00016af5\U00016b37\U00016b38\U00016b44\U00016d6e\U00016d6f\U00016e98\U0001bc9f\U0001da88]")
 DECORATED = re.compile(r"(?:[#*$%&|<>=~^_]|[!?]{2})[!?.,#*$%&|<>=~^_]*(?=\s|$)")
 SEPARATOR = re.compile(r"(?:^|(?<=\s))[|>»›·•/\\–-]+(?=\s|$)")
 # Phrases of page furniture, in lower case.
@@ -27,6 +40,11 @@ BOILERPLATE = re.compile("|".join((
     "skip to content", "back to top", "powered by wordpress", "add to cart")))
 
 
+def has_sentence_mark(line: str) -> bool:
+    """Whether the line has a mark that ends or parts sentences, in any script."""
+    return bool(SENTENCE_MARK.search(line) or not line.isascii() and OTHER_SENTENCE_MARK.search(line))
+
+
 @dataclass(frozen=True)
 class LineRules:
     """Limits of the line rules; shares are of a line's words, `max_lost` of a document's characters in words."""
@@ -51,7 +69,7 @@ class LineRules:
             return "navigation"
         if len(DECORATED.findall(line)) > self.max_decorated * words:
             return "punctuation"
-        if words >= self.min_words_for_mark and not SENTENCE_MARK.search(line):
+        if words >= self.min_words_for_mark and not has_sentence_mark(line):
             return "punctuation"
         if words <= self.max_boilerplate_words and BOILERPLATE.search(line.lower()):
             return "boilerplate"
