@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.config import ensure_checkpoint_dir
 from clinicflow.llm import (
-    languages, mixing, near_copies, neighbours, packing, passages, quality, ranks, sharding, suffix_arrays, token_files)
+    languages, line_runs, mixing, near_copies, neighbours, packing, passages, quality, ranks, sharding, suffix_arrays, token_files)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +93,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = languages.train(docs.where(~F.col("held_out")))
     return languages.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove lines of 20 or more characters that three documents share from all but the one with the largest id."""
+    cut = line_runs.remove_frequent_lines(read_documents(spark, data_dir).select("doc_id", "text"), min_docs=3, min_length=20)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
