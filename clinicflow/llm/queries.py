@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from clinicflow.config import ensure_checkpoint_dir
 from clinicflow.llm import (
-    languages, line_runs, mixing, near_copies, neighbours, packing, passages, quality, ranks, sharding, suffix_arrays, token_files)
+    languages, line_runs, mixing, near_copies, neighbours, packing, passages, quality, ranks, sharding, spelling, suffix_arrays,
+    token_files)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +100,8 @@ def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove lines of 20 or more characters that three documents share from all but the one with the largest id."""
     cut = line_runs.remove_frequent_lines(read_documents(spark, data_dir).select("doc_id", "text"), min_docs=3, min_length=20)
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """Frequent words of `docs`, each with the more frequent form that it is one edit away from."""
+    return spelling.spelling_variants(docs, min_length=6, min_count=5, ratio=5)
