@@ -5,6 +5,7 @@ Each function takes (spark, data_dir) and covers every row and the whole text of
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from clinicflow.config import ensure_checkpoint_dir
 from clinicflow.llm import (
     languages, line_runs, mixing, near_copies, neighbours, packing, passages, quality, ranks, sharding, spelling, suffix_arrays,
-    token_files)
+    token_files, vector_codes)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +106,13 @@ def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_groups(docs: DataFrame) -> DataFrame:
     """Frequent words of `docs`, each with the more frequent form that it is one edit away from."""
     return spelling.spelling_variants(docs, min_length=6, min_count=5, ratio=5)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of 16 bytes for all embeddings, with the errors of each vector and each label, and a checksum of the codebooks."""
+    codes = vector_codes.compress_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), parts=16, entries=64, rounds=2)
+    numbers = ",".join(map(str, codes.codebooks.ravel().tolist()))
+    of_label = codes.rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return codes.rows.join(of_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
