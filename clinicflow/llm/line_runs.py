@@ -35,11 +35,11 @@ class LineRuns:
     def add(self, lines: DataFrame) -> None:
         """Record the lines of a new batch, given as `line` and `doc`; repeats within a document change nothing."""
         runs = [self.spark.table(name) for level in self.levels for name in level]
-        for run in runs:
-            lines = lines.join(run.where(F.col("docs") >= self.min_docs), "line", "left_anti")
-        own = lines.groupBy("line").agg(
+        own = lines.groupBy("line").agg(  # first, so that a line of many documents is one row when it meets the runs
             F.count_distinct("doc").alias("new"), F.lit(0).cast("long").alias("old"),
             F.struct(F.lit(-self.batches).alias("turn"), F.max("doc").alias("doc")).alias("keeper"))
+        for run in runs:
+            own = own.join(run.where(F.col("docs") >= self.min_docs), "line", "left_anti")
         for run in runs:  # each row of a run counts all documents up to its batch
             own = own.join(run.withColumnRenamed("keeper", "first"), "line", "left").select(
                 "line", "new", F.greatest("old", "docs").alias("old"), F.greatest("keeper", "first").alias("keeper"))
