@@ -63,5 +63,5 @@ def sunday_weekday(d: Column | str) -> Column:
 def parse_iso_local(text: Column | str) -> Column:
     """ISO local timestamp text ('2024-01-15T13:00:00', optional fraction) or null."""
     t = F.col(text) if isinstance(text, str) else text
-    ok = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$")
+    ok = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?\z")
     return F.when(ok, F.try_to_timestamp(F.regexp_replace(t, "T", " ")).cast("timestamp_ntz"))

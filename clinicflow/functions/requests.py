@@ -29,19 +29,26 @@ PUT_SETTING = "PUT /admin/settings/:key"
 # Routes whose path parameter is a numeric row id.
 NUMERIC_TARGET_ROUTES = (PATCH_APPOINTMENT, SET_STATUS, CANCEL, UPDATE_RECORD, DELETE_RECORD, MARK_READ)
 
-UUID_SHAPE = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+UUID_SHAPE = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def body_map(body: Column | str = "body") -> Column:
     """The body as map<string,string>; null when it is not a JSON object.
 
     Numbers keep their JSON text ('30'); JSON null gives a null value. The body is read as
-    the only element of an array, so that text after the object makes it malformed.
+    the only element of an array, so that text after the object makes it malformed. Of a repeated field, the last value counts.
     """
     b = F.col(body) if isinstance(body, str) else body
     read = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(b.rlike(r"^\s*\{") & (F.size(read) == 1), read[0])
+    return F.when(b.rlike(r"^\s*\{") & (F.size(read) == 1), _last_of_each(read[0]))
+
+
+def _last_of_each(m: Column) -> Column:
+    """The map without values that a later one of the same key replaces."""
+    names = F.map_keys(m)
+    last = F.filter(F.map_entries(m), lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), m).otherwise(F.map_from_entries(last))
 
 
 def field(m: Column, name: str) -> Column:

@@ -221,7 +221,7 @@ def model_patches(data_dir: str) -> dict[int, tuple]:
                 reason = "slot_taken"
         status = given(b.get("status")) or cur["status"]
         t = new_t or cur["t"]
-        if reason is None and status not in ("scheduled", "completed", "cancelled"):
+        if reason is None and status not in (None, "scheduled", "completed", "cancelled"):
             reason = "bad_status"
         if reason is None and t < AS_OF:
             reason = "past"
@@ -354,7 +354,7 @@ def model_log(data_dir: str, log: str) -> tuple[dict[int, tuple], dict[str, dict
                         return "slot_taken"
                 new["d"] = v["d"] if _as_int(given.get("duration_minutes")) is None else _as_int(given["duration_minutes"])
                 new["notes"], new["status"] = given.get("notes") or v["notes"], given.get("status") or v["status"]
-                if new["status"] not in ("scheduled", "completed", "cancelled"):
+                if new["status"] not in (None, "scheduled", "completed", "cancelled"):
                     return "bad_status"
             if new["t"] < AS_OF:
                 return "past"

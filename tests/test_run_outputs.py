@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -24,8 +26,9 @@ def appointment(i, when, minutes):
 
 
 def newest(spark, job, name):
-    """The only table `name` that a run of `job` wrote into the session's shared folder."""
-    return spark.read.parquet(f"{ensure_checkpoint_dir(spark)}/streams/{job}-*/out/{name}.parquet")
+    """The table `name` that the last run of `job` wrote into the session's shared folder."""
+    runs = glob.glob(f"{ensure_checkpoint_dir(spark).removeprefix('file:')}/streams/{job}-*")
+    return spark.read.parquet(f"{max(runs, key=os.path.getmtime)}/out/{name}.parquet")
 
 
 def test_jobs_write_snapshots_and_rejections_without_a_folder(spark):
@@ -92,3 +95,12 @@ def test_patches_with_zero_text_bad_times_and_negative_lengths(spark):
     got = {r.seq: (r.reason, r.notes) for r in reschedule.patch_appointments(open_tables(spark, d)).report.collect()}
     assert got == {1: (None, "0"), 2: (None, "0"), 3: ("bad_time", None), 4: ("bad_duration", None), 5: (None, "first visit")}
     assert {k: v[0] for k, v in models.model_patches(d).items()} == {k: v[0] for k, v in got.items()}
+
+
+def test_patches_leave_a_null_status_alone(spark):
+    reqs = [request(1, "PATCH /appointments/:id", '{"notes": "first", "notes": "last"}', DOC, "1"),
+            request(2, "PATCH /appointments/:id", '{"status": "gone"}', DOC, "1"), request(3, "PATCH /appointments/:id", "{}", DOC, "1\n")]
+    d = clinic_dir(spark, users=[user(DOC, "doctor"), user(PAT)], write_requests=reqs,
+                   appointments=[(1, PAT, DOC, MORNING, 30, None, "first visit", MORNING, None)])
+    got = {r.seq: (r.reason, r.notes, r.status) for r in reschedule.patch_appointments(open_tables(spark, d)).report.collect()}
+    assert got == {1: (None, "last", None), 2: ("bad_status", None, None), 3: ("not_found", None, None)}
