@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from clinicflow.config import encryption_key
 from clinicflow.operators.materialize import materialize
-from clinicflow.plans import (access, audit, bookings, changes, directory, feeds, profiles, quality, records,
+from clinicflow.plans import (access, audit, bookings, changes, consultations, directory, feeds, periods, profiles, quality, records,
                               registration, reports, requests, reschedule, scheduling)
 from clinicflow.plans.apply_log import process_write_requests as _process_log
 from clinicflow.sources import loading
 from clinicflow.sources.schemas import SCHEMAS
 from clinicflow.sources.sinks import export_json, write_snapshot
+from clinicflow.sources.sinks import write_tables as save_tables
 from clinicflow.sources.tables import open_tables, table_path
 from clinicflow.streaming import jobs as streams
 
@@ -218,6 +219,17 @@ def next_free_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduling.next_free_slot(open_tables(spark, data_dir))
 
 
+def shared_free_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return consultations.shared_free_slots(open_tables(spark, data_dir))
+
+
+def patients_by_period(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct patients per doctor and period, answered from monthly summaries that are written first."""
+    path = f"{_folder(spark, 'patients_by_period', out_dir)}/monthly_patients.parquet"
+    write_snapshot(periods.monthly_patients(open_tables(spark, data_dir)), path)
+    return periods.patients_by_period(spark.read.parquet(path))
+
+
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_violations(open_tables(spark, data_dir))
 
@@ -360,6 +372,27 @@ def restore_audited_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     return restored
 
 
+def field_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.field_history(open_tables(spark, data_dir))
+
+
+def snapshot_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit entries for all that profile updates, settings and the deletion of closed accounts change, taken from the tables
+    before and after alone. The new tables are written, and the audit log with the new entries."""
+    before = open_tables(spark, data_dir)
+    out = _folder(spark, "snapshot_audit", out_dir)
+    updated = before.with_tables(profiles.update_profiles(before).tables)
+    updated = updated.with_tables(changes.upsert_settings(updated).tables)
+    save_tables({"users": updated.users}, f"{out}/updated")  # the cascade reads the users several times
+    updated = updated.with_tables({"users": spark.read.parquet(table_path(f"{out}/updated", "users"))})
+    after = updated.with_tables(changes.cascade_delete(updated).tables)
+    save_tables({name: after.table(name) for name in audit.AUDITED_KEYS}, out)
+    entries = materialize(audit.snapshot_audit(before, before.with_tables(
+        {name: spark.read.parquet(table_path(out, name)) for name in audit.AUDITED_KEYS})))
+    write_snapshot(audit.with_entries(before.raw("audit_logs_all"), entries), table_path(out, "audit_logs_all"))
+    return entries
+
+
 def process_write_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     result = _process_log(open_tables(spark, data_dir), encryption_key(spark, lasting=out_dir is not None))
     result.write(_folder(spark, "process_write_requests", out_dir))

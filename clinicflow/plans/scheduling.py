@@ -1,7 +1,7 @@
 """Slot conflicts, free slots and double bookings for every doctor.
 
 All interval tests are half-open ([start, start + duration)). Conflicts are counted by
-running totals per doctor and day; pairs are found per doctor and hour. Both split
+running totals per doctor and day; pairs are found per doctor and block of time. Both split
 a doctor's calendar across tasks. Appointments with no duration have no end.
 """
 
@@ -90,18 +90,13 @@ def slot_conflicts(t: ClinicTables) -> DataFrame:
 
 def double_bookings(t: ClinicTables) -> DataFrame:
     """Every pair of one doctor's holding appointments whose intervals overlap."""
-    finite = stored_intervals(t.appointments).where("_se is not null")
-    left = finite.select("doctor_id", F.col("_sid").alias("first_id"), F.col("_ss").alias("_s1"),
-                         F.col("_se").alias("_e1"))
-    right = finite.select("doctor_id", F.col("_sid").alias("second_id"), F.col("_ss").alias("_s2"),
-                          F.col("_se").alias("_e2"))
-    pairs = overlap_pairs(left, right, "doctor_id", "_s1", "_e1", "_s2", "_e2",
-                          extra=F.col("first_id") < F.col("second_id"))
-    minutes = F.timestamp_diff("MINUTE", F.greatest("_s1", "_s2"), F.least("_e1", "_e2"))
-    return pairs.select("doctor_id", "first_id", "second_id", minutes.cast("bigint").alias("overlap_minutes"))
-
-
-def _calendar(t: ClinicTables, start: dt.date, end: dt.date) -> DataFrame:
+    pairs = overlap_pairs(stored_intervals(t.appointments), "doctor_id", "_sid", "_ss", "_se")
+    minutes = F.timestamp_diff("MINUTE", F.col("second.start"), F.least("first.end", "second.end"))
+    return pairs.select("doctor_id", F.least("first.key", "second.key").alias("first_id"),
+                        F.greatest("first.key", "second.key").alias("second_id"), minutes.cast("bigint").alias("overlap_minutes"))
+
+
+def calendar_days(t: ClinicTables, start: dt.date, end: dt.date) -> DataFrame:
     """One row per date of an inclusive range (a parameter-sized calendar)."""
     n = (end - start).days + 1
     return t.spark.range(max(n, 0)).select(
@@ -109,14 +104,19 @@ def _calendar(t: ClinicTables, start: dt.date, end: dt.date) -> DataFrame:
         "day_of_week", sunday_weekday("date"))
 
 
+def weekly_hours(t: ClinicTables) -> DataFrame:
+    """Hours of every doctor and weekday; of several entries, the one with the smallest id counts."""
+    return (t.doctor_availability.filter(F.col("doctor_id").isNotNull())
+            .groupBy("doctor_id", "day_of_week")
+            .agg(F.min_by(F.struct("start_time", "end_time"), F.col("id")).alias("h"))
+            .select("doctor_id", "day_of_week", "h.start_time", "h.end_time"))
+
+
 def slots(t: ClinicTables, start: dt.date, end: dt.date, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Every 30-minute slot of every live, active doctor's hours over a date range, with booking state."""
     docs = t.users.filter((F.col("role") == "doctor") & live() & active()).select(F.col("id").alias("doctor_id"))
-    hours = (t.doctor_availability.filter(F.col("doctor_id").isNotNull())
-             .groupBy("doctor_id", "day_of_week")
-             .agg(F.min_by(F.struct("start_time", "end_time"), F.col("id")).alias("h"))
-             .select("doctor_id", "day_of_week", "h.start_time", "h.end_time"))
-    cal = _calendar(t, start, end)
+    hours = weekly_hours(t)
+    cal = calendar_days(t, start, end)
     plan = docs.join(hours, "doctor_id").join(cal, "day_of_week")
     n = F.floor((F.col("end_time") - F.col("start_time")) / (SLOT_MINUTES * 60)).cast("int")
     plan = plan.withColumn("_n", n).filter(F.col("_n") > 0)
