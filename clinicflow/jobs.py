@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from clinicflow.config import encryption_key
 from clinicflow.operators.materialize import materialize
-from clinicflow.plans import (access, audit, bookings, changes, consultations, directory, feeds, periods, profiles, quality, records,
-                              registration, reports, requests, reschedule, scheduling)
+from clinicflow.plans import (access, audit, bookings, changes, consultations, directory, feeds, periods, prescriptions, profiles, purge, quality,
+                              records, registration, reports, requests, reschedule, scheduling)
 from clinicflow.plans.apply_log import process_write_requests as _process_log
 from clinicflow.sources import loading
 from clinicflow.sources.schemas import SCHEMAS
@@ -90,6 +90,10 @@ def active_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.active_medications(open_tables(spark, data_dir))
 
 
+def medicines_taken_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prescriptions.medicines_taken_together(open_tables(spark, data_dir))
+
+
 def approx_total_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_total_patients(open_tables(spark, data_dir))
 
@@ -337,6 +341,13 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _report(changes.cascade_delete(open_tables(spark, data_dir)), out_dir)
 
 
+def purge_deleted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What goes when all marked rows are deleted for good; the tables that are left and the new audit log are written."""
+    result = purge.purge_deleted(open_tables(spark, data_dir))
+    save_tables(result.tables, _folder(spark, "purge_deleted", out_dir))
+    return result.report
+
+
 def book_appointments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return _report(bookings.book_appointments(open_tables(spark, data_dir)), out_dir)
 
