@@ -12,11 +12,11 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # Every blank but space and line break, and characters that some libraries take for one.
 OTHER_BLANKS = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+GROUP = 1_000_000  # characters whose new words are encoded at once, which is faster than text by text
 START = "\r"  # in the table of words: what follows stands as it is, without a space before it
 
 
@@ -34,6 +34,19 @@ def spelled(key: str) -> str:
     return key[1:] if key[:1] == START else key if key[:1] == "\n" else " " + key
 
 
+def grouped(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Texts in groups of about GROUP characters; a longer one ends its group."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= GROUP:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 class WordEncoder:
     """Ids of whole texts as bytes (unsigned, 32 bits, little-endian), by one tokenizer file."""
 
@@ -42,6 +55,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # the last full table of words: what is still in use moves to the new one
         self.most_words = most_words
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -51,12 +65,13 @@ class WordEncoder:
 
     def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text in turn; none for a null text. Texts with blanks of other kinds take no short cut."""
-        texts = iter(texts)
-        while group := list(islice(texts, 64)):
+        for group in grouped(texts):
             words = [split_words(t or "") for t in group]
             if len(self.known) > self.most_words:
-                self.known.clear()
-            new = list({w for ws in words if ws for w in ws if w not in self.known})
+                self.older, self.known = self.known, {}
+            missing = {w for ws in words if ws for w in ws if w not in self.known}
+            self.known.update((w, self.older[w]) for w in missing if w in self.older)
+            new = [w for w in missing if w not in self.known]
             self.known.update(zip(new, self.encode(list(map(spelled, new)))))
             for text, ws in zip(group, words):
                 yield self.encode([text])[0] if ws is None else b"".join(map(self.known.__getitem__, ws))
