@@ -7,7 +7,8 @@ one stretch of text. The steps are:
 
 1. every document lists its stretches as (key, fingerprint, place), without text;
 2. equal stretches become one class, counted where they are found, so thousands of copies are one row;
-3. only classes whose key occurs at least twice fetch their text, from one of their places;
+3. a class that has its key for itself is settled: if it was found twice, so were all of its windows;
+   the classes of every other key fetch their text, each from one of its places;
 4. the classes of a key meet in one task, where `examine` tells which windows repeat;
 5. the verdict of a class returns to all of its places, and each document merges its spans.
 
@@ -86,8 +87,10 @@ class Repeats:
             self._list, "key long, print long, windows int, row long, doc long, start int"))
         same = ["key", "print", "windows"]
         classes = found.groupBy(*same).agg(F.min(F.struct("doc", "row", "start")).alias("at"), F.count("*").alias("copies"))
-        shared = (classes.groupBy("key").agg(F.sum("copies").alias("n"), F.count("*").alias("classes")).where("n > 1")
-                  .select("key", (F.col("classes") > self.most_classes).alias("crowded")))
+        keys = classes.groupBy("key").agg(F.count("*").alias("classes"), F.max("copies").alias("n"), F.first("print").alias("print"),
+                                          F.first("windows").alias("windows"), F.min("at.doc").alias("_first"))
+        alone = keys.where("classes = 1 and n > 1").select(*same, F.lit(0).alias("_from"), F.col("windows").alias("_to"), "_first")
+        shared = keys.where("classes > 1").select("key", (F.col("classes") > self.most_classes).alias("crowded"))
         wanted = classes.join(shared, "key").groupBy(F.col("at.row").alias("row")).agg(
             F.collect_list(F.struct(*same, "copies", "at.doc", "at.start", "crowded")).alias("wanted"))
         fetched = materialize(docs.join(wanted, "row").select("text", "wanted").mapInArrow(
@@ -100,7 +103,7 @@ class Repeats:
         twice = single.groupBy("mark").agg(F.sum("copies").alias("n"), F.min("doc").alias("_first")).where("n > 1")
         verdicts = verdicts.unionByName(single.join(twice, "mark").select(
             *same, "_from", (F.col("_from") + 1).alias("_to"), "_first"))
-        hits = found.join(verdicts, same)
+        hits = found.join(verdicts.unionByName(alone), same)
         if self.only_later:
             hits = hits.where("_first < doc")
         return hits.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(
