@@ -10,7 +10,7 @@ the files); persisting first makes the second pass read the cached blocks.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.config import ensure_checkpoint_dir
 
@@ -22,3 +22,12 @@ def materialize(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Free the disk space of shuffles that no plan needs any more.
+
+    Spark deletes them when the driver's JVM collects garbage, which can take half an hour on an idle heap. Jobs that shuffle whole
+    texts several times call this between their steps, after `materialize`.
+    """
+    spark.sparkContext._jvm.System.gc()
