@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.llm.hashing import Prints
-from clinicflow.operators.materialize import materialize
+from clinicflow.operators.materialize import drop_finished_shuffles, materialize
 
 LAST = (1 << 63) - 1
 
@@ -84,6 +84,7 @@ class Repeats:
         """
         found = materialize(docs.select("row", F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text").mapInArrow(
             self._list, "key long, print long, windows int, row long, doc long, start int"))
+        drop_finished_shuffles(docs.sparkSession)
         same = ["key", "print", "windows"]
         classes = found.groupBy(*same).agg(F.min(F.struct("doc", "row", "start")).alias("at"), F.count("*").alias("copies"))
         shared = (classes.groupBy("key").agg(F.sum("copies").alias("n"), F.count("*").alias("classes")).where("n > 1")
@@ -92,6 +93,7 @@ class Repeats:
             F.collect_list(F.struct(*same, "copies", "at.doc", "at.start", "crowded")).alias("wanted"))
         fetched = materialize(docs.join(wanted, "row").select("text", "wanted").mapInArrow(
             self._fetch, "key long, print long, windows int, copies long, doc long, data binary, marks array<long>"))
+        drop_finished_shuffles(docs.sparkSession)
         parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         verdicts = (fetched.where("data is not null").drop("marks").repartition(4 * parts, "key")
                     .sortWithinPartitions("key").mapInArrow(
