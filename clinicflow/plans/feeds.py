@@ -40,10 +40,10 @@ def doctor_appointments(t: ClinicTables, status: str | None = None, date: dt.dat
                         limit: int = 20, offset: int = 0) -> DataFrame:
     """Each doctor's appointments, earliest first, one page, with labels and patient contact."""
     a = _filter_status_date(t.appointments, status, date)
-    a = a.join(_person(t, "patient", "patient_id"), "patient_id")
+    a = a.join(t.users.select(F.col("id").alias("patient_id")), "patient_id", "left_semi")
     page = top_k_per_key(a, ["doctor_id"], [F.col("appointment_time").asc(), F.col("id").asc()],
                          limit, offset)
-    return page.select(
+    return page.join(_person(t, "patient", "patient_id"), "patient_id").select(
         "doctor_id", "rank", "id", "appointment_time", date_label("appointment_time").alias("date"),
         time_label("appointment_time").alias("time"), "duration_minutes", "status",
         F.coalesce(F.col("notes"), F.lit("")).alias("notes"), "patient_id", "patient_name",

@@ -41,10 +41,10 @@ def doctor_records(t: ClinicTables, key: str, patient_id: str | None = None,
     if record_type is not None:
         r = r.filter(F.col("record_type") == record_type)
     pats = t.users.select(F.col("id").alias("patient_id"), F.col("full_name").alias("patient_name"))
-    r = r.join(pats, "patient_id")
+    r = r.join(pats, "patient_id", "left_semi")
     page = top_k_per_key(r, ["doctor_id"], [F.col("created_at").desc_nulls_first(), F.col("id").desc()],
                          limit, offset)
-    return page.select(
+    return page.join(pats, "patient_id").select(
         "doctor_id", "rank", "id", "record_type", "created_at", "updated_at",
         date_label("created_at").alias("date"),
         decrypt_text("diagnosis_encrypted", key).alias("diagnosis"),
