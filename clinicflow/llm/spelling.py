@@ -21,7 +21,7 @@ from clinicflow.llm.hashing import powers
 from clinicflow.operators.materialize import materialize
 
 LETTERS = "A-Za-zÀ-ÿ"
-MOST_COUNTS = 500_000  # distinct words that a task counts before it hands them on
+MOST_COUNTS = 200_000  # distinct words that a task counts before it hands them on
 LONG_TEXT = 1_000_000
 
 
