@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
+MAYBE_LETTER = re.compile(r"[^\W\d_]")  # fractions and other numerals match too
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(m.group().isalpha() for m in MAYBE_LETTER.finditer(text))
+
+
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the text's character n-grams and how often each occurs."""
     c = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -52,7 +56,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and its probability; `und` and 0 for a text without letters."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNKNOWN, 0.0
         found, counts = ngrams(text)
         p = self.probabilities(found, self.features(found, counts))
@@ -87,11 +91,24 @@ def fit_temperature(model: Model, rows: list[tuple]) -> float:
     return min(np.geomspace(0.02, 5, 24), key=loss) if rows else 1.0
 
 
+def sample_of_each(rows: DataFrame, most_texts: int, parts: int = 64) -> DataFrame:
+    """At most `most_texts` different rows of each language, chosen by a hash of doc_id and text.
+
+    The first choice is made in parts of each language, so no task sees all hashes of a large one.
+    """
+    rows = rows.withColumn("mark", F.xxhash64("doc_id", "text"))
+    marks = rows.select("lang", "mark").distinct()
+    for keys in (["lang", F.pmod("mark", F.lit(parts))], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("mark")))
+        marks = marks.withColumn("turn", turn).where(F.col("turn") <= most_texts).drop("turn")
+    return rows.join(marks, ["lang", "mark"]).dropDuplicates(["lang", "mark"])
+
+
 def train(labelled: DataFrame, most_texts: int = 1200) -> Model:
     """Fit a model on `labelled` (doc_id, text, lang).
 
     How rare an n-gram is comes from all rows; weights are fitted on at most `most_texts` texts a
-    language, chosen by a hash of their ids, of which every fifth only sets the temperature. Rows with a null text or lang
+    language, each only once, of which every fifth only sets the temperature. Rows with a null text or lang
     teach nothing; without any other row the model knows no language.
     """
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
@@ -117,9 +134,7 @@ def train(labelled: DataFrame, most_texts: int = 1200) -> Model:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f.astype(np.int32) for f, _ in found], pa.list_(pa.int32())),
                                               pa.array([c.astype(np.int32) for _, c in found], pa.list_(pa.int32()))], ["lang", "found", "counts"])
 
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = rows.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= most_texts).select("doc_id", "turn")
-    sample = rows.join(chosen, "doc_id").select("lang", "text").mapInArrow(
+    sample = sample_of_each(rows, most_texts).select("lang", "text").mapInArrow(
         describe, "lang string, found array<int>, counts array<int>").toArrow().to_pydict()
     order = sorted(range(len(sample["lang"])), key=lambda i: (sample["lang"][i], len(sample["found"][i]), sample["found"][i]))
     languages = sorted(set(sample["lang"]))
@@ -135,7 +150,10 @@ def train(labelled: DataFrame, most_texts: int = 1200) -> Model:
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """`docs` (doc_id, text and others) with lang_pred and score, which replace columns of those names."""
+    """`docs` (text and others) with lang_pred and score, which replace columns of those names.
+
+    Null and empty texts and those without a letter are `und` with score 0. Repeated rows each get a row; an empty table gives an empty one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS numbers a language
     rest = docs.drop("lang_pred", "score")
 

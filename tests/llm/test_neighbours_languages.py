@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from clinicflow.llm.languages import predict, train
+from clinicflow.llm.languages import predict, sample_of_each, train
 from clinicflow.llm.neighbours import grow_tree, nearest, part_keys, parts_of_leaves
 
 
@@ -89,3 +89,15 @@ def test_texts_without_letters_and_labels(spark):
     assert got == {1: ("und", False), 2: ("und", False), 3: ("und", False), 4: ("en", True), 5: ("fr", True)}
     assert {r.lang_pred for r in predict(docs, train(docs.limit(0))).collect()} == {"und"}
     assert predict(docs.limit(0), train(docs)).count() == 0
+
+
+def test_numerals_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ² Ⅷ", "en"), (2, "½ a", "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in predict(docs, train(docs)).collect()} == {1: "und", 2: "en"}
+
+
+def test_samples_are_bounded_for_repeated_ids_and_rows(spark):
+    rows = [(7, f"text {i}", "en") for i in range(300)] + [(None, "same", "fr")] * 200 + [(1, "x", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = sample_of_each(docs, 50, parts=3).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in got} == {"en": 50, "fr": 1, "de": 1}
