@@ -51,6 +51,7 @@ def department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def doctor_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-doctor dashboard figures, written with today's agenda and recent patients of all doctors."""
     t = open_tables(spark, data_dir)
+    t = t.with_tables({"appointments": materialize(t.appointments.drop("notes", "created_at"))})  # all three parts read them
     out = _folder(spark, "doctor_dashboard", out_dir)
     write_snapshot(feeds.todays_agenda(t), f"{out}/todays_agenda.parquet")
     write_snapshot(reports.recent_patients(t), f"{out}/recent_patients.parquet")
@@ -279,10 +280,11 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Validation outcome per request; valid requests and the quarantine are written apart."""
     t = open_tables(spark, data_dir)
     out = _folder(spark, "validate_requests", out_dir)
-    ok, bad = requests.quarantine(t.write_requests)
+    judged = materialize(requests.judged_requests(t.write_requests))
+    ok, bad = requests.quarantine(judged)
     write_snapshot(ok, f"{out}/accepted_requests.parquet")
     write_snapshot(bad, f"{out}/quarantined_requests.parquet")
-    return requests.validate_requests(t)
+    return judged.select("seq", "route", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

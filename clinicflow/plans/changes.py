@@ -23,6 +23,7 @@ from clinicflow.functions.labels import DOCTOR_MESSAGE, PATIENT_MESSAGE, message
 from clinicflow.functions.requests import (CANCEL, CREATE_RECORD, DELETE_ACCOUNT, DELETE_RECORD, MARK_ALL_READ,
                                            MARK_READ, PUT_SETTING, SET_STATUS, TOGGLE_USER, UPDATE_RECORD, body_map,
                                            field, has_key, target_int)
+from clinicflow.operators.materialize import materialize
 from clinicflow.plans.reports import RECORD_TYPES, STATUSES
 from clinicflow.plans.requests import next_ids
 from clinicflow.sources.sinks import write_snapshot, write_tables
@@ -348,6 +349,7 @@ def cascade_delete(t: ClinicTables) -> ChangeResult:
     blocked = (F.when(F.col("_b1"), F.lit("doctor_appointments")).when(F.col("_b2"), F.lit("doctor_records"))
                .when(F.col("_b3"), F.lit("notifications")))
     c = c.select("user_id", blocked.alias("blocked_by"))
+    c = materialize(c)  # read by the report and by each of the six tables
     gone = c.filter(F.col("blocked_by").isNull()).select("user_id")
 
     def per_user(df: DataFrame, col: str, name: str) -> DataFrame:
@@ -367,7 +369,7 @@ def cascade_delete(t: ClinicTables) -> ChangeResult:
         .cast("bigint").alias(n) for n in names])
 
     g = gone.withColumnRenamed("user_id", "_gone")
-    removed_recs = recs.join(g, recs["patient_id"] == g["_gone"], "left_semi").select(F.col("id").alias("record_id"))
+    removed_recs = materialize(recs.join(g, recs["patient_id"] == g["_gone"], "left_semi").select(F.col("id").alias("record_id")))
     tables = {
         "users": t.raw("users").join(g, F.col("id") == F.col("_gone"), "left_anti"),
         "appointments": appts.join(g, F.col("patient_id") == F.col("_gone"), "left_anti"),
