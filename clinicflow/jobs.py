@@ -51,9 +51,10 @@ def department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def doctor_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-doctor dashboard figures, written with today's agenda and recent patients of all doctors."""
     t = open_tables(spark, data_dir)
-    t = t.with_tables({"appointments": materialize(t.appointments.drop("notes", "created_at"))})  # all three parts read them
     out = _folder(spark, "doctor_dashboard", out_dir)
     write_snapshot(feeds.todays_agenda(t), f"{out}/todays_agenda.parquet")
+    # The other parts read all appointments, but no long text: remove re-delivered copies once for both.
+    t = t.with_tables({"appointments": materialize(t.appointments.drop("notes", "created_at", "updated_at"))})
     write_snapshot(reports.recent_patients(t), f"{out}/recent_patients.parquet")
     write_snapshot(reports.doctor_dashboard(t), f"{out}/doctor_dashboard.parquet")
     return spark.read.parquet(f"{out}/doctor_dashboard.parquet")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clinicflow import jobs
 from clinicflow.config import ensure_checkpoint_dir
 from clinicflow.functions.crypto import decrypt_text, encrypt_text
-from clinicflow.plans import reschedule, scheduling
+from clinicflow.plans import reports, reschedule, scheduling
 from clinicflow.sources.tables import open_tables
 from tests import models
 from tests.fixtures import clinic_dir, request, user
@@ -104,3 +104,11 @@ def test_patches_leave_a_null_status_alone(spark):
                    appointments=[(1, PAT, DOC, MORNING, 30, None, "first visit", MORNING, None)])
     got = {r.seq: (r.reason, r.notes, r.status) for r in reschedule.patch_appointments(open_tables(spark, d)).report.collect()}
     assert got == {1: (None, "last", None), 2: ("bad_status", None, None), 3: ("not_found", None, None)}
+
+
+def test_dashboard_writes_its_three_parts(spark, sf001, scratch):
+    got = jobs.doctor_dashboard(spark, sf001, scratch)
+    for name in ("todays_agenda", "recent_patients"):
+        assert sorted(map(str, spark.read.parquet(f"{scratch}/{name}.parquet").collect())) == sorted(
+            map(str, getattr(jobs, name)(spark, sf001).collect()))
+    assert sorted(map(str, got.collect())) == sorted(map(str, reports.doctor_dashboard(open_tables(spark, sf001)).collect()))
