@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, **limits: int) ->
     """
     rows = with_row(docs.drop("n_words", "n_removed", "spans"))
     search = Repeats(words, lambda s: deep_nodes(s, width), width, gram=min(8, width), only_later=True, **limits)
-    joined = rows.join(search.spans(rows.select("row", "doc_id", "text")), "row", "left").drop("row")
+    joined = rows.join(search.spans(rows), "row", "left").drop("row")
     names = joined.columns[:-1]
     at = names.index("text")
 

@@ -80,7 +80,8 @@ class Repeats:
     def spans(self, docs: DataFrame) -> DataFrame:
         """Symbols to remove: row, and an array of (from, to) in order of their start, by row of `docs`.
 
-        `docs` needs the columns row (long, names a row; equal rows may share it), doc_id and text.
+        `docs` needs the columns row (long, names a row; equal rows may share it), doc_id and text. All its
+        columns are dealt by row to fetch text, so that a caller who joins the spans to `docs` reuses that shuffle.
         """
         found = materialize(docs.select("row", F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text").mapInArrow(
             self._list, "key long, print long, windows int, row long, doc long, start int"))
@@ -88,18 +89,18 @@ class Repeats:
         classes = found.groupBy(*same).agg(F.min(F.struct("doc", "row", "start")).alias("at"), F.count("*").alias("copies"))
         shared = (classes.groupBy("key").agg(F.sum("copies").alias("n"), F.count("*").alias("classes")).where("n > 1")
                   .select("key", (F.col("classes") > self.most_classes).alias("crowded")))
-        wanted = classes.join(shared, "key").groupBy(F.col("at.row").alias("row")).agg(
-            F.collect_list(F.struct(*same, "copies", "at.doc", "at.start", "crowded")).alias("wanted"))
-        fetched = materialize(docs.join(wanted, "row").select("text", "wanted").mapInArrow(
-            self._fetch, "key long, print long, windows int, copies long, doc long, data binary, marks array<long>"))
+        wanted = materialize(classes.join(shared, "key").groupBy(F.col("at.row").alias("row")).agg(
+            F.collect_list(F.struct(*same, "copies", "at.doc", "at.start", "crowded")).alias("wanted")))
+        texts = self._fetched(docs, wanted, crowded=False)
         parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        verdicts = (fetched.where("data is not null").drop("marks").repartition(4 * parts, "key")
-                    .sortWithinPartitions("key").mapInArrow(
-            self._examine, "key long, print long, windows int, _from int, _to int, _first long"))
-        single = fetched.where("data is null").select(*same, "copies", "doc", F.posexplode("marks").alias("_from", "mark"))
-        twice = single.groupBy("mark").agg(F.sum("copies").alias("n"), F.min("doc").alias("_first")).where("n > 1")
-        verdicts = verdicts.unionByName(single.join(twice, "mark").select(
-            *same, "_from", (F.col("_from") + 1).alias("_to"), "_first"))
+        verdicts = texts.drop("marks").repartition(4 * parts, "key").sortWithinPartitions("key").mapInArrow(
+            self._examine, "key long, print long, windows int, _from int, _to int, _first long")
+        if not wanted.where(F.exists("wanted", lambda w: w["crowded"])).isEmpty():
+            single = materialize(self._fetched(docs, wanted, crowded=True).select(
+                *same, "copies", "doc", F.posexplode("marks").alias("_from", "mark")))
+            twice = single.groupBy("mark").agg(F.sum("copies").alias("n"), F.min("doc").alias("_first")).where("n > 1")
+            verdicts = verdicts.unionByName(single.join(twice, "mark").select(
+                *same, "_from", (F.col("_from") + 1).alias("_to"), "_first"))
         hits = found.join(verdicts, same)
         if self.only_later:
             hits = hits.where("_first < doc")
@@ -118,11 +119,22 @@ class Repeats:
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names)
 
-    def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _fetched(self, docs: DataFrame, wanted: DataFrame, crowded: bool) -> DataFrame:
+        """The text of classes with an ordinary key, or the full-length fingerprints of those with a crowded one."""
+        chosen = wanted.select("row", F.filter("wanted", lambda w: w["crowded"] == crowded).alias("wanted")).where("size(wanted) > 0")
+        at = [*(c for c in docs.columns if c != "row")].index("text") + 1  # the join puts row first
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._fetch((b.column(at), b.column(b.num_columns - 1)) for b in batches)
+
+        return docs.join(chosen, "row").mapInArrow(
+            fetch, "key long, print long, windows int, copies long, doc long, data binary, marks array<long>")
+
+    def _fetch(self, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
         names = ["key", "print", "windows", "copies", "doc", "data", "marks"]
         types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
         for batch in batches:
-            for text, wanted in zip(*batch.columns):
+            for text, wanted in zip(*batch):
                 data = text.as_py().encode()
                 starts, ends, hashes = self.symbols(data)
                 prints, rows = None, []
