@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.config import encryption_key
 from clinicflow.operators.materialize import materialize
-from clinicflow.plans import (access, audit, bookings, changes, consultations, directory, feeds, periods, prescriptions, profiles, purge, quality,
+from clinicflow.plans import (access, audit, bookings, changes, consultations, directory, feeds, handover, periods, prescriptions, profiles, purge, quality,
                               records, registration, reports, requests, reschedule, scheduling)
 from clinicflow.plans.apply_log import process_write_requests as _process_log
 from clinicflow.sources import loading
@@ -229,6 +229,13 @@ def shared_free_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return consultations.shared_free_slots(open_tables(spark, data_dir))
 
 
+def cover_absent_doctors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Who takes over the coming visits of doctors who are gone; the appointments after the hand-over are written."""
+    report, appointments = handover.cover_absent_doctors(open_tables(spark, data_dir))
+    save_tables({"appointments": appointments}, _folder(spark, "cover_absent_doctors", out_dir))
+    return report
+
+
 def patients_by_period(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct patients per doctor and period, answered from monthly summaries that are written first."""
     path = f"{_folder(spark, 'patients_by_period', out_dir)}/monthly_patients.parquet"
