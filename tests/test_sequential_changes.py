@@ -136,3 +136,30 @@ def test_patches_see_earlier_moves_and_duration_changes(spark):
              for r in res.tables["appointments"].collect()}
     assert final[1] == (day(21, 10), 30, "scheduled") and final[3] == (day(22, 10), 30, "scheduled")
     assert final[4] == (day(29, 10), 45, "cancelled")
+
+
+def test_visits_without_an_end_do_not_tie_later_ones_together(spark):
+    import random
+    from collections import Counter
+    from clinicflow.plans import calendar, reschedule
+    rng = random.Random(5)
+    when = lambda: dt.datetime(2024, 1, rng.randrange(16, 31), rng.randrange(8, 17), rng.choice([0, 20, 40]))
+    length = lambda i: None if i % 12 == 5 else 90 * 24 * 60 if i == 9 else rng.choice([20, 30, 60])
+    appts = [(i, PAT, DOC, when(), length(i), "cancelled" if i % 12 in (5, 9) and i > 6 else "scheduled", None, None, None) for i in range(1, 90)]
+
+    def body() -> str:
+        return rng.choice([f'{{"appointment_time": "{when().isoformat()}"}}', f'{{"duration_minutes": {rng.choice([15, 45])}}}',
+                           '{"status": "cancelled"}', '{"status": "cancelled"}', '{"status": "scheduled"}'])
+
+    reqs = [request(seq, "PATCH /appointments/:id", body(), DOC, str(rng.choice([5, 9, 17, 29, rng.randrange(1, 90)]))) for seq in range(1, 400)]
+    d = clinic_dir(spark, users=[user(DOC, "doctor"), user(PAT)], appointments=appts, write_requests=reqs)
+    got = {r.seq: r.reason for r in reschedule.patch_appointments(open_tables(spark, d)).report.collect()}
+    assert got == {seq: row[0] for seq, row in models.model_patches(d).items()}
+    assert {None, "slot_taken"} <= set(got.values())
+
+    # One visit without an end, on the first of sixty days with a visit each: only its own day goes with it.
+    days = [(DOC, i, dt.datetime(2024, 2, 1, 9) + dt.timedelta(days=i), None if i == 0 else 30, "scheduled") for i in range(60)]
+    rows = spark.createDataFrame(days, "doctor_id string, id long, appointment_time timestamp_ntz, duration_minutes int, status string")
+    none = spark.createDataFrame([], "doctor_id string, id long, new_time timestamp_ntz, new_minutes int, probe_minutes int")
+    groups = calendar.clusters(none, rows).collect()
+    assert max(Counter(r.label for r in groups).values()) == 1 and [r.id for r in groups if r.first] == [0]
