@@ -3,11 +3,16 @@
 Each stage takes (spark, docs, data_dir) and works on everything that the stage before it kept. All but
 the last return the columns of the documents table. `run` writes each stage's result as Parquet into the
 session's shared checkpoint folder and reads it back, so a lost executor costs one stage's tasks at most.
+
+In all stages, a null text counts as empty, rows that are equal in all columns are handled one by one unless a stage says otherwise, an
+empty table gives an empty table, and columns beyond those of the documents table may have any name and stay as they are.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +23,21 @@ from clinicflow.llm.queries import read_documents, tokenizer
 from clinicflow.operators.materialize import materialize
 
 
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Show `stage` all further columns under neutral names, as it may use their names for columns of its own."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        neutral = [c if c in DOCUMENT else f"further_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*neutral), data_dir).toDF(*docs.columns)
+
+    return run
+
+
+@keeps_columns
 def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop failing lines, and documents that fail as a whole."""
     return quality.clean_documents(docs)
@@ -28,6 +48,7 @@ def named(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
 
 
+@keeps_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies; a null id counts as the largest."""
     rows = named(docs)
@@ -41,6 +62,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return rows.join(copies, "row", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 
 
+@keeps_columns
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut 50-word passages that an earlier document has, and documents of which nothing is left."""
     cut = passages.remove_repeated_passages(docs, width=50)
@@ -48,6 +70,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@keeps_columns
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the mix."""
     rows = named(docs)
