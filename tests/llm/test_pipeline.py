@@ -41,3 +41,18 @@ def test_null_and_repeated_ids(spark):
     times = Counter(x for x in rows if x[1])
     assert set(mixed) == set(times) and sum(mixed.values()) == 12
     assert all(times[x] <= n <= 2 * times[x] for x, n in mixed.items())
+
+
+def test_further_columns_and_empty_tables(spark):
+    further = ["row", "spans", "turn", "copy", "copies", "n_words", "n_removed", "component_id", "size"]
+    types = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in further)
+    made_up = lambda n: "".join("bdfgklmnprstvz"[n // 14 ** k % 14] + "aeiou"[n // 5 ** k % 5] for k in range(4))
+    line = "The {} of {} and {} went to {} with {} that {} is in {}."
+    text = lambda n: "\n".join(line.format(*(made_up(n * 1000 + 7 * i + k) for k in range(7))) for i in range(12))
+    rows = [(i, text(i), "en", "web", len(text(i)), *(f"{c} {i}" for c in further)) for i in range(4)]
+    docs = spark.createDataFrame(rows, types)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, "")
+        assert out.schema.simpleString() == docs.schema.simpleString(), name
+        assert {tuple(r) for r in out.collect()} == set(rows), name
+        assert stage(spark, docs.limit(0), "").count() == 0, name
