@@ -12,13 +12,15 @@ one stretch of text. The steps are:
 5. the verdict of a class returns to all of its places, and each document merges its spans.
 
 A key with very many classes, such as a notice that stands in a third of all documents amid other text, would
-be too large for one task. Its windows get keys of their full length instead, and are counted by an aggregate.
+be too large for one task. Its stretches are cut again by strings twice as long, until each key fits a task. At
+the latest, strings as long as a window leave one class a key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from clinicflow.llm.hashing import Prints
 from clinicflow.operators.materialize import materialize
 
 LAST = (1 << 63) - 1
+CLASS = ["key", "print", "windows"]
 
 
 @dataclass
@@ -58,15 +61,15 @@ class Repeats:
     chunk_bytes: int = 4 << 20
     most_classes: int = 10_000
 
-    def stretches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Key, fingerprint, first window and number of windows of each stretch of a document."""
+    def stretches(self, hashes: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Key (of `gram` symbols), fingerprint, first window and number of windows of each stretch of a text."""
         n = len(hashes) - self.width + 1
         if n < 1:
             return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
         prints = Prints(hashes)
-        grams = prints.grams(self.gram)
+        grams = prints.grams(gram)
         low = np.uint64(0xFFFFFFFF)
-        least, size, span = (grams & ~low) | np.arange(len(grams), dtype=np.uint64), 1, self.width - self.gram + 1
+        least, size, span = (grams & ~low) | np.arange(len(grams), dtype=np.uint64), 1, self.width - gram + 1
         while 2 * size <= span:
             least = np.minimum(least[:-size], least[size:])
             size *= 2
@@ -85,68 +88,81 @@ class Repeats:
         """
         found = materialize(docs.select("row", F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text").mapInArrow(
             self._list, "key long, print long, windows int, row long, doc long, start int"))
-        same = ["key", "print", "windows"]
-        classes = found.groupBy(*same).agg(F.min(F.struct("doc", "row", "start")).alias("at"), F.count("*").alias("copies"))
-        shared = (classes.groupBy("key").agg(F.sum("copies").alias("n"), F.count("*").alias("classes")).where("n > 1")
-                  .select("key", (F.col("classes") > self.most_classes).alias("crowded")))
-        wanted = materialize(classes.join(shared, "key").groupBy(F.col("at.row").alias("row")).agg(
-            F.collect_list(F.struct(*same, "copies", "at.doc", "at.start", "crowded")).alias("wanted")))
-        texts = self._fetched(docs, wanted, crowded=False)
-        parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        verdicts = texts.drop("marks").repartition(4 * parts, "key").sortWithinPartitions("key").mapInArrow(
-            self._examine, "key long, print long, windows int, _from int, _to int, _first long")
-        if not wanted.where(F.exists("wanted", lambda w: w["crowded"])).isEmpty():
-            single = materialize(self._fetched(docs, wanted, crowded=True).select(
-                *same, "copies", "doc", F.posexplode("marks").alias("_from", "mark")))
-            twice = single.groupBy("mark").agg(F.sum("copies").alias("n"), F.min("doc").alias("_first")).where("n > 1")
-            verdicts = verdicts.unionByName(single.join(twice, "mark").select(
-                *same, "_from", (F.col("_from") + 1).alias("_to"), "_first"))
-        hits = found.join(verdicts, same)
+        classes = found.groupBy(*CLASS).agg(F.min(F.struct("doc", "row", "start")).alias("at"), F.count("*").alias("copies"))
+        hits = found.join(self._judged(docs, classes, self.gram), CLASS)
         if self.only_later:
             hits = hits.where("_first < doc")
         return hits.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(
             (F.col("start") + F.col("_from")).alias("from"),
             (F.col("start") + F.col("_to") + self.width - 1).alias("to")))).alias("spans"))
 
+    def _judged(self, docs: DataFrame, classes: DataFrame, gram: int) -> DataFrame:
+        """Repeated windows (_from, _to, _first) of each class, whose keys are strings of `gram` symbols."""
+        shared = (classes.groupBy("key").agg(F.sum("copies").alias("n"), F.count("*").alias("classes")).where("n > 1")
+                  .select("key", ((F.col("classes") > self.most_classes) & F.lit(gram < self.width)).alias("crowded")))
+        wanted = materialize(classes.join(shared, "key").groupBy(F.col("at.row").alias("row")).agg(
+            F.collect_list(F.struct(*CLASS, "copies", "at.doc", "at.start", "crowded")).alias("wanted")))
+        parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        texts = self._fetched(docs, wanted, False, self._fetch, "key long, print long, windows int, copies long, doc long, data binary")
+        verdicts = texts.repartition(4 * parts, "key").sortWithinPartitions("key").mapInArrow(
+            self._examine, "key long, print long, windows int, _from int, _to int, _first long")
+        if wanted.where(F.exists("wanted", lambda w: w["crowded"])).isEmpty():
+            return verdicts
+        longer = min(2 * gram, self.width)
+        pieces = materialize(self._fetched(
+            docs, wanted, True, lambda texts: self._cut(texts, longer),
+            "of struct<key: long, print: long, windows: int>, skipped int, key long, print long, windows int, copies long, "
+            "row long, doc long, start int"))
+        inner = self._judged(docs, pieces.groupBy(*CLASS).agg(
+            F.min(F.struct("doc", "row", "start")).alias("at"), F.sum("copies").alias("copies")), longer)
+        return verdicts.unionByName(pieces.join(inner, CLASS).select(
+            "of.*", (F.col("skipped") + F.col("_from")).alias("_from"), (F.col("skipped") + F.col("_to")).alias("_to"), "_first"))
+
     def _list(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "print", "windows", "row", "doc", "start"]
         for batch in batches:
             parts = []
             for row, doc, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
-                key, mark, first, count = self.stretches(self.symbols((text.as_py() or "").encode())[2])
+                key, mark, first, count = self.stretches(self.symbols((text.as_py() or "").encode())[2], self.gram)
                 parts.append((key.view(np.int64), mark.view(np.int64), count.astype(np.int32),
                               np.full(len(key), row), np.full(len(key), doc), first.astype(np.int32)))
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names)
 
-    def _fetched(self, docs: DataFrame, wanted: DataFrame, crowded: bool) -> DataFrame:
-        """The text of classes with an ordinary key, or the full-length fingerprints of those with a crowded one."""
+    @staticmethod
+    def _fetched(docs: DataFrame, wanted: DataFrame, crowded: bool, fetch: Callable, schema: str) -> DataFrame:
+        """What `fetch` makes of the row, text and wanted classes of each document, for classes with crowded keys or the others."""
         chosen = wanted.select("row", F.filter("wanted", lambda w: w["crowded"] == crowded).alias("wanted")).where("size(wanted) > 0")
         at = [*(c for c in docs.columns if c != "row")].index("text") + 1  # the join puts row first
 
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return self._fetch((b.column(at), b.column(b.num_columns - 1)) for b in batches)
-
-        return docs.join(chosen, "row").mapInArrow(
-            fetch, "key long, print long, windows int, copies long, doc long, data binary, marks array<long>")
-
-    def _fetch(self, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "print", "windows", "copies", "doc", "data", "marks"]
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-        for batch in batches:
-            for text, wanted in zip(*batch):
-                data = text.as_py().encode()
-                starts, ends, hashes = self.symbols(data)
-                prints, rows = None, []
-                for w in wanted.as_py():
-                    first, windows = w["start"], w["windows"]
-                    piece, marks = data[starts[first]:ends[first + windows + self.width - 2]], None
-                    if w["crowded"]:
-                        prints = prints or Prints(hashes)
-                        at = np.arange(first, first + windows)
-                        piece, marks = None, prints.of(at, at + self.width).view(np.int64)
-                    rows.append((w["key"], w["print"], windows, w["copies"], w["doc"], piece, marks))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return fetch(zip(b.column(0), b.column(at), b.column(b.num_columns - 1)) for b in batches)
+
+        return docs.join(chosen, "row").mapInArrow(fetched, schema)
+
+    def _fetch(self, batches: Iterator[Iterator[tuple]]) -> Iterator[pa.RecordBatch]:
+        """The text of each wanted class."""
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        for _, text, wanted in chain.from_iterable(batches):
+            data = text.as_py().encode()
+            starts, ends, _ = self.symbols(data)
+            rows = [(w["key"], w["print"], w["windows"], w["copies"], w["doc"],
+                     data[starts[w["start"]]:ends[w["start"] + w["windows"] + self.width - 2]]) for w in wanted.as_py()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [*CLASS, "copies", "doc", "data"])
+
+    def _cut(self, batches: Iterator[Iterator[tuple]], gram: int) -> Iterator[pa.RecordBatch]:
+        """The stretches that each wanted class falls into with keys of `gram` symbols."""
+        names = ["of", "skipped", *CLASS, "copies", "row", "doc", "start"]
+        for row, text, wanted in chain.from_iterable(batches):
+            hashes = self.symbols(text.as_py().encode())[2]
+            for w in wanted.as_py():
+                begin = w["start"]
+                key, mark, first, count = self.stretches(hashes[begin:begin + w["windows"] + self.width - 1], gram)
+                n, skipped = len(key), first.astype(np.int32)
+                of = pa.StructArray.from_arrays([pa.array(np.full(n, w[c]), t) for c, t in zip(CLASS, (pa.int64(), pa.int64(), pa.int32()))], CLASS)
+                yield pa.RecordBatch.from_arrays([of, *map(pa.array, (
+                    skipped, key.view(np.int64), mark.view(np.int64), count.astype(np.int32), np.full(n, w["copies"]),
+                    np.full(n, row.as_py()), np.full(n, w["doc"]), skipped + np.int32(begin)))], names)
 
     def _examine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

@@ -20,7 +20,10 @@ from clinicflow.llm.repeats import Repeats, Stretch, merged, runs_of, with_row
 
 
 def _ranks_in_groups(values: np.ndarray, kinds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stable order by value, each item's rank among its equals, and the number of items a value."""
+    """Stable order by value, each item's rank among its equals, and the number of items a value.
+
+    numpy sorts 16-bit numbers in linear time, so texts of symbols come in that type.
+    """
     order = np.argsort(values, kind="stable")
     counts = np.bincount(values, minlength=kinds)
     return order, np.arange(len(values)) - np.repeat(np.cumsum(counts) - counts, counts), counts
@@ -96,8 +99,7 @@ def suffix_array(text: np.ndarray, kinds: int) -> np.ndarray:
     if n == 1:
         return np.zeros(1, np.int64)
     change = np.flatnonzero(text[1:] != text[:-1])  # last place of each run of one symbol
-    run = np.searchsorted(change, np.arange(n - 1))
-    smaller = np.append(text[change[run]] < text[change[run] + 1], True)
+    smaller = np.append(np.repeat(text[change] < text[change + 1], np.diff(change, prepend=-1)), True)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     array = _induce(text, smaller, leftmost, kinds)
     is_leftmost = np.zeros(n, bool)
@@ -140,19 +142,17 @@ def common_prefixes(text: np.ndarray, array: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(stretches: list[Stretch], width: int) -> list[list[tuple[int, int, int]]]:
-    """For each stretch, the runs of its windows that occur twice. A stretch found in several places enters twice."""
-    parts, begin, at = [], [], 0
-    for s in stretches:
-        begin.append(at)
-        piece = np.append(np.frombuffer(s.data, np.uint8).astype(np.int64) + 2, 1)
-        parts += [piece] * min(2, s.copies)
-        at += len(piece) * min(2, s.copies)
-    text = np.concatenate([*parts, [0]])
+    """For each stretch, the runs of its windows that occur twice, in another stretch or in a copy of their own."""
+    pieces = [np.append(np.frombuffer(s.data, np.uint8).astype(np.int16) + np.int16(2), np.int16(1)) for s in stretches]
+    begin = np.cumsum([0, *map(len, pieces)])
+    text = np.concatenate([*pieces, np.zeros(1, np.int16)])
     array = suffix_array(text, 258)
     shared = common_prefixes(text, array)[array] >= width
     shared[0] = False
     repeated = np.zeros(len(text), bool)
     repeated[array] = shared | np.append(shared[1:], False)
+    for b, s in zip(begin, stretches):
+        repeated[b:b + s.windows] |= s.copies > 1
     none = np.zeros(len(text), np.int8)
     return [runs_of(repeated[b:b + s.windows], none[:s.windows]) for b, s in zip(begin, stretches)]
 
@@ -171,7 +171,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 400, **limits: int) ->
     those of Repeats.
     """
     rows = with_row(docs.select("doc_id", "text"))
-    search = Repeats(byte_symbols, lambda s: repeated_windows(s, width), width, gram=min(32, width),
+    search = Repeats(byte_symbols, lambda s: repeated_windows(s, width), width, gram=min(96, width),
                      **{"chunk_bytes": 1 << 20} | limits)
     joined = rows.join(search.spans(rows), "row", "left").select("doc_id", "text", "spans")
     spans_type = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
