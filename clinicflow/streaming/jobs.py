@@ -19,31 +19,28 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicflow.config import AS_OF
-from clinicflow.plans.audit import monthly_audit
+from clinicflow.plans.audit import audit_month
 from clinicflow.plans.changes import booking_notifications
 from clinicflow.plans.requests import validation_reason
 from clinicflow.sources.schemas import SCHEMAS
 from clinicflow.sources.sinks import write_snapshot
 from clinicflow.streaming.common import run_dirs, source_path, stream_table
+from clinicflow.streaming.once import MEMORY, file_once
 
 
 # ---------------------------------------------------------------- audit
 
 def start_audit_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int | None = None, available_now: bool = True, memory: str = MEMORY) -> StreamingQuery:
     """Stream audit rows into monthly partitions, one copy per (id, changed_at).
 
-    Copies are removed with streaming dropDuplicates on the row key. No
-    watermark is used, because a late row of any age must still be filed under
-    its own month; the dedup state therefore holds one key per audit row (use
-    the RocksDB state store provider for large logs).
+    A late row of any age is filed under its own month. State holds the keys of the last `memory` only; an older
+    row is compared with what its month holds already.
     """
-    rows = stream_table(spark, source, "audit_logs_all", files_per_batch)
-    out = monthly_audit(rows)
-    w = (out.writeStream.format("parquet").partitionBy("month").option("checkpointLocation", checkpoint)
-         .outputMode("append"))
+    rows = stream_table(spark, source, "audit_logs_all", files_per_batch).select("*", audit_month().alias("month"))
+    w = file_once(rows, ["id", "changed_at"], "changed_at", "month", sink, memory).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start(sink)
+    return w.start()
 
 
 def run_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +53,16 @@ def run_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- booking notifications
 
 def start_notification_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                              files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Emit the two booking messages of each appointment id once, to an append-only sink."""
-    a = stream_table(spark, source, "appointments", files_per_batch).dropDuplicates(["id"])
-    msgs = booking_notifications(None, a)
-    w = msgs.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+                              files_per_batch: int | None = None, available_now: bool = True, memory: str = MEMORY) -> StreamingQuery:
+    """Emit the two booking messages of each appointment id once, to an append-only sink.
+
+    Messages are filed by blocks of a million appointment ids, where a copy that arrives after `memory` is found.
+    """
+    a = stream_table(spark, source, "appointments", files_per_batch)
+    msgs = booking_notifications(None, a).withColumn("block", F.floor(F.col("appointment_id") / 1_000_000))
+    w = file_once(msgs, ["appointment_id", "recipient"], "created_at", "block", sink, memory).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start(sink)
+    return w.start()
 
 
 def run_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from clinicflow.plans.audit import monthly_audit
 from clinicflow.plans.changes import booking_notifications
 from clinicflow.plans.requests import validate
+from clinicflow.sources.schemas import SCHEMAS
 from clinicflow.sources.tables import open_tables, read_table
 from clinicflow.streaming import jobs as streams
 from tests.oracle import rows_of
@@ -66,6 +68,23 @@ def test_notification_stream_restarts_to_the_batch_result(spark, folder):
     assert rows_of(got) == rows_of(want)
 
 
+def test_state_forgets_keys_but_late_copies_are_dropped(spark):
+    """Made-up audit rows, each file a batch: copies come back after their keys have left the state."""
+    at = [dt.datetime(2024, 1, 31, 23), dt.datetime(2024, 2, 1), dt.datetime(2090, 5, 5)]
+    rows = [(i, "users", "UPDATE", None, at[i % 3], "{}") for i in range(30)]
+    base = tempfile.mkdtemp(prefix="clinicflow-stream-src-")
+    src, out, ckpt = f"{base}/src", f"{base}/out", f"{base}/ckpt"
+    left = []
+    for part in (rows[:20], rows[10:25], rows[:5], rows[20:] + rows[29:]):
+        spark.createDataFrame(part, SCHEMAS["audit_logs_all"]).coalesce(1).write.mode("append").parquet(src)
+        q = streams.start_audit_stream(spark, src, out, ckpt, memory="0 seconds")
+        q.awaitTermination()
+        left.append(q.lastProgress["stateOperators"][0]["numRowsTotal"])
+    got = [(r.id, r.month) for r in spark.read.parquet(out).collect()]
+    assert sorted(got) == [(i, f"{at[i % 3]:%Y_%m}") for i in range(30)]
+    assert max(left) <= 20 and left[-1] <= 10
+
+
 def test_unread_stream_restarts_to_the_batch_counts(spark, folder):
     got = _two_phase(spark, folder, "notifications",
                      lambda s, o, c: streams.start_unread_counts_stream(spark, s, o, c, files_per_batch=1),
