@@ -18,6 +18,8 @@ from clinicflow.plans.reschedule import patch_appointments
 from clinicflow.sources.sinks import write_snapshot
 from clinicflow.sources.tables import ClinicTables, table_path
 
+MERGE_EVERY = 16
+
 
 def _finished(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """(version, output) for everything that finished batches wrote; None before the first."""
@@ -57,23 +59,37 @@ def apply_batch(spark: SparkSession, data_dir: str, out_dir: str, batch: DataFra
 
 def patch_batch(spark: SparkSession, data_dir: str, out_dir: str, batch: DataFrame, batch_id: int,
                 as_of: dt.datetime) -> None:
-    """Apply one micro-batch of appointment patches; only the rows that it changes are written."""
-    t = ClinicTables(spark, data_dir)
-    t = t.with_tables({"write_requests": batch, "appointments": patched_calendar(spark, data_dir, out_dir, batch_id)})
-    res = patch_appointments(t, as_of)
+    """Apply one micro-batch of appointment patches; only the rows that it changes are written.
+
+    Every MERGE_EVERY batches, the latest version of each appointment changed so far is written too. A batch starts from
+    that and the few batches since, so its time does not grow with their number.
+    """
+    t, earlier = ClinicTables(spark, data_dir), _changes(spark, out_dir, batch_id)
+    if earlier is not None:
+        t = t.with_tables({"appointments": snapshot(t.appointments, earlier, "id")})
+    res = patch_appointments(t.with_tables({"write_requests": batch}), as_of)
     version = f"{out_dir}/v{batch_id}"
     write_snapshot(res.changed, f"{version}/changed")
     write_snapshot(res.rejected, f"{version}/rejected")
     write_snapshot(res.report, f"{version}/report")
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        changes = res.changed if earlier is None else earlier.unionByName(res.changed)
+        latest = changes.groupBy("id").agg(F.max_by(F.struct(*changes.columns), "seq").alias("row")).select("row.*")
+        write_snapshot(latest, f"{version}/merged")
     _finish(spark, out_dir, batch_id, ["changed"])
 
 
-def patched_calendar(spark: SparkSession, data_dir: str, out_dir: str, before: int | None = None) -> DataFrame:
-    """All appointments as the patches of finished batches (those before `before`, if given) left them."""
+def _changes(spark: SparkSession, out_dir: str, before: int) -> DataFrame | None:
+    """Appointments changed by the batches before `before`, which are all finished; None if there are none."""
+    merged = before - before % MERGE_EVERY
+    paths = [f"{out_dir}/v{v}/changed" for v in range(merged, before)] + [f"{out_dir}/v{merged - 1}/merged"] * (merged > 0)
+    return spark.read.parquet(*paths) if paths else None
+
+
+def patched_calendar(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """All appointments as the patches of finished batches left them."""
     stored, done = ClinicTables(spark, data_dir).appointments, _finished(spark, out_dir)
-    versions = [] if done is None else [x["version"] for x in done.select("version").distinct().collect()]
-    paths = [f"{out_dir}/v{v}/changed" for v in versions if before is None or v < before]
-    return snapshot(stored, spark.read.parquet(*paths), "id") if paths else stored
+    return stored if done is None else snapshot(stored, _changes(spark, out_dir, done.agg(F.max("version")).first()[0] + 1), "id")
 
 
 def latest_report(spark: SparkSession, out_dir: str) -> DataFrame:
