@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicflow.config import AS_OF
-from clinicflow.plans.audit import audit_month
+from clinicflow.plans.audit import AUDIT_COLUMNS, audit_month
 from clinicflow.plans.changes import booking_notifications
 from clinicflow.plans.requests import validation_reason
 from clinicflow.sources.schemas import SCHEMAS
@@ -46,8 +46,8 @@ def start_audit_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 def run_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, ckpt = run_dirs(spark, "audit")
     start_audit_stream(spark, source_path(data_dir, "audit_logs_all"), sink, ckpt).awaitTermination()
-    return spark.read.parquet(sink).select("id", "table_name", "operation", "changed_by", "changed_at",
-                                           "row_data", "month")
+    return spark.read.schema(T.StructType([*SCHEMAS["audit_logs_all"], T.StructField("month", T.StringType())])).parquet(
+        sink).select(*AUDIT_COLUMNS, "month")
 
 
 # ---------------------------------------------------------------- booking notifications
@@ -68,8 +68,9 @@ def start_notification_stream(spark: SparkSession, source: str, sink: str, check
 def run_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, ckpt = run_dirs(spark, "notifications")
     start_notification_stream(spark, source_path(data_dir, "appointments"), sink, ckpt).awaitTermination()
-    return spark.read.parquet(sink).select("appointment_id", "recipient", "user_id", "message", "is_read",
-                                           "created_at")
+    return spark.read.schema("appointment_id long, recipient string, user_id string, message string, is_read boolean, "
+                             "created_at timestamp_ntz").parquet(sink).select(
+        "appointment_id", "recipient", "user_id", "message", "is_read", "created_at")
 
 
 # ---------------------------------------------------------------- unread counts

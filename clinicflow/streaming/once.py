@@ -8,8 +8,9 @@ the folders of its own older rows.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 MEMORY = "7 days"
@@ -32,8 +33,8 @@ def file_once(rows: DataFrame, keys: list[str], stamp: str, folder: str, sink: s
         batch.persist()
         try:
             older = batch.where(~remembered).select(F.col(folder).cast("string")).distinct()
-            filed = _filed(batch.sparkSession, sink, folder, sorted(r[0] for r in older.collect()))
             new = batch.drop("_arrived")
+            filed = _filed(new, sink, folder, sorted(r[0] for r in older.collect()))
             if filed is not None:
                 new = new.join(filed.where(F.col("batch") != batch_id).select(*keys), keys, "left_anti").select(*new.columns)
             (new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -44,12 +45,13 @@ def file_once(rows: DataFrame, keys: list[str], stamp: str, folder: str, sink: s
     return recent.writeStream.foreachBatch(append)
 
 
-def _filed(spark: SparkSession, sink: str, folder: str, values: list[str]) -> DataFrame | None:
-    """Rows stored in these folders; None if there are none."""
+def _filed(like: DataFrame, sink: str, folder: str, values: list[str]) -> DataFrame | None:
+    """Rows stored in these folders, with the columns of `like` and batch; None if there are none."""
     if not values:
         return None
     try:
-        return spark.read.option("basePath", sink).parquet(f"{sink}/{folder}={{{','.join(values)}}}")
+        return like.sparkSession.read.schema(T.StructType([*like.schema, T.StructField("batch", T.LongType())])).option(
+            "basePath", sink).parquet(f"{sink}/{folder}={{{','.join(values)}}}")
     except AnalysisException as e:  # any other fault must stop the stream
         if e.getCondition() == "PATH_NOT_FOUND":
             return None

@@ -85,6 +85,13 @@ def test_state_forgets_keys_but_late_copies_are_dropped(spark):
     assert max(left) <= 20 and left[-1] <= 10
 
 
+@pytest.mark.parametrize("name,run", [("audit_logs_all", streams.run_audit_stream), ("appointments", streams.run_notification_stream)])
+def test_streams_of_empty_tables_are_empty(spark, name, run):
+    base = tempfile.mkdtemp(prefix="clinicflow-stream-src-")
+    spark.createDataFrame([], SCHEMAS[name]).coalesce(1).write.parquet(f"{base}/{name}.parquet")
+    assert run(spark, base).count() == 0
+
+
 def test_unread_stream_restarts_to_the_batch_counts(spark, folder):
     got = _two_phase(spark, folder, "notifications",
                      lambda s, o, c: streams.start_unread_counts_stream(spark, s, o, c, files_per_batch=1),
