@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinicflow.config import AS_OF
 from clinicflow.plans.audit import AUDIT_COLUMNS, audit_month
 from clinicflow.plans.changes import booking_notifications
-from clinicflow.plans.requests import validation_reason
+from clinicflow.plans.requests import judged_requests
 from clinicflow.sources.schemas import SCHEMAS
 from clinicflow.sources.sinks import write_snapshot
 from clinicflow.streaming.common import run_dirs, source_path, stream_table
@@ -109,8 +109,7 @@ def start_validation_stream(spark: SparkSession, source: str, accepted_sink: str
     instead of adding copies.
     """
     r = stream_table(spark, source, "write_requests", files_per_batch)
-    judged = r.withColumn("reason", validation_reason(F.col("route"), F.col("actor_id"), F.col("target_id"),
-                                                       F.col("body")))
+    judged = judged_requests(r)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

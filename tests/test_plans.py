@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from clinicflow import jobs
+from clinicflow.plans.requests import judged_requests
+from clinicflow.sources.tables import open_tables
 
 LIGHT = ["doctor_stats", "department_stats", "system_stats", "recent_patients", "patient_roster",
          "doctor_appointments", "all_appointments", "todays_agenda", "patient_details", "notification_inbox",
@@ -33,3 +35,8 @@ def test_reports_read_only_the_columns_they_use(spark, sf0001):
     plan = jobs.doctor_stats(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "notes" not in plan and "password_hash" not in plan
     assert "PushedFilters: [IsNotNull(role), EqualTo(role,doctor)]" in plan
+
+
+def test_a_request_body_is_read_once(spark, sf0001):
+    judged = judged_requests(open_tables(spark, sf0001).write_requests)
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
