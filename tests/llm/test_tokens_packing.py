@@ -32,6 +32,15 @@ def test_ids_equal_the_library(name):
     assert list(words.ids([None])) == [b""]
 
 
+def test_known_words_take_bounded_memory_and_end_with_their_task():
+    words = WordEncoder(file_of("word_bpe_49k.json"))
+    for part in range(5):
+        list(words.ids([" ".join(f"x{part}{i:05}" for i in range(100_000))] * 2))
+    assert len(words.known) + len(words.older) <= 300_000
+    later = WordEncoder(file_of("word_bpe_49k.json"))
+    assert later.tokenizer is words.tokenizer and not later.known
+
+
 def test_files_give_back_every_document(spark, scratch):
     folder = f"{scratch}/tokens"
     path = file_of("byte_bpe_50k.json")
