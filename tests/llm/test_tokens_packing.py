@@ -32,6 +32,25 @@ def test_ids_equal_the_library(name):
     assert list(words.ids([None])) == [b""]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_words_in_parts_equal_the_library(name):
+    rng = random.Random(4)
+    parts = ["Don", "'T", "'s", "l'art", " ", " ", "\n", "***", ",", ".", "?!", "\u00c9T\u00c9", "\u00fcber", "\u0130", "\u03a3", "\u0331", "H",
+             "<|endoftext|>", "<|EndOfText|>", "<|", "|>", "7", "_", "\u00aa", "\u00b5", "\u00d7"]
+    texts = ["".join(rng.choice(parts[:n]) for _ in range(12)) for n in (13, 19, len(parts)) for _ in range(1500)]
+    words = WordEncoder(file_of(name))
+    assert list(words.ids(texts)) == words.encode(texts)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_behind_a_word_do_not_make_it_new(name):
+    words, seen = WordEncoder(file_of(name)), []
+    encode = words.encode
+    words.encode = lambda texts, *how: seen.extend(texts) or encode(texts, *how)
+    list(words.ids([" ".join(word + mark for word in ("river", "valley", "tree") for mark in ("", ",", ".", "?", "!"))]))
+    assert len(seen) <= 3 + 1 + 4  # the words, the first of them without a blank too, and the marks
+
+
 def test_known_words_take_bounded_memory_and_end_with_their_task():
     words = WordEncoder(file_of("word_bpe_49k.json"))
     for part in range(5):
