@@ -45,8 +45,9 @@ def test_ids_of_words_in_parts_equal_the_library(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_marks_behind_a_word_do_not_make_it_new(name):
     words, seen = WordEncoder(file_of(name)), []
-    encode = words.encode
-    words.encode = lambda texts, *how: seen.extend(texts) or encode(texts, *how)
+    encode, encode_letters = words.encode, words.encode_letters
+    words.encode = lambda texts: seen.extend(texts) or encode(texts)
+    words.encode_letters = lambda letters: seen.extend(letters) or encode_letters(letters)
     list(words.ids([" ".join(word + mark for word in ("river", "valley", "tree") for mark in ("", ",", ".", "?", "!"))]))
     assert len(seen) <= 3 + 1 + 4  # the words, the first of them without a blank too, and the marks
 
