@@ -23,7 +23,7 @@ def book_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past: b
     """
     requests = t.write_requests.where(F.col("route") == BOOK).withColumn("b", body_map())
     visits = materialize(visit_requests(t, requests))
-    judged = judge_calendar(visits.where("reason is null"), t.appointments, as_of, allow_past)
+    judged = judge_calendar(visits.where("reason is null"), t.raw("appointments"), as_of, allow_past)
     outcome = materialize(visits.where("reason is not null").select("seq", "reason").unionByName(judged))
     new = materialize(changed_appointments(t, accepted_only(visits, outcome), as_of))
     report = outcome.join(new.select("seq", F.col("id").alias("appointment_id")), "seq", "left").select(

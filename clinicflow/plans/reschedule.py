@@ -25,7 +25,7 @@ def patch_appointments(t: ClinicTables, as_of: dt.datetime = AS_OF, allow_past:
     """
     patches = t.write_requests.where(F.col("route") == PATCH_APPOINTMENT).withColumn("b", body_map())
     visits = materialize(visit_requests(t, patches))
-    judged = judge_calendar(visits.where("reason is null"), t.appointments, as_of, allow_past)
+    judged = judge_calendar(visits.where("reason is null"), t.raw("appointments"), as_of, allow_past)
     outcome = materialize(visits.where("reason is not null").select("seq", "reason").unionByName(judged))
     changed = materialize(changed_appointments(t, accepted_only(visits, outcome), as_of))
     report = outcome.join(changed, "seq", "left").select("seq", F.col("reason").isNull().alias("accepted"), "reason", *PATCHED)
