@@ -53,7 +53,8 @@ def apply_batch(spark: SparkSession, data_dir: str, out_dir: str, batch: DataFra
     version = f"{out_dir}/v{batch_id}"
     res.write(version)
     write_snapshot(res.report, f"{version}/report")
-    write_snapshot(res.audit, table_path(version, "audit_logs_all"))
+    written = spark.read.schema(res.audit.schema).parquet(table_path(f"{version}/new", "audit_logs_all"))
+    write_snapshot(written, table_path(version, "audit_logs_all"))
     _finish(spark, out_dir, batch_id, list(res.tables))
 
 
