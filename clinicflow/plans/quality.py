@@ -65,6 +65,9 @@ FOREIGN_KEYS = [
     ("doctor_availability", "doctor_id", "users", "id"),
 ]
 
+# So many reported values at most are sent to every task, however large the tables grow.
+FEW_VALUES = 100_000
+
 
 def _rules(table: str) -> list[Column]:
     rules: list[Column] = []
@@ -151,35 +154,28 @@ def split_offending(t: ClinicTables, table: str, report: DataFrame) -> tuple[Dat
 
     A row offends when a check names its id, when it holds a duplicated key
     value, or when one of its references has no parent.
+
+    The stored rows are only looked up in the reported values: they are not sorted, and while there are few such
+    values, not moved either.
     """
     df = t.raw(table)
-    rep = report.filter(F.col("table_name") == table)
-    flagged = []
-    if "id" in df.columns:
-        ids = rep.filter(F.col("source") == "check").select(
-            F.col("value").alias("_v"), F.concat(F.lit("check:"), F.col("rule")).alias("reason"))
-        flagged.append(df.join(ids, F.col("id").cast("string") == F.col("_v")).drop("_v"))
-    for tbl, cols in UNIQUE_KEYS:
-        if tbl != table:
-            continue
-        keys = rep.filter((F.col("source") == "unique") & (F.col("rule") == ",".join(cols))).select(
-            F.col("value").alias("_v"), F.concat(F.lit("unique:"), F.col("rule")).alias("reason"))
-        text = F.concat_ws("|", *[key_text(df, c) for c in cols])
-        flagged.append(df.join(keys, text == F.col("_v")).drop("_v"))
-    for child, col, _, _ in FOREIGN_KEYS:
-        if child != table:
+    # Checks name a row by its id, the others by the columns of their rule.
+    rep = report.filter(F.col("table_name") == table).withColumn("named_by", F.when(F.col("source") == "check", "id").otherwise(F.col("rule")))
+    found = {(r.source, r.named_by): r["count"] for r in rep.groupBy("source", "named_by").count().collect()}
+    names = [("check", "id", F.col("id").cast("string"))] if "id" in df.columns else []
+    names += [("unique", ",".join(cols), F.concat_ws("|", *[key_text(df, c) for c in cols])) for tbl, cols in UNIQUE_KEYS if tbl == table]
+    names += [("fk", col, F.col(col).cast("string")) for child, col, _, _ in FOREIGN_KEYS if child == table]
+    marked, reasons = df, [F.array().cast("array<string>")]
+    for i, (source, named_by, text) in enumerate(names):
+        if (source, named_by) not in found:
             continue
-        keys = rep.filter((F.col("source") == "fk") & (F.col("rule") == col)).select(
-            F.col("value").alias("_v"), F.concat(F.lit("fk:"), F.col("rule")).alias("reason"))
-        flagged.append(df.join(keys, F.col(col).cast("string") == F.col("_v")).drop("_v"))
-    if not flagged:
-        return df, df.limit(0).withColumn("reason", F.lit(None).cast("string"))
-    bad = reduce(DataFrame.unionByName, flagged)
-    reasons = bad.groupBy(*df.columns).agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
-    offending = bad.select(*df.columns).dropDuplicates()
-    same_row = reduce(lambda a, b: a & b, [df[c].eqNullSafe(offending[c]) for c in df.columns])
-    clean = df.join(offending, same_row, "left_anti")
-    return clean, reasons
+        values = rep.filter((F.col("source") == source) & (F.col("named_by") == named_by)).groupBy(F.col("value").alias(f"_value{i}")).agg(
+            F.collect_set(F.concat_ws(":", "source", "rule")).alias(f"_reasons{i}"))
+        values = values.hint("broadcast" if found[source, named_by] <= FEW_VALUES else "shuffle_hash")
+        marked = marked.join(values, text == F.col(f"_value{i}"), "left")
+        reasons.append(F.coalesce(f"_reasons{i}", reasons[0]))
+    marked = marked.select(*df.columns, F.array_sort(F.array_compact(F.concat(*reasons))).alias("reasons"))
+    return marked.filter(F.size("reasons") == 0).select(*df.columns), marked.filter(F.size("reasons") > 0).distinct()
 
 
 def quality_tables() -> list[str]:

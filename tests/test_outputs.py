@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from clinicflow import jobs
 from clinicflow.functions.crypto import decrypt_text, encrypt_text
-from clinicflow.plans import records
+from clinicflow.operators.materialize import materialize
+from clinicflow.plans import quality, records
 from clinicflow.sources.schemas import TABLES
 from clinicflow.sources.tables import SchemaMismatch, open_tables
+from tests.fixtures import clinic_dir, user
 
 
 def test_load_tables_writes_copy_free_snapshots_and_rerun_replaces(spark, data_root):
@@ -104,6 +106,26 @@ def test_quality_report_quarantines_offending_rows(spark, data_root):
         assert clean.join(bad.select("id"), "id", "left_semi").count() == 0
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_offending_rows_are_found_without_sorting_the_table(spark, monkeypatch, few):
+    monkeypatch.setattr(quality, "FEW_VALUES", few)
+    visit = lambda i, patient, doctor, status="scheduled": (i, patient, doctor, dt.datetime(2024, 1, 2), 30, status, None, None, None)
+    good = [visit(1, "p", "d"), visit(None, "p", "d"), visit(None, "p", "d")]
+    bad = {visit(2, "p", "d"): ["unique:id"], visit(3, "gone", "d"): ["fk:patient_id"], visit(None, "gone", "d"): ["fk:patient_id"],
+           visit(4, "p", "p", "odd"): ["check:same_person", "check:status"]}
+    t = open_tables(spark, clinic_dir(spark, users=[user("p"), user("d")], appointments=[*good, *bad, visit(2, "p", "d")]))
+    report = materialize(quality.data_quality_report(t))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean, quarantined = quality.split_offending(t, "appointments", report)
+        for part in (clean, quarantined):
+            assert "SortMergeJoin" not in part._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(repr, map(tuple, clean.collect()))) == sorted(map(repr, good))
+        assert {tuple(r)[:-1]: r.reasons for r in quarantined.collect()} == bad and quarantined.count() == len(bad)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_booking_job_writes_snapshots_and_rejections(spark, sf001):
     out = tempfile.mkdtemp(prefix="clinicflow-book-")
     rep = jobs.book_and_notify(spark, sf001, out)
