@@ -58,9 +58,15 @@ def start_notification_stream(spark: SparkSession, source: str, sink: str, check
 
     Messages are filed by blocks of a million appointment ids, where a copy that arrives after `memory` is found.
     """
-    a = stream_table(spark, source, "appointments", files_per_batch)
-    msgs = booking_notifications(None, a).withColumn("block", F.floor(F.col("appointment_id") / 1_000_000))
-    w = file_once(msgs, ["appointment_id", "recipient"], "created_at", "block", sink, memory).option("checkpointLocation", checkpoint)
+    block = F.floor(F.col("appointment_id") / 1_000_000)
+
+    def messages(new: DataFrame) -> DataFrame:
+        return booking_notifications(None, new.withColumnRenamed("appointment_id", "id")).withColumn("block", block)
+
+    # Copies are dropped before the messages are made: one short row an appointment is shuffled and kept in the state.
+    a = stream_table(spark, source, "appointments", files_per_batch).select(
+        F.col("id").alias("appointment_id"), "patient_id", "doctor_id", "appointment_time", "created_at").withColumn("block", block)
+    w = file_once(a, ["appointment_id"], "created_at", "block", sink, memory, messages).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 

@@ -7,6 +7,8 @@ the folders of its own older rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,12 @@ from pyspark.sql.streaming.readwriter import DataStreamWriter
 MEMORY = "7 days"
 
 
-def file_once(rows: DataFrame, keys: list[str], stamp: str, folder: str, sink: str, memory: str = MEMORY) -> DataStreamWriter:
+def file_once(rows: DataFrame, keys: list[str], stamp: str, folder: str, sink: str, memory: str = MEMORY,
+              form: Callable[[DataFrame], DataFrame] = lambda new: new) -> DataStreamWriter:
     """A writer that appends the stream `rows` to Parquet files under `sink`, one row per `keys`.
 
+    `form` makes what is stored from the new rows, several from one if need be; it keeps `keys` and `folder`.
+
     `folder` names a column that follows from the keys; files lie in `<folder>=<value>/batch=<id>`, so that a batch that
     is repeated after a restart replaces its own files. `stamp` is the time at which a row came
     into being. Rows must not arrive before it; those stamped later than their arrival are searched for as old ones
@@ -33,7 +38,7 @@ def file_once(rows: DataFrame, keys: list[str], stamp: str, folder: str, sink: s
         batch.persist()
         try:
             older = batch.where(~remembered).select(F.col(folder).cast("string")).distinct()
-            new = batch.drop("_arrived")
+            new = form(batch.drop("_arrived"))
             filed = _filed(new, sink, folder, sorted(r[0] for r in older.collect()))
             if filed is not None:
                 new = new.join(filed.where(F.col("batch") != batch_id).select(*keys), keys, "left_anti").select(*new.columns)

@@ -85,6 +85,23 @@ def test_state_forgets_keys_but_late_copies_are_dropped(spark):
     assert max(left) <= 20 and left[-1] <= 10
 
 
+def test_state_holds_one_key_for_both_messages_and_late_copies_are_dropped(spark):
+    """Made-up visits, each file a batch: copies come back in the same file and after their keys have left the state."""
+    at = [dt.datetime(2024, 1, 31, 23), None, dt.datetime(2090, 5, 5)]
+    rows = [(i * 70_000, f"p{i}", None if i == 7 else "d", at[0], 30, "scheduled", None, at[i % 3], None) for i in range(30)]
+    base = tempfile.mkdtemp(prefix="clinicflow-stream-src-")
+    src, out, ckpt = f"{base}/src", f"{base}/out", f"{base}/ckpt"
+    taken = []
+    for part in (rows[:20] + rows[:3], rows[10:25], rows[:5], rows[20:] + rows[29:]):
+        spark.createDataFrame(part, SCHEMAS["appointments"]).coalesce(1).write.mode("append").parquet(src)
+        q = streams.start_notification_stream(spark, src, out, ckpt, memory="0 seconds")
+        q.awaitTermination()
+        taken.append(max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]))
+    want = booking_notifications(None, spark.createDataFrame(rows, SCHEMAS["appointments"]))
+    assert rows_of(spark.read.parquet(out).select(*want.columns)) == rows_of(want)
+    assert 0 < max(taken) <= 30
+
+
 @pytest.mark.parametrize("name,run", [("audit_logs_all", streams.run_audit_stream), ("appointments", streams.run_notification_stream)])
 def test_streams_of_empty_tables_are_empty(spark, name, run):
     base = tempfile.mkdtemp(prefix="clinicflow-stream-src-")
